@@ -139,3 +139,22 @@ def skill_model_accuracy(predictions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("test_rows"),
         F.avg((F.col("predicted_skills") == F.col("job_skills")).cast("double")).alias("accuracy"),
     )
+
+
+def upsert_batches(spark: SparkSession, batches: list[DataFrame], output: str) -> DataFrame:
+    """Merge scrape batches in order into the current-postings table keyed by link.
+
+    Each merge writes a new version folder and the next merge reads it, so
+    lineage stays one merge deep and a failed merge leaves earlier versions
+    intact. Returns the last version.
+    """
+    from hirelens.operators.history import merge_latest
+
+    current: DataFrame | None = None
+    for version, batch in enumerate(batches):
+        merged = merge_latest(current, batch)
+        path = write_parquet(merged, f"{output}/version={version:06d}")
+        current = spark.read.parquet(path)
+    if current is None:
+        raise ValueError("no batches to merge")
+    return current

@@ -1,0 +1,42 @@
+"""An idempotent change-log sink for ``foreachBatch``.
+
+Each micro-batch is written to ``<path>/epoch=<id>/attempt=<uuid>``. A batch
+replayed after a failure or restart gets a new attempt folder; readers keep
+one attempt per epoch, so nothing is counted twice and nothing is deleted.
+Because a replayed epoch recomputes the same rows from the same offsets and
+state, any committed attempt of an epoch is a correct one.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+
+class ChangeLogSink:
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        target = f"{self.path}/epoch={int(epoch_id)}/attempt={uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(target)
+
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """Every logged row of one committed attempt per epoch, with its ``epoch``."""
+        reader = spark.read.option("basePath", self.path)
+        if schema is not None:
+            reader = reader.schema(f"{schema}, epoch bigint, attempt string")
+        rows = reader.parquet(f"{self.path}/epoch=*/attempt=*")
+        first = rows.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+        return rows.join(first, ["epoch", "attempt"], "left_semi").drop("attempt")
+
+    def latest(
+        self, spark: SparkSession, keys: Sequence[str], schema: str | None = None
+    ) -> DataFrame:
+        """The most recent logged row per key: the table the change log describes."""
+        rows = self.read(spark, schema)
+        w = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
+        return rows.withColumn("__n", F.row_number().over(w)).where("__n = 1").drop("__n", "epoch")
