@@ -15,8 +15,15 @@ MAX_TITLE_LENGTH = 150
 
 
 def drop_missing_required(df: DataFrame, columns=REQUIRED_NON_NULL) -> DataFrame:
-    """Drop rows with a null in any listed column; empty strings stay."""
-    return df.dropna(subset=list(columns))
+    """Drop rows with a null in any listed column; empty strings stay.
+
+    Written as a conjunction of ``IS NOT NULL`` tests (not ``dropna``) so that
+    each test is pushed into the Parquet scan.
+    """
+    keep = F.lit(True)
+    for c in columns:
+        keep = keep & F.col(c).isNotNull()
+    return df.where(keep)
 
 
 def title_length_filter(df: DataFrame, max_length: int = MAX_TITLE_LENGTH) -> DataFrame:
