@@ -74,6 +74,10 @@ def _link_parts(link: Column | str):
     return has_hyphen, has_slash, slug
 
 
+# The slug between the nearest '/' before the last '-' and that '-'.
+_SLUG = r"/([^/]*)-[^-]*\z"
+
+
 def job_name_raw(link: Column | str) -> Column:
     """Job name recovered from a posting URL, without stripping.
 
@@ -81,12 +85,15 @@ def job_name_raw(link: Column | str) -> Column:
     '%' and ASCII digits, turns '-' into spaces and cuts before the first
     ' at ' that starts after the first character. A null link, a link without
     '-' or without '/' before its last '-' gives ''. Never null.
+
+    Every step reads the previous one at most twice, so the generated code
+    stays small. The cut keeps the first character and everything of the
+    rest before its first ' at '.
     """
-    has_hyphen, has_slash, slug = _link_parts(link)
-    piece = F.when(has_hyphen & has_slash, slug).otherwise(F.lit(""))
-    words = F.translate(piece, "-%0123456789", " ")
-    cut = F.locate(" at ", words, 2)
-    return F.when(cut > 0, words.substr(F.lit(1), cut - F.lit(1))).otherwise(words)
+    slug = F.regexp_extract(F.coalesce(_col(link), F.lit("")), _SLUG, 1)
+    words = F.translate(slug, "-%0123456789", " ")
+    rest = F.substring_index(words.substr(F.lit(2), F.lit(1 << 30)), " at ", 1)
+    return F.concat(F.substring(words, 1, 1), rest)
 
 
 def job_name(link: Column | str) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, IndexToString, StringIndexer
@@ -83,9 +84,13 @@ def fit_classifier(
     MLlib keeps one row of ``num_features`` weights per class on the driver and
     in every scoring task; ``max_classes`` refuses to fit beyond a bound.
     """
-    fitted = classifier_pipeline(text_col, label_col, num_features, smoothing).fit(
-        train.select(text_col, label_col)
-    )
+    # The fit makes three passes (IDF, label index, class sums); keep the rows
+    # between them instead of recomputing their lineage each time.
+    rows = train.select(text_col, label_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = classifier_pipeline(text_col, label_col, num_features, smoothing).fit(rows)
+    finally:
+        rows.unpersist()
     labels = list(fitted.stages[3].labels)
     if max_classes is not None and len(labels) > max_classes:
         raise ValueError(f"{len(labels)} classes exceed max_classes={max_classes}")
@@ -263,7 +268,7 @@ def tune_skill_smoothing(
     model refitted with the chosen value.
     """
     fit_rows, validation = train_test_split(train, fit_fraction, seed, purpose="tune")
-    validation = validation.cache()
+    validation = validation.persist(StorageLevel.MEMORY_AND_DISK)
     results = []
     for value in grid:
         classifier = fit_classifier(

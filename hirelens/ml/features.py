@@ -78,11 +78,16 @@ def sparse_entries(df: DataFrame, vector_col: str, keys: list[str], index: str,
     return entries.where(F.col(value) != 0.0)
 
 
-def title_term_buckets(distinct_names: DataFrame, num_features: int = CLUSTER_FEATURES) -> DataFrame:
-    """Hashed term counts of each distinct name: (job_name, bucket, term_count)."""
+def title_term_buckets(
+    distinct_names: DataFrame, num_features: int = CLUSTER_FEATURES, keep: list[str] | None = None
+) -> DataFrame:
+    """Hashed term counts of each distinct name: (job_name, bucket, term_count).
+
+    ``keep`` carries further columns of ``distinct_names`` along.
+    """
     terms = title_terms(distinct_names)
     tf = hashing("terms", "tf", num_features).transform(terms)
-    return sparse_entries(tf, "tf", ["job_name"], "bucket", "term_count")
+    return sparse_entries(tf, "tf", ["job_name", *(keep or [])], "bucket", "term_count")
 
 
 def fit_title_features(named_rows: DataFrame, num_features: int = CLUSTER_FEATURES) -> PipelineModel:
@@ -95,15 +100,20 @@ def title_tfidf_weights(
 ) -> DataFrame:
     """TF-IDF weight of each distinct name's non-empty buckets.
 
-    IDF is fitted over every named row (repeats count); the weights are then
-    computed once per distinct name, and buckets present in every document
-    keep their weight of 0.
+    Every named row is a document (repeats count). Rows are first counted per
+    name (one shuffle, combined map-side), so the hashing runs once per
+    distinct name; a bucket's document frequency is the sum of the row counts
+    of the names that use it. weight = term_count * ln((N + 1) / (df + 1)).
+    The per-bucket table has at most ``num_features`` rows, so it is broadcast.
     """
-    model = fit_title_features(named_rows, num_features)
-    distinct_names = named_rows.select("job_name").distinct()
-    scored = model.transform(distinct_names)
-    tf = sparse_entries(scored, "tf", ["job_name"], "bucket", "term_count")
-    idf = model.stages[-1].idf.toArray().tolist()
-    # One weight per bucket: the vector is bounded by num_features, not by the data.
-    idf_col = F.element_at(F.lit([float(v) for v in idf]), F.col("bucket") + 1)
-    return tf.select("job_name", "bucket", (F.col("term_count") * idf_col).alias("weight"))
+    from hirelens.operators.ranking import count_by
+
+    counts = count_by(named_rows.select("job_name"), ["job_name"], "rows")
+    tf = title_term_buckets(counts, num_features, keep=["rows"])
+    documents = counts.agg(F.sum("rows").alias("n")).first()["n"] or 0
+    idf = tf.groupBy("bucket").agg(
+        F.log((F.lit(documents) + 1.0) / (F.sum("rows") + 1.0)).alias("idf")
+    )
+    return tf.join(F.broadcast(idf), "bucket").select(
+        "job_name", "bucket", (F.col("term_count") * F.col("idf")).alias("weight")
+    )

@@ -47,28 +47,26 @@ def top_skills_raw(cleaned_postings: DataFrame, k: int = 10) -> DataFrame:
     return top_k(count_by(pieces, ["skill"], "mentions"), "mentions", ["skill"], k)
 
 
-def _pairs(skill_set: Column) -> Column:
-    """Every unordered pair of a sorted, distinct array as (skill_a, skill_b), a < b."""
-    n = F.size(skill_set)
+def pairs_of_sets(sets: DataFrame, set_col: str = "skill_set") -> DataFrame:
+    """Every unordered pair (skill_a < skill_b) of each row's sorted, distinct set.
 
-    def pairs_from(i: Column) -> Column:
-        partners = F.slice(skill_set, i + 1, n - i)
-        first = F.element_at(skill_set, i)
-        return F.transform(partners, lambda b: F.struct(first.alias("skill_a"), b.alias("skill_b")))
-
-    return F.when(n >= 2, F.flatten(F.transform(F.sequence(F.lit(1), n - 1), pairs_from)))
+    Two generators inside the row: each element, then the elements after it.
+    A set of m skills yields m(m-1)/2 rows and nothing crosses rows here.
+    """
+    firsts = sets.select(set_col, F.posexplode(set_col).alias("__i", "skill_a"))
+    return firsts.select(
+        "skill_a", F.explode(F.slice(set_col, F.col("__i") + 2, F.size(set_col))).alias("skill_b")
+    )
 
 
 def skill_pair_counts(cleaned: DataFrame, normalizer: SkillNormalizer) -> DataFrame:
     """Rows per unordered pair of skills in the row's skill set.
 
-    Pairs are generated inside the row from its sorted set, so a list of m
-    skills yields m(m-1)/2 pairs and nothing crosses rows until the partial
-    aggregation has combined equal pairs map-side.
+    Pairs are generated inside the row from its sorted set, and equal pairs
+    are combined map-side before the shuffle.
     """
     sets = normalizer.with_skill_set(cleaned.select("job_skills"))
-    pairs = sets.select(F.explode(_pairs(F.col("skill_set"))).alias("p")).select("p.skill_a", "p.skill_b")
-    return count_by(pairs, ["skill_a", "skill_b"], "postings")
+    return count_by(pairs_of_sets(sets), ["skill_a", "skill_b"], "postings")
 
 
 def skill_cooccurrence(cleaned: DataFrame, normalizer: SkillNormalizer, k: int = 20) -> DataFrame:
@@ -87,8 +85,7 @@ def skill_pair_lift(cleaned: DataFrame, normalizer: SkillNormalizer, min_support
     singles = count_by(sets.select(F.explode("skill_set").alias("skill")), ["skill"], "n")
     total = sets.count()
     pairs = (
-        sets.select(F.explode(_pairs(F.col("skill_set"))).alias("p"))
-        .select("p.skill_a", "p.skill_b")
+        pairs_of_sets(sets)
         .groupBy("skill_a", "skill_b")
         .agg(F.count(F.lit(1)).alias("pair_postings"))
         .where(F.col("pair_postings") >= min_support)
