@@ -12,10 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.text import split_pieces, strip_ws
+from hirelens.functions.text import WHITESPACE_CLASS, split_pieces, strip_ws
 
-# Largest alias table that is inlined as a map literal in the query plan.
-MAX_INLINE_ALIASES = 10_000
+# Largest alias table that is inlined as a map literal in the query plan. A
+# literal map is searched key by key, so the bound also caps lookup cost.
+MAX_INLINE_ALIASES = 1_000
+
+# A comma with any white space around it: splitting a list that is already
+# stripped at its ends on this gives every piece stripped.
+_PADDED_COMMA = f"{WHITESPACE_CLASS}*,{WHITESPACE_CLASS}*"
 
 
 def clean_skill(c: Column) -> Column:
@@ -43,9 +48,7 @@ class SkillNormalizer:
             keys = [r["alias"] for r in rows]
             values = [r["skill"] for r in rows]
             if keys:
-                self.mapping = F.map_from_arrays(
-                    F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(v) for v in values])
-                )
+                self.mapping = F.map_from_arrays(F.lit(keys), F.lit(values))
             else:
                 self.mapping = F.create_map().cast("map<string,string>")
 
@@ -60,6 +63,18 @@ class SkillNormalizer:
         cleaned = clean_skill(piece)
         return F.coalesce(F.try_element_at(self.mapping, cleaned), cleaned)
 
+    def normalized_pieces(self, skills: Column) -> Column:
+        """Every piece of a comma-separated list, normalised; empty pieces stay ''.
+
+        The list is lower-cased and stripped once and split on commas with
+        their surrounding white space, which strips every piece in the same
+        pass; only the alias lookup runs per piece.
+        """
+        if self.mapping is None:
+            raise RuntimeError("alias table too large to inline; use the DataFrame methods")
+        pieces = F.split(strip_ws(F.lower(skills)), _PADDED_COMMA, -1)
+        return F.transform(pieces, lambda x: F.coalesce(F.try_element_at(self.mapping, x), x))
+
     def normalize(self, df: DataFrame, column: str = "skill") -> DataFrame:
         """Replace ``column`` (one skill piece per row) by its normalised form."""
         if self.inline:
@@ -85,10 +100,8 @@ class SkillNormalizer:
         A null skills list gives null.
         """
         if self.inline:
-            normalised = F.transform(split_pieces(F.col(skills_col)), self.column)
-            skill_set = F.array_sort(
-                F.array_distinct(F.filter(normalised, lambda s: s != F.lit("")))
-            )
+            normalised = self.normalized_pieces(F.col(skills_col))
+            skill_set = F.sort_array(F.array_distinct(F.array_remove(normalised, "")))
             return df.withColumn(out, skill_set)
         keyed = df.withColumn("__row", F.monotonically_increasing_id())
         pieces = keyed.select("__row", F.explode(split_pieces(F.col(skills_col))).alias("skill"))

@@ -81,19 +81,23 @@ def fit_classifier(
 ) -> FittedClassifier:
     """Fit the pipeline and append a decoder from class index to label text.
 
-    MLlib keeps one row of ``num_features`` weights per class on the driver and
-    in every scoring task; ``max_classes`` refuses to fit beyond a bound.
+    MLlib keeps the label list and one row of ``num_features`` weights per
+    class on the driver and in every scoring task. With ``max_classes`` the
+    distinct labels are counted first (at most ``max_classes + 1`` of them)
+    and the fit is refused beyond the bound, before anything is collected.
     """
     # The fit makes three passes (IDF, label index, class sums); keep the rows
     # between them instead of recomputing their lineage each time.
     rows = train.select(text_col, label_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if max_classes is not None:
+            classes = rows.select(label_col).distinct().limit(max_classes + 1).count()
+            if classes > max_classes:
+                raise ValueError(f"more than max_classes={max_classes} distinct {label_col} values")
         fitted = classifier_pipeline(text_col, label_col, num_features, smoothing).fit(rows)
     finally:
         rows.unpersist()
     labels = list(fitted.stages[3].labels)
-    if max_classes is not None and len(labels) > max_classes:
-        raise ValueError(f"{len(labels)} classes exceed max_classes={max_classes}")
     decoder = IndexToString(inputCol="__prediction", outputCol=prediction_col, labels=labels)
     return FittedClassifier(
         PipelineModel(stages=[*fitted.stages, decoder]), labels, text_col, label_col, prediction_col
@@ -206,6 +210,11 @@ def rank_titles(run: TitleModelRun, k: int = 3) -> DataFrame:
 
 # ---------------------------------------------------------------- skill model
 
+# Each distinct skills string is a class, so the class count grows with the
+# data; 20,000 classes x 500 weights is an 80 MB model on the driver and in
+# every scoring task.
+MAX_SKILL_CLASSES = 20_000
+
 
 @dataclass
 class SkillModelRun:
@@ -239,7 +248,7 @@ def predict_skills_from_title(
     train_fraction: float = 0.8,
     seed: int = 42,
     smoothing: float = 1.0,
-    max_classes: int | None = None,
+    max_classes: int | None = MAX_SKILL_CLASSES,
 ) -> SkillModelRun:
     """Predict the whole skills string of a posting from its job name."""
     rows = skill_model_rows(cleaned, fraction, seed)
@@ -259,7 +268,7 @@ def tune_skill_smoothing(
     fit_fraction: float = 0.8,
     seed: int = 42,
     num_features: int = CLASSIFIER_FEATURES,
-    max_classes: int | None = None,
+    max_classes: int | None = MAX_SKILL_CLASSES,
 ) -> tuple[DataFrame, FittedClassifier]:
     """Choose the smoothing by hold-out accuracy, then refit on all of ``train``.
 

@@ -6,6 +6,11 @@ least t must share a skill among the first |s| - ceil(t * |s|) + 1 skills of
 each. Only those prefix skills are joined (on company and skill), candidate
 pairs are checked against the exact similarity, and no pair is generated
 merely for sharing a company or a common skill.
+
+The order only has to be the same for all sets that can meet, that is within
+a company, so skills are ranked by how many of the company's postings list
+them. A mass poster's staple skills then sit at the end of its sets, out of
+the prefixes, and its join groups stay small.
 """
 
 from __future__ import annotations
@@ -37,12 +42,12 @@ def near_duplicate_postings(
         .select("job_link", "company", "skill_set")
     )
     tokens = sets.select("job_link", "company", "skill_set", F.explode("skill_set").alias("skill"))
-    frequency = count_by(tokens.select("skill"), ["skill"], "df")
+    frequency = count_by(tokens.select("company", "skill"), ["company", "skill"], "df")
     n = F.size("skill_set")
     prefix_len = n - F.ceil(F.lit(threshold) * n - F.lit(1e-9)) + F.lit(1)
     w = Window.partitionBy("job_link").orderBy(F.col("df").asc(), F.col("skill").asc())
     prefixes = (
-        tokens.join(frequency, "skill")
+        tokens.join(frequency, ["company", "skill"])
         .withColumn("pos", F.row_number().over(w))
         .where(F.col("pos") <= prefix_len)
         .select("job_link", "company", "skill", "skill_set", n.alias("n"))

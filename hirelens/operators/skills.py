@@ -149,8 +149,8 @@ def skill_vocabulary(cleaned_postings: DataFrame, normalizer: SkillNormalizer) -
         utc_date("first_seen").alias("day"), "job_skills"
     )
     if normalizer.inline:
-        norm = F.transform(split_pieces(F.col("job_skills")), normalizer.column)
-        listed = rows.select("day", F.filter(norm, lambda s: s != F.lit("")).alias("norm"))
+        norm = normalizer.normalized_pieces(F.col("job_skills"))
+        listed = rows.select("day", F.array_remove(norm, "").alias("norm"))
         per_row = listed.select(
             "day",
             F.explode(F.array_distinct("norm")).alias("skill"),

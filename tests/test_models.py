@@ -186,3 +186,10 @@ def test_title_terms_remove_stop_words(spark):
     got = {r.job_name: (r.words, r.terms) for r in features.title_terms(df).collect()}
     assert got["IT manager of  sales"] == (["it", "manager", "of", "", "sales"], ["manager", "", "sales"])
     assert got["the"] == (["the"], [])
+
+
+def test_class_bound_is_checked_before_fitting(spark):
+    rows = spark.createDataFrame([(f"title {i}", f"skills {i}") for i in range(5)], "job_name string, job_skills string")
+    with pytest.raises(ValueError, match="max_classes"):
+        classify.fit_classifier(rows, "job_name", "job_skills", "p", max_classes=4)
+    assert len(classify.fit_classifier(rows, "job_name", "job_skills", "p", max_classes=5).labels) == 5

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from hirelens.operators import cleaning, reports
 from hirelens.plans import queries
+from hirelens.sources.tables import ensure_parallelism, table_path
 
 
 def plan(df) -> str:
@@ -20,12 +22,23 @@ def test_reports_stay_in_the_jvm(spark, sf001):
 
 
 def test_cleaning_pushes_filters_and_prunes_columns(spark, sf001):
-    text = queries.top_companies(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    postings = spark.read.parquet(table_path(sf001, "postings"))
+    text = reports.top_companies(cleaning.clean_postings(postings))._jdf.queryExecution().executedPlan().toString()
     assert "IsNotNull(job_link)" in text and "IsNotNull(company)" in text
     read_schema = text[text.index("ReadSchema"):].split("\n")[0]
     assert "job_skills" not in read_schema and "first_seen" not in read_schema
 
 
+def test_small_scans_are_spread(spark, sf001):
+    postings = spark.read.parquet(table_path(sf001, "postings"))
+    assert postings.rdd.getNumPartitions() == 1
+    spread = ensure_parallelism(postings, 4)
+    assert spread.rdd.getNumPartitions() == 4
+    assert spread.count() == postings.count()
+    large = ensure_parallelism(postings, 1)
+    assert large is postings
+
+
 def test_top_k_takes_ordered_without_global_sort(spark, sf001):
     text = plan(queries.top_skills(spark, sf001))
     assert "TakeOrderedAndProject" in text
