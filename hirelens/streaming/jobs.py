@@ -6,19 +6,16 @@ counting:
 
 * cleaning appends to a Parquet file sink, which commits each batch exactly
   once through its own metadata log;
-* upserts, running counts and alerts keep their per-key state in Spark's
-  state store and log each batch's changed keys to a ``ChangeLogSink``.
+* upserts, running counts and duplicate counts keep their per-key state in
+  Spark's state store and log each batch's changed keys to a
+  ``ChangeLogSink``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hirelens.functions.skills import SkillNormalizer
 from hirelens.functions.text import split_pieces
@@ -105,44 +102,33 @@ def start_scrapes_per_hour(
     return _start(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
 
-ALERT_SCHEMA = "company string, job_title string, postings bigint, alert boolean"
-_ALERT_STATE = "postings long, alerted boolean"
+ALERT_LOG_SCHEMA = "company string, job_title string, postings bigint"
 
 
 def start_duplicate_alerts(
     stream: DataFrame, sink: ChangeLogSink, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Alert once per (company, job_title) when it is first posted a second time.
+    """Running row counts per (company, job_title) of the cleaned stream.
 
-    State per pair holds its running count and whether it has alerted. The
-    first crossing logs a row with ``alert`` true; later batches log the
-    growing count with ``alert`` false, so the log also holds each alerted
-    pair's total.
+    The count is Spark's streaming aggregation, combined map-side before the
+    state shuffle, so a pair that holds a large share of the rows costs one
+    partial row per task. Each batch logs the pairs it updated with their new
+    totals; ``duplicate_alerts_table`` turns the log into one alert per pair.
     """
-
-    # Defined here so that it is shipped to the Python workers by value.
-    def alert_once(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        seen, alerted = state.get if state.exists else (0, False)
-        total = seen + sum(len(b) for b in batches)
-        first_alert = (not alerted) and total >= 2
-        if first_alert or alerted:
-            yield pd.DataFrame(
-                {"company": [key[0]], "job_title": [key[1]], "postings": [total], "alert": [first_alert]}
-            )
-        state.update((total, alerted or first_alert))
-
     cleaned = clean_postings(stream).select("company", "job_title")
-    alerts = cleaned.groupBy("company", "job_title").applyInPandasWithState(
-        alert_once, ALERT_SCHEMA, _ALERT_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    return _start(alerts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+    counts = cleaned.groupBy("company", "job_title").agg(F.count(F.lit(1)).alias("postings"))
+    return _start(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
 
 def duplicate_alerts_table(spark: SparkSession, sink: ChangeLogSink) -> DataFrame:
-    """One row per alerted pair with its latest running count."""
-    log = sink.read(spark, ALERT_SCHEMA)
-    return log.groupBy("company", "job_title").agg(
-        F.max("postings").alias("postings"), F.max(F.col("alert").cast("int")).alias("__alerted")
-    ).where("__alerted = 1").drop("__alerted")
+    """One alert per pair that was posted a second time, with its latest total.
+
+    The alert belongs to the first batch in which the pair's running count
+    reached 2 (``alert_epoch``); counts only grow, so the latest total is the
+    largest logged one. A replayed batch is read once, so no pair alerts twice.
+    """
+    log = sink.read(spark, ALERT_LOG_SCHEMA).where(F.col("postings") >= 2)
+    alerts = log.groupBy("company", "job_title").agg(
+        F.max("postings").alias("postings"), F.min("epoch").alias("alert_epoch")
+    )
+    return alerts.select("company", "job_title", "postings")
