@@ -14,6 +14,24 @@ REQUIRED_NON_NULL = ("job_link", "job_title", "company", "job_location")
 MAX_TITLE_LENGTH = 150
 
 
+def project_columns(df: DataFrame, columns) -> DataFrame:
+    """Keep and reorder ``columns``, failing clearly when one is missing."""
+    require_columns(df, columns)
+    return df.select(*columns)
+
+
+def drop_missing_any(df: DataFrame) -> DataFrame:
+    """Drop rows with a null in any column; empty strings stay."""
+    return df.dropna(how="any")
+
+
+def with_title_words(df: DataFrame) -> DataFrame:
+    """Add ``title_words`` (tokens of the title) and ``title_word_count``."""
+    return df.withColumn("title_words", tokenize(F.col("job_title"))).withColumn(
+        "title_word_count", F.size("title_words")
+    )
+
+
 def drop_missing_required(df: DataFrame, columns=REQUIRED_NON_NULL) -> DataFrame:
     """Drop rows with a null in any listed column; empty strings stay.
 
@@ -45,9 +63,7 @@ def clean_postings(postings: DataFrame, max_title_length: int = MAX_TITLE_LENGTH
     require_columns(postings, POSTINGS_REQUIRED, "postings")
     kept = title_length_filter(drop_missing_required(postings), max_title_length)
     return (
-        kept.withColumn("first_seen", parse_first_seen(F.col("first_seen")))
-        .withColumn("title_words", tokenize(F.col("job_title")))
-        .withColumn("title_word_count", F.size("title_words"))
+        with_title_words(kept.withColumn("first_seen", parse_first_seen(F.col("first_seen"))))
         .select(
             *[c for c in postings.columns],
             "title_length",

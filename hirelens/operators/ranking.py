@@ -59,6 +59,9 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     """
     from pyspark import TaskContext
 
+    from hirelens.plans.workspace import shared_root
+
+    shared_root(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     sizes = (
         ordered.groupBy(F.spark_partition_id().alias("pid"))

@@ -42,7 +42,13 @@ def top_skills(cleaned: DataFrame, normalizer: SkillNormalizer, k: int = 20) ->
 
 
 def top_skills_raw(cleaned_postings: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most mentioned raw pieces, untrimmed and case-sensitive."""
+    """The ``k`` most mentioned raw pieces, untrimmed and case-sensitive.
+
+    Postings extracts without a ``job_skills`` column give an empty report.
+    """
+    if "job_skills" not in cleaned_postings.columns:
+        spark = cleaned_postings.sparkSession
+        return spark.createDataFrame([], "skill string, mentions bigint, rank int")
     pieces = cleaned_postings.select(F.explode(split_pieces(F.col("job_skills"))).alias("skill"))
     return top_k(count_by(pieces, ["skill"], "mentions"), "mentions", ["skill"], k)
 

@@ -68,3 +68,17 @@ def test_null_counts(spark):
     df = spark.createDataFrame([("a", 1), (" \t", None), (None, 3), ("", 4)], "s string, n int")
     got = {r.column_name: (r.rows, r.nulls, r.blanks) for r in reports.null_counts(df).collect()}
     assert got == {"s": (4, 1, 2), "n": (4, 1, 0)}
+
+
+def test_small_cleaning_steps(spark):
+    df = spark.createDataFrame([("a", None, "T  x"), ("b", "", "y")], "job_link string, company string, job_title string")
+    assert cleaning.project_columns(df, ["job_title", "job_link"]).columns == ["job_title", "job_link"]
+    with pytest.raises(ValueError):
+        cleaning.project_columns(df, ["nope"])
+    assert [r.job_link for r in cleaning.drop_missing_any(df).collect()] == ["b"]
+    words = {r.job_link: (r.title_words, r.title_word_count) for r in cleaning.with_title_words(df).collect()}
+    assert words == {"a": (["t", "", "x"], 3), "b": (["y"], 1)}
+
+
+def test_raw_skills_report_without_skills_column(processed):
+    assert skills.top_skills_raw(processed.drop("job_skills")).count() == 0
