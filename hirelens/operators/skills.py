@@ -85,13 +85,28 @@ def skill_pair_lift(cleaned: DataFrame, normalizer: SkillNormalizer, min_support
     """Pairs with at least ``min_support`` shared rows and their lift.
 
     lift = n_ab * N / (n_a * n_b), N the rows with a non-empty skill set.
+    A pair can only reach the support if both of its skills do, so each set
+    is first cut down to skills listed in ``min_support`` rows or more (a join
+    with the per-skill counts, then one regrouping by row) and pairs are
+    generated from what is left. The long tail of rare skills, which makes
+    most of the pairs of long lists, never leaves its row as pairs.
     """
-    sets = normalizer.with_skill_set(cleaned.select("job_skills")).where(F.size("skill_set") > 0)
-    sets = sets.select("skill_set")
-    singles = count_by(sets.select(F.explode("skill_set").alias("skill")), ["skill"], "n")
+    sets = (
+        normalizer.with_skill_set(cleaned.select("job_skills"))
+        .where(F.size("skill_set") > 0)
+        .select(F.monotonically_increasing_id().alias("__row"), "skill_set")
+    )
+    members = sets.select("__row", F.explode("skill_set").alias("skill"))
+    singles = count_by(members.select("skill"), ["skill"], "n")
     total = sets.count()
+    frequent = singles.where(F.col("n") >= min_support).select("skill")
+    kept = (
+        members.join(frequent, "skill", "left_semi")
+        .groupBy("__row")
+        .agg(F.sort_array(F.collect_list("skill")).alias("skill_set"))
+    )
     pairs = (
-        pairs_of_sets(sets)
+        pairs_of_sets(kept)
         .groupBy("skill_a", "skill_b")
         .agg(F.count(F.lit(1)).alias("pair_postings"))
         .where(F.col("pair_postings") >= min_support)
