@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.skills import SkillNormalizer
+from hirelens.functions.text import job_name, unit_hash
 from hirelens.ml import classify, clustering, features
 from hirelens.operators import (
     approx,
@@ -59,30 +60,37 @@ def analyze_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_job_titles(spark: SparkSession, root: str) -> DataFrame:
+    """The ten exact job titles with the most cleaned postings."""
     return reports.top_job_titles(_processed(spark, root), 10).select("job_title", "postings", "rank")
 
 
 def top_companies(spark: SparkSession, root: str) -> DataFrame:
+    """The five companies with the most cleaned postings."""
     return reports.top_companies(_processed(spark, root), 5).select("company", "postings", "rank")
 
 
 def top_locations(spark: SparkSession, root: str) -> DataFrame:
+    """The five job locations with the most cleaned postings."""
     return reports.top_locations(_processed(spark, root), 5).select("job_location", "postings", "rank")
 
 
 def top_skills_raw(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most mentioned raw skill pieces of cleaned postings, untrimmed and case-sensitive."""
     return skills.top_skills_raw(_processed(spark, root), 10).select("skill", "mentions", "rank")
 
 
 def duplicate_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Company and title pairs with more than one cleaned posting."""
     return reports.duplicate_postings(_processed(spark, root)).select("company", "job_title", "postings")
 
 
 def null_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, nulls and blank strings per column of the raw postings."""
     return reports.null_counts(read_postings(spark, root))
 
 
 def preview_postings(spark: SparkSession, root: str) -> DataFrame:
+    """The first 25 cleaned postings by processing time, then link."""
     return reports.preview_postings(_processed(spark, root), 25)
 
 
@@ -94,62 +102,77 @@ def quarantine_bad_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def title_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Title keys (case and spacing folded) posted under two or more spellings."""
     return titles.title_variants(_processed(spark, root))
 
 
 def scrape_lag_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of first sighting: postings, mean and max processing lag, late postings."""
     return reports.scrape_lag_by_day(_processed(spark, root))
 
 
 def posting_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned postings per day of first sighting."""
     return reports.posting_trend(_processed(spark, root))
 
 
 def repost_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Per repeated company and title: postings, links, locations and first-seen span."""
     return reports.repost_patterns(_processed(spark, root))
 
 
 def top_titles_per_location(spark: SparkSession, root: str) -> DataFrame:
+    """The three most posted exact titles in each location."""
     return reports.top_titles_per_location(_processed(spark, root), 3)
 
 
 def company_skill_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Each company's share of cleaned postings and of raw skill mentions."""
     return skills.company_skill_concentration(_processed(spark, root))
 
 
 def title_skill_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of skill-set size with title word count and title length."""
     return skills.title_skill_correlation(_processed(spark, root), _normalizer(spark, root))
 
 
 def top_skills_per_company(spark: SparkSession, root: str) -> DataFrame:
+    """Per company, the five skills listed by most of its postings."""
     return skills.top_skills_per_company(_processed(spark, root), _normalizer(spark, root), 5)
 
 
 def weekly_skill_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Postings listing each skill per week of first sighting."""
     return skills.weekly_skill_trend(_processed(spark, root), _normalizer(spark, root))
 
 
 def skill_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """Every normalised skill with mentions, postings, first and last day."""
     return skills.skill_vocabulary(_processed(spark, root), _normalizer(spark, root))
 
 
 def skill_count_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Postings per number of distinct normalised skills."""
     return skills.skill_count_distribution(_processed(spark, root), _normalizer(spark, root))
 
 
 def approx_distinct_titles_per_company(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct titles per company (theta sketch) with exact postings."""
     return approx.approx_distinct_titles_per_company(_processed(spark, root))
 
 
 def approx_title_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of cleaned title length."""
     return approx.approx_title_length_quantiles(_processed(spark, root))
 
 
 def approx_distinct_skills_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct normalised skills per day of first sighting."""
     return approx.approx_distinct_skills_per_day(_processed(spark, root), _normalizer(spark, root))
 
 
 def posting_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Re-scraped versions whose title or skills changed from the version before."""
     return history.posting_changes(read_postings(spark, root))
 
 
@@ -159,6 +182,7 @@ def latest_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def near_duplicate_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of current postings of one company with skill-set Jaccard of at least 0.8."""
     current = history.latest_per_link(read_postings(spark, root))
     return similarity.near_duplicate_postings(current, _normalizer(spark, root))
 
@@ -175,82 +199,99 @@ def build_cleaned_job_skills(spark: SparkSession, root: str) -> DataFrame:
 
 
 def title_from_link(spark: SparkSession, root: str) -> DataFrame:
+    """Every skills-extract row's job name from its link, unstripped and stripped."""
     return titles.title_from_link(read_posting_skills(spark, root))
 
 
 def unparseable_links(spark: SparkSession, root: str) -> DataFrame:
+    """Skills-extract rows whose link gives no job name, with the cause."""
     return titles.unparseable_links(read_posting_skills(spark, root))
 
 
 def explode_skills(spark: SparkSession, root: str) -> DataFrame:
+    """One row per raw skill mention with its position."""
     return skills.explode_skills(read_posting_skills(spark, root))
 
 
 def normalize_skills(spark: SparkSession, root: str) -> DataFrame:
+    """One row per skill mention with the skill normalised."""
     return skills.normalize_skills(read_posting_skills(spark, root), _normalizer(spark, root))
 
 
 def top_skills(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most mentioned normalised skills over rows that list skills."""
     return skills.top_skills(_cleaned(spark, root), _normalizer(spark, root), 20).select(
         "skill", "mentions", "rank"
     )
 
 
 def approx_top_skills(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most mentioned normalised skills from a frequent-items sketch."""
     return approx.approx_top_skills(_cleaned(spark, root), _normalizer(spark, root), 20)
 
 
 def top_title_words(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most common words of recovered job names, singletons left out."""
     rows = read_posting_skills(spark, root).select(
-        titles.job_name(F.col("job_link")).alias("job_name")
+        job_name(F.col("job_link")).alias("job_name")
     )
     return reports.top_title_words(rows, 20, 2).select("word", "occurrences", "rank")
 
 
 def top_job_names(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty-five most frequent job names, blocklisted names left out."""
     kept = titles.exclude_titles(_cleaned(spark, root), read_excluded_titles(spark, root))
     return reports.top_job_names(kept, 25).select("job_name", "postings", "rank")
 
 
 def exclude_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned job-skills rows without the blocklisted job names."""
     return titles.exclude_titles(_cleaned(spark, root), read_excluded_titles(spark, root))
 
 
 def column_summary(spark: SparkSession, root: str) -> DataFrame:
+    """count, unique, top and freq of job_name and job_skills."""
     return reports.column_summary(_cleaned(spark, root), ["job_name", "job_skills"])
 
 
 def keep_top_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned job-skills rows whose job name is among the hundred most frequent."""
     return titles.keep_top_titles(_cleaned(spark, root), 100).select("job_name", "job_skills")
 
 
 def title_label_index(spark: SparkSession, root: str) -> DataFrame:
+    """Every non-empty job name with its row count and class label by frequency."""
     counts = ranking.count_by(titles.named_rows(_cleaned(spark, root)), ["job_name"], "postings")
     order = [F.col("postings").desc(), F.col("job_name").asc()]
     return ranking.with_position(counts, order, "label").select("job_name", "postings", "label")
 
 
 def bernoulli_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A keyed 10% sample of the skills extract."""
     return sampling.bernoulli_sample(read_posting_skills(spark, root), 0.1, 42).select(
         "job_link", "job_skills"
     )
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
+    """Every keyed skills-extract row labelled train or test, 80/20."""
     return sampling.with_split(read_posting_skills(spark, root), 0.8, 42).select(
         "job_link", "job_skills", "split"
     )
 
 
 def skill_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty skill pairs listed together in the most postings."""
     return skills.skill_cooccurrence(_cleaned(spark, root), _normalizer(spark, root), 20)
 
 
 def skill_pair_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Skill pairs with at least 20 shared postings and their lift."""
     return skills.skill_pair_lift(_cleaned(spark, root), _normalizer(spark, root), 20)
 
 
 def skills_for_title(spark: SparkSession, root: str) -> DataFrame:
+    """Per job name, its ten most listed skills and their share of its postings."""
     return skills.skills_for_title(_cleaned(spark, root), _normalizer(spark, root), 10)
 
 
@@ -268,32 +309,39 @@ def _named(spark: SparkSession, root: str) -> DataFrame:
 
 
 def title_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Words and stop-word-free terms of each distinct job name."""
     names = _named(spark, root).select("job_name").distinct()
     return features.title_terms(names).select("job_name", "words", "terms")
 
 
 def title_term_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Hashed term counts (1000 buckets) of each distinct job name."""
     names = _named(spark, root).select("job_name").distinct()
     return features.title_term_buckets(names)
 
 
 def title_tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
+    """TF-IDF weight of each distinct job name's hashed buckets."""
     return features.title_tfidf_weights(_named(spark, root))
 
 
 def cluster_job_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Every named row with its k-means job category (k = 10)."""
     return clustering.cluster_titles(_named(spark, root)).assignments
 
 
 def cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per job category of the title clustering."""
     return clustering.cluster_sizes(clustering.cluster_titles(_named(spark, root)).assignments)
 
 
 def adjacent_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Per job name, the five most common other names of its category."""
     return clustering.adjacent_titles(clustering.cluster_titles(_named(spark, root)).assignments, 5)
 
 
 def choose_cluster_count(spark: SparkSession, root: str) -> DataFrame:
+    """Training cost and silhouette of title clusterings for several k."""
     return clustering.choose_cluster_count(_named(spark, root))
 
 
@@ -302,28 +350,31 @@ def _title_run(spark: SparkSession, root: str) -> classify.TitleModelRun:
 
 
 def predict_title_from_skills(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out rows with the job name predicted from their skills text."""
     return _title_run(spark, root).predictions.select(
         "job_link", "job_skills", "job_name", "predicted_job_name"
     )
 
 
 def title_prediction_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and weighted F1 of the title model on its held-out rows."""
     return jobs.title_model_report(_title_run(spark, root).predictions)
 
 
 def title_prediction_confusion(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of true against predicted job name of the title model."""
     return classify.title_confusion(_title_run(spark, root).predictions)
 
 
 def top_predicted_titles(spark: SparkSession, root: str) -> DataFrame:
+    """The ten job names the title model predicts most often."""
     predictions = _title_run(spark, root).predictions
     counts = ranking.count_by(predictions, ["predicted_job_name"], "predictions")
     return ranking.top_k(counts, "predictions", ["predicted_job_name"], 10)
 
 
 def prediction_sample(spark: SparkSession, root: str, fraction: float = 0.001, n: int = 100) -> DataFrame:
-    from hirelens.functions.text import unit_hash
-
+    """A small keyed sample of title predictions for inspection."""
     predictions = _title_run(spark, root).predictions.withColumn(
         "__w", unit_hash("preview", 42, F.col("job_link"))
     )
@@ -333,6 +384,7 @@ def prediction_sample(spark: SparkSession, root: str, fraction: float = 0.001, n
 
 
 def rank_titles_for_skills(spark: SparkSession, root: str) -> DataFrame:
+    """Per held-out row, the three most probable job names with probabilities."""
     return classify.rank_titles(_title_run(spark, root), 3)
 
 
@@ -364,16 +416,19 @@ def _skill_run(spark: SparkSession, root: str) -> classify.SkillModelRun:
 
 
 def predict_skills_from_title(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out sampled rows with the skills string predicted from their job name."""
     return _skill_run(spark, root).predictions
 
 
 def top_predicted_skill_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The ten skills strings the skill model predicts most often."""
     predictions = _skill_run(spark, root).predictions
     counts = ranking.count_by(predictions, ["predicted_skills"], "predictions")
     return ranking.top_k(counts, "predictions", ["predicted_skills"], 10)
 
 
 def tune_skill_smoothing(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out accuracy per smoothing value of the skill model, and the chosen one."""
     rows = classify.skill_model_rows(_cleaned(spark, root, keep=("job_link",)))
     train, _ = sampling.train_test_split(rows, 0.8, 42)
     report, _refit = classify.tune_skill_smoothing(train, (1.0,))
@@ -381,6 +436,7 @@ def tune_skill_smoothing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_job_market_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Run the five jobs in order; every table written with its row count."""
     return jobs.refresh_job_market_tables(
         spark,
         read_postings(spark, root),
