@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from hirelens.functions.text import strip_ws, utc_date
+from hirelens.functions.text import split_ws_runs, strip_ws, utc_date
 from hirelens.operators.ranking import count_by, preview, top_k, top_k_per_group
 
 
@@ -34,8 +34,6 @@ def top_job_names(cleaned: DataFrame, k: int = 25) -> DataFrame:
 
 def top_title_words(named: DataFrame, k: int = 20, min_count: int = 2) -> DataFrame:
     """The ``k`` most frequent words of ``job_name`` among words seen ``min_count`` times or more."""
-    from hirelens.functions.text import split_ws_runs
-
     words = named.select(F.explode(split_ws_runs(F.col("job_name"))).alias("word"))
     counts = count_by(words, ["word"], "occurrences").where(F.col("occurrences") >= min_count)
     return top_k(counts, "occurrences", ["word"], k)
@@ -119,12 +117,26 @@ def column_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
         ).alias("kv")
     ).select("kv.column_name", "kv.value").where(F.col("value").isNotNull())
     per_value = count_by(stacked, ["column_name", "value"], "n")
-    return per_value.groupBy("column_name").agg(
+    summary = per_value.groupBy("column_name").agg(
         F.sum("n").alias("count"),
         F.count(F.lit(1)).alias("unique"),
         F.min_by("value", F.struct((-F.col("n")).alias("neg"), F.col("value"))).alias("top"),
         F.max("n").alias("freq"),
     )
+    # One row per requested column, also when a column holds only nulls; the
+    # name list is bounded by the schema, so it is broadcast.
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return (
+        F.broadcast(names)
+        .join(summary, "column_name", "left")
+        .select(
+            "column_name",
+            F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+            F.coalesce("unique", F.lit(0)).cast("bigint").alias("unique"),
+            "top",
+            "freq",
+        )
+    )
 
 
 def null_counts(df: DataFrame) -> DataFrame:

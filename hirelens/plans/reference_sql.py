@@ -186,15 +186,6 @@ SELECT company, postings, postings / (SELECT sum(postings) FROM per) AS share, m
 # ---------------------------------------------------- skill-set reports
 
 
-def _sets(source: str, cols: str) -> str:
-    """Per-row skill sets of ``source`` rows: (rid, <cols>, skill_count) plus (rid, skill) pairs."""
-    return f"""{_mentions(source, cols)},
-pairs_rs AS (SELECT DISTINCT rid, skill FROM mentions WHERE skill <> ''),
-sets AS (SELECT s.rid, {', '.join('s.' + c.strip() for c in cols.split(','))},
-                (SELECT count(*) FROM pairs_rs p WHERE p.rid = s.rid) AS skill_count
-         FROM src s)"""
-
-
 SKILL_COUNT_DISTRIBUTION_SQL = f"""WITH {PROCESSED},
 {_mentions('processed', 'company')},
 per_row AS (SELECT rid, count(DISTINCT skill) FILTER (WHERE skill <> '') AS n FROM mentions GROUP BY rid)

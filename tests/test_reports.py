@@ -82,3 +82,9 @@ def test_small_cleaning_steps(spark):
 
 def test_raw_skills_report_without_skills_column(processed):
     assert skills.top_skills_raw(processed.drop("job_skills")).count() == 0
+
+
+def test_column_summary_keeps_all_null_columns(spark):
+    df = spark.createDataFrame([("a", None), ("a", None)], "job_name string, job_skills string")
+    got = {r.column_name: tuple(r)[1:] for r in reports.column_summary(df).collect()}
+    assert got == {"job_name": (2, 1, "a", 2), "job_skills": (0, 0, None, None)}
