@@ -211,14 +211,50 @@ def rank_titles(run: TitleModelRun, k: int = 3) -> DataFrame:
 # ---------------------------------------------------------------- skill model
 
 # Each distinct skills string is a class, so the class count grows with the
-# data; 20,000 classes x 500 weights is an 80 MB model on the driver and in
-# every scoring task.
+# data. Up to this many classes the MLlib pipeline is used (20,000 classes x
+# 500 weights is an 80 MB model on the driver and in every scoring task);
+# beyond it the same model is fitted and scored as DataFrame joins.
 MAX_SKILL_CLASSES = 20_000
 
 
+def fit_skill_model(
+    train: DataFrame,
+    num_features: int = CLASSIFIER_FEATURES,
+    smoothing: float = 1.0,
+    max_classes: int | None = MAX_SKILL_CLASSES,
+):
+    """Naive Bayes from job name to skills string, sized to the class count.
+
+    Counts at most ``max_classes + 1`` distinct skills strings; within the
+    bound it fits the MLlib pipeline, beyond it ``fit_sparse_bayes``, which
+    keeps no per-class data on the driver. Both return exact predictions of
+    the same model.
+    """
+    from hirelens.ml.sparse_bayes import fit_sparse_bayes
+
+    rows = train.select("job_name", "job_skills").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if max_classes is not None:
+            classes = rows.select("job_skills").distinct().limit(max_classes + 1).count()
+            if classes > max_classes:
+                return fit_sparse_bayes(
+                    rows, "job_name", "job_skills", "predicted_skills", num_features, smoothing
+                )
+        return fit_classifier(rows, "job_name", "job_skills", "predicted_skills", num_features, smoothing)
+    finally:
+        rows.unpersist()
+
+
+def score_skill_model(model, rows: DataFrame) -> DataFrame:
+    """Predicted skills for every row, each distinct job name scored once."""
+    if isinstance(model, FittedClassifier):
+        return score_by_distinct_text(model, rows)
+    return model.score(rows)
+
+
 @dataclass
 class SkillModelRun:
-    classifier: FittedClassifier
+    classifier: object  # FittedClassifier or SparseBayesModel
     train: DataFrame
     test: DataFrame
     predictions: DataFrame  # job_link, job_name, job_skills, predicted_skills
@@ -253,13 +289,11 @@ def predict_skills_from_title(
     """Predict the whole skills string of a posting from its job name."""
     rows = skill_model_rows(cleaned, fraction, seed)
     train, test = train_test_split(rows, train_fraction, seed)
-    classifier = fit_classifier(
-        train, "job_name", "job_skills", "predicted_skills", num_features, smoothing, max_classes
-    )
-    predictions = score_by_distinct_text(classifier, test).select(
+    model = fit_skill_model(train, num_features, smoothing, max_classes)
+    predictions = score_skill_model(model, test).select(
         "job_link", "job_name", "job_skills", "predicted_skills"
     )
-    return SkillModelRun(classifier, train, test, predictions)
+    return SkillModelRun(model, train, test, predictions)
 
 
 def tune_skill_smoothing(
@@ -269,7 +303,7 @@ def tune_skill_smoothing(
     seed: int = 42,
     num_features: int = CLASSIFIER_FEATURES,
     max_classes: int | None = MAX_SKILL_CLASSES,
-) -> tuple[DataFrame, FittedClassifier]:
+) -> tuple[DataFrame, object]:
     """Choose the smoothing by hold-out accuracy, then refit on all of ``train``.
 
     The hold-out split is keyed on the link with its own purpose, so it is
@@ -280,10 +314,8 @@ def tune_skill_smoothing(
     validation = validation.persist(StorageLevel.MEMORY_AND_DISK)
     results = []
     for value in grid:
-        classifier = fit_classifier(
-            fit_rows, "job_name", "job_skills", "predicted_skills", num_features, value, max_classes
-        )
-        scored = score_by_distinct_text(classifier, validation)
+        model = fit_skill_model(fit_rows, num_features, value, max_classes)
+        scored = score_skill_model(model, validation)
         stats = scored.agg(
             F.count(F.lit(1)).alias("n"),
             F.avg((F.col("predicted_skills") == F.col("job_skills")).cast("double")).alias("acc"),
@@ -295,7 +327,5 @@ def tune_skill_smoothing(
         [(s, n, a, s == best[0]) for s, n, a in results],
         "smoothing double, validation_rows bigint, validation_accuracy double, chosen boolean",
     )
-    refit = fit_classifier(
-        train, "job_name", "job_skills", "predicted_skills", num_features, best[0], max_classes
-    )
+    refit = fit_skill_model(train, num_features, best[0], max_classes)
     return report, refit

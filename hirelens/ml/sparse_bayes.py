@@ -1,0 +1,189 @@
+"""Multinomial naive Bayes over hashed TF-IDF features, as DataFrame joins.
+
+The same model as MLlib's ``NaiveBayes`` with the features of ``classify``
+(tokens hashed to ``num_features`` buckets, IDF over the training rows), for
+class counts too large to keep on the driver. Nothing of size classes x
+buckets is ever collected; the model is three tables.
+
+For smoothing a, D buckets, class counts n_c, class bucket sums s_cj and
+s_c = sum_j s_cj, the score of features x is
+
+    prior_c + sum_j x_j (ln(s_cj + a) - ln(s_c + D a))
+      = [prior_c - X b_c] + sum_{j: s_cj > 0} x_j w_cj
+
+with X = sum_j x_j, b_c = ln(s_c + D a) - ln a and w_cj = ln(s_cj + a) - ln a
+(never negative). Classes that share a bucket with x are scored exactly by
+an equi-join on the bucket. For every other class only prior_c - X b_c is
+left, whose maximum over classes lies on the upper envelope of those lines.
+prior_c depends on n_c alone, so for each distinct class size only the line
+with the smallest b_c can matter: at most sqrt(2N) + 1 lines for N training
+rows. Their envelope is built on the driver from that bounded set, and the
+best of (joined candidates, envelope line) is the exact argmax.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hirelens.ml.features import CLASSIFIER_FEATURES, sparse_entries
+from hirelens.functions.text import tokenize
+from hirelens.operators.ranking import count_by
+
+
+def _hashed_terms(texts: DataFrame, text_col: str, num_features: int) -> DataFrame:
+    """(text, bucket, tf) for each distinct text of ``texts``."""
+    tokens = texts.select(text_col, tokenize(F.col(text_col)).alias("__tokens"))
+    tf = HashingTF(inputCol="__tokens", outputCol="__tf", numFeatures=num_features).transform(tokens)
+    return sparse_entries(tf, "__tf", [text_col], "bucket", "tf")
+
+
+def _upper_envelope(lines: list[tuple[float, float, str]]) -> list[tuple[float, float, str]]:
+    """Lines (a, b, label) forming max_c (a - X b) over X >= 0, in order of growing X."""
+    # Only the largest intercept per slope matters; sort by slope descending
+    # (the line that wins at X = 0 has the largest intercept).
+    best: dict[float, tuple[float, float, str]] = {}
+    for a, b, label in lines:
+        if b not in best or (a, label) > (best[b][0], best[b][2]):
+            best[b] = (a, b, label)
+    hull: list[tuple[float, float, str]] = []
+    for a, b, label in sorted(best.values(), key=lambda line: (-line[0], line[1])):
+        # Lines are visited by intercept descending; a later line is useful
+        # only with a smaller slope, where it eventually overtakes.
+        if hull and b >= hull[-1][1]:
+            continue
+        while len(hull) >= 2:
+            a1, b1, _ = hull[-2]
+            a2, b2, _ = hull[-1]
+            # X where the new line overtakes hull[-2] vs where hull[-1] does.
+            if (a1 - a) / (b1 - b) <= (a1 - a2) / (b1 - b2):
+                hull.pop()
+            else:
+                break
+        hull.append((a, b, label))
+    return hull
+
+
+@dataclass
+class SparseBayesModel:
+    text_col: str
+    prediction_col: str
+    num_features: int
+    documents: int
+    idf: DataFrame  # bucket, idf (at most num_features rows)
+    classes: DataFrame  # label, n, prior, b
+    weights: DataFrame  # label, bucket, w
+    envelope: list[tuple[float, float, str]]
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the predicted label to every row, scoring each distinct text once."""
+        texts = rows.select(self.text_col).distinct()
+        terms = _hashed_terms(texts, self.text_col, self.num_features)
+        # A bucket never seen in training has document frequency 0.
+        unseen = math.log(self.documents + 1.0)
+        x = terms.join(F.broadcast(self.idf), "bucket", "left").select(
+            self.text_col, "bucket", (F.col("tf") * F.coalesce("idf", F.lit(unseen))).alias("x")
+        )
+        totals = x.groupBy(self.text_col).agg(F.sum("x").alias("X"))
+        totals = texts.join(totals, self.text_col, "left").fillna(0.0, ["X"])
+
+        overlap = (
+            x.join(self.weights, "bucket")
+            .groupBy(self.text_col, "label")
+            .agg(F.sum(F.col("x") * F.col("w")).alias("shared"))
+            .join(self.classes, "label")
+            .join(totals, self.text_col)
+            .select(
+                self.text_col,
+                "label",
+                "n",
+                (F.col("prior") - F.col("X") * F.col("b") + F.col("shared")).alias("score"),
+            )
+        )
+        best_overlap = overlap.groupBy(self.text_col).agg(
+            F.max_by(F.struct("score", "label"), F.struct("score", "n", F.col("label"))).alias("o")
+        )
+
+        # The envelope line with the highest a - X b for this text.
+        env = F.lit([[a, b] for a, b, _ in self.envelope]) if self.envelope else None
+        env_labels = F.lit([label for _, _, label in self.envelope])
+        if env is None:
+            base = totals.select(self.text_col, F.lit(None).cast("double").alias("env_score"),
+                                 F.lit(None).cast("string").alias("env_label"))
+        else:
+            values = F.transform(env, lambda line: line[0] - F.col("X") * line[1])
+            top = F.array_max(values)
+            base = totals.select(
+                self.text_col,
+                top.alias("env_score"),
+                F.element_at(env_labels, F.array_position(values, top).cast("int")).alias("env_label"),
+            )
+        chosen = base.join(best_overlap, self.text_col, "left").select(
+            self.text_col,
+            F.when(
+                F.col("o").isNull() | (F.col("env_score") > F.col("o.score")), F.col("env_label")
+            ).otherwise(F.col("o.label")).alias(self.prediction_col),
+        )
+        return rows.join(chosen, self.text_col, "left")
+
+
+def fit_sparse_bayes(
+    train: DataFrame,
+    text_col: str,
+    label_col: str,
+    prediction_col: str,
+    num_features: int = CLASSIFIER_FEATURES,
+    smoothing: float = 1.0,
+    max_envelope: int = 1_000_000,
+) -> SparseBayesModel:
+    """Fit from (text, label) rows with aggregations only; returns the model tables."""
+    a = float(smoothing)
+    rows = train.select(F.col(text_col), F.col(label_col).alias("label"))
+    pairs = count_by(rows, [text_col, "label"], "k")
+    per_text = pairs.groupBy(text_col).agg(F.sum("k").alias("rows"))
+    terms = _hashed_terms(per_text.select(text_col), text_col, num_features)
+
+    documents = per_text.agg(F.sum("rows").alias("n")).first()["n"] or 0
+    doc_freq = terms.join(per_text, text_col).groupBy("bucket").agg(F.sum("rows").alias("df"))
+    idf = doc_freq.select(
+        "bucket", F.log((F.lit(float(documents)) + 1.0) / (F.col("df") + 1.0)).alias("idf")
+    )
+    sums = (
+        pairs.join(terms, text_col)
+        .join(F.broadcast(idf), "bucket")
+        .groupBy("label", "bucket")
+        .agg(F.sum(F.col("k") * F.col("tf") * F.col("idf")).alias("s"))
+    )
+    class_sizes = pairs.groupBy("label").agg(F.sum("k").alias("n"))
+    class_sums = sums.groupBy("label").agg(F.sum("s").alias("s_c"))
+    num_classes = class_sizes.count()
+    log_denominator = math.log(documents + num_classes * a) if documents else 0.0
+    classes = (
+        class_sizes.join(class_sums, "label", "left")
+        .fillna(0.0, ["s_c"])
+        .select(
+            "label",
+            "n",
+            (F.log(F.col("n") + a) - F.lit(log_denominator)).alias("prior"),
+            (F.log(F.col("s_c") + num_features * a) - F.lit(math.log(a))).alias("b"),
+        )
+    )
+    weights = sums.where(F.col("s") > 0).select(
+        "label", "bucket", (F.log(F.col("s") + a) - F.lit(math.log(a))).alias("w")
+    )
+    # For each class size, the class with the smallest slope (ties: smallest
+    # label). There are at most sqrt(2N) + 1 sizes; the bound is checked.
+    per_size = classes.groupBy("n").agg(
+        F.min_by(F.struct("prior", "b", "label"), F.struct("b", "label")).alias("line")
+    )
+    lines = per_size.select("line.prior", "line.b", "line.label").limit(max_envelope + 1).collect()
+    if len(lines) > max_envelope:
+        raise ValueError("too many distinct class sizes for the envelope")
+    envelope = _upper_envelope([(r["prior"], r["b"], r["label"]) for r in lines])
+    return SparseBayesModel(
+        text_col, prediction_col, num_features, int(documents), idf, classes, weights, envelope
+    )
