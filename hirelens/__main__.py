@@ -3,6 +3,7 @@
     python -m hirelens list
     python -m hirelens run top_skills /data/job-market --show 20
     python -m hirelens run analyze_postings /data/job-market --out /data/out/processed
+    python -m hirelens run skills_for_title /data/job-market --explain --show 0
 
 Run it through ``spark-submit`` (or with PySpark installed) so the session
 picks up the cluster's configuration, including ``spark.checkpoint.dir``.
@@ -34,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables", help="folder holding postings.parquet, posting_skills.parquet, ...")
     run.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     run.add_argument("--out", help="write the result here as Parquet (the folder must not exist)")
+    run.add_argument("--explain", action="store_true", help="print the formatted physical plan")
     args = parser.parse_args(argv)
 
     available = named_queries()
@@ -48,6 +50,8 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"hirelens {args.query}").getOrCreate()
     result = available[args.query](spark, args.tables)
+    if args.explain:
+        result.explain("formatted")
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     if args.show:
