@@ -29,9 +29,12 @@ _RFC4180_READ = {"quote": '"', "escape": '"', "multiLine": "true"}
 
 
 def write_csv(
-    df: DataFrame, path: str, header: bool = True, single_file: bool = False, mode: str = "overwrite"
+    df: DataFrame, path: str, header: bool = True, single_file: bool = False, mode: str = "errorifexists"
 ) -> str:
-    """Write ``df`` as an RFC 4180 CSV folder; nulls are empty, '' is written as ""."""
+    """Write ``df`` as an RFC 4180 CSV folder; nulls are empty, '' is written as "".
+
+    The folder must not exist: output is never written over an existing path.
+    """
     out = df.repartition(1) if single_file else df
     out.write.mode(mode).options(**_RFC4180_WRITE).option("header", header).csv(path)
     return path
@@ -95,8 +98,13 @@ def read_csv_by_header(
     )
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> str:
-    """Write a Parquet dataset, optionally partitioned for partition pruning."""
+def write_parquet(
+    df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
+) -> str:
+    """Write a Parquet dataset, optionally partitioned for partition pruning.
+
+    The folder must not exist: output is never written over an existing path.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
