@@ -69,3 +69,15 @@ def test_counting_streams(spark, scratch):
     # The pair reached 2 rows in the first run, so it alerted then and only then.
     log = alerts_sink.read(spark).where("postings >= 2").orderBy("epoch").collect()
     assert log[0].postings == 2 and log[-1].postings == 3
+
+
+def test_change_log_reads_one_attempt_per_epoch(spark, scratch):
+    sink = ChangeLogSink(f"{scratch}/log")
+    batch = spark.createDataFrame([("a", 1), ("b", 2)], "key string, n bigint")
+    sink(batch, 0)
+    sink(batch.selectExpr("key", "n + 10 AS n"), 1)
+    # The same epoch written again, as after a failure before the commit.
+    sink(batch.selectExpr("key", "n + 10 AS n"), 1)
+    rows = sink.read(spark).collect()
+    assert sorted((r.key, r.n, r.epoch) for r in rows) == [("a", 1, 0), ("a", 11, 1), ("b", 2, 0), ("b", 12, 1)]
+    assert {(r.key, r.n) for r in sink.latest(spark, ["key"]).collect()} == {("a", 11), ("b", 12)}
