@@ -162,3 +162,19 @@ def null_counts(df: DataFrame) -> DataFrame:
         ]
     )
     return totals.select(F.explode(rows).alias("r")).select("r.*")
+
+
+def work_type_mix_by_title(cleaned_postings: DataFrame) -> DataFrame:
+    """Per exact job title: postings, Onsite / Hybrid / Remote counts and the remote share.
+
+    ``remote_share`` is remote postings over postings with a known job type
+    (null when none is known). One aggregation, combined map-side.
+    """
+    job_type = F.col("job_type")
+    return cleaned_postings.groupBy("job_title").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count_if(job_type == "Onsite").alias("onsite"),
+        F.count_if(job_type == "Hybrid").alias("hybrid"),
+        F.count_if(job_type == "Remote").alias("remote"),
+        F.try_divide(F.count_if(job_type == "Remote"), F.count(job_type)).cast("double").alias("remote_share"),
+    )

@@ -246,3 +246,28 @@ def company_skill_concentration(cleaned_postings: DataFrame) -> DataFrame:
         "mentions",
         F.try_divide(F.col("mentions"), F.lit(pieces)).cast("double").alias("mention_share"),
     )
+
+
+def top_skills_per_country(cleaned_postings: DataFrame, normalizer: SkillNormalizer, k: int = 10) -> DataFrame:
+    """Per search country, the ``k`` skills listed by most postings and their share.
+
+    Over processed postings that list skills; ``country_postings`` counts the
+    country's rows, ``share`` is postings / country_postings.
+    """
+    rows = cleaned_postings.where(F.col("job_skills").isNotNull()).select("search_country", "job_skills")
+    countries = count_by(rows, ["search_country"], "country_postings")
+    sets = normalizer.with_skill_set(rows)
+    per_skill = count_by(
+        sets.select("search_country", F.explode("skill_set").alias("skill")),
+        ["search_country", "skill"],
+        "postings",
+    )
+    ranked = top_k_per_group(per_skill, ["search_country"], "postings", ["skill"], k)
+    return ranked.join(countries, "search_country").select(
+        "search_country",
+        "rank",
+        "skill",
+        "postings",
+        "country_postings",
+        (F.col("postings") / F.col("country_postings")).alias("share"),
+    )

@@ -156,6 +156,16 @@ def skill_count_distribution(spark: SparkSession, root: str) -> DataFrame:
     return skills.skill_count_distribution(_processed(spark, root), _normalizer(spark, root))
 
 
+def work_type_mix_by_title(spark: SparkSession, root: str) -> DataFrame:
+    """Per exact job title: Onsite, Hybrid and Remote postings and the remote share."""
+    return reports.work_type_mix_by_title(_processed(spark, root))
+
+
+def top_skills_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """Per search country, the ten skills listed by most postings and their share."""
+    return skills.top_skills_per_country(_processed(spark, root), _normalizer(spark, root), 10)
+
+
 def approx_distinct_titles_per_company(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct titles per company (theta sketch) with exact postings."""
     return approx.approx_distinct_titles_per_company(_processed(spark, root))

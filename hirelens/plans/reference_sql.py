@@ -331,6 +331,25 @@ ranked AS (SELECT per.*, titles.title_postings,
 SELECT job_name, rank, skill, postings, title_postings, postings / title_postings AS share
 FROM ranked WHERE rank <= 10"""
 
+WORK_TYPE_MIX_BY_TITLE_SQL = f"""WITH {PROCESSED}
+SELECT job_title, count(*) AS postings,
+       count(*) FILTER (WHERE job_type = 'Onsite') AS onsite,
+       count(*) FILTER (WHERE job_type = 'Hybrid') AS hybrid,
+       count(*) FILTER (WHERE job_type = 'Remote') AS remote,
+       CASE WHEN count(job_type) > 0
+            THEN (count(*) FILTER (WHERE job_type = 'Remote')) / count(job_type) END AS remote_share
+FROM processed GROUP BY job_title"""
+
+TOP_SKILLS_PER_COUNTRY_SQL = f"""WITH {PROCESSED},
+{_mentions("(SELECT * FROM processed WHERE job_skills IS NOT NULL)", 'search_country')},
+countries AS (SELECT search_country, count(*) AS country_postings FROM src GROUP BY ALL),
+per AS (SELECT search_country, skill, count(DISTINCT rid) AS postings FROM mentions
+        WHERE skill <> '' GROUP BY ALL),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY search_country ORDER BY postings DESC, skill)
+                  AS INTEGER) AS rank FROM per)
+SELECT search_country, rank, skill, postings, country_postings, postings / country_postings AS share
+FROM ranked JOIN countries USING (search_country) WHERE rank <= 10"""
+
 # Registered reference SQL by query name.
 REFERENCE_SQL = {
     "top_job_titles": TOP_JOB_TITLES_SQL,
@@ -373,4 +392,6 @@ REFERENCE_SQL = {
     "skill_cooccurrence": SKILL_COOCCURRENCE_SQL,
     "skill_pair_lift": SKILL_PAIR_LIFT_SQL,
     "skills_for_title": SKILLS_FOR_TITLE_SQL,
+    "work_type_mix_by_title": WORK_TYPE_MIX_BY_TITLE_SQL,
+    "top_skills_per_country": TOP_SKILLS_PER_COUNTRY_SQL,
 }
