@@ -48,13 +48,25 @@ def split_ws_runs(c: Column | str) -> Column:
     return F.filter(parts, lambda w: w != F.lit(""))
 
 
+# The white space tokens are split at: space, tab, line feed, vertical tab,
+# form feed and carriage return (Java's \s, as in MLlib's Tokenizer).
+TOKEN_SEPARATORS = " \t\n\x0b\x0c\r"
+TOKEN_SEPARATOR_CLASS = r"[ \t\n\x{0B}\f\r]"
+
+
 def tokenize(c: Column | str) -> Column:
-    """Lower-case, drop trailing white space, split at every white-space character.
+    """Lower-case, drop trailing separators, split at every separator character.
 
-    Leading or doubled white space yields empty tokens; an empty string yields
-    one empty token. Null stays null.
+    The same tokens as MLlib's ``Tokenizer``: leading or doubled separators
+    yield empty tokens, an empty string yields one empty token, and a string
+    made only of separators yields none. Other Unicode spaces (no-break space
+    and the like) stay inside tokens. Null stays null.
     """
-    return F.split(rstrip_ws(F.lower(_col(c))), WHITESPACE_CLASS, -1)
+    text = F.lower(_col(c))
+    trimmed = F.rtrim(text, F.lit(TOKEN_SEPARATORS))
+    tokens = F.split(trimmed, TOKEN_SEPARATOR_CLASS, -1)
+    only_separators = (F.length(text) > 0) & (F.length(trimmed) == 0)
+    return F.when(only_separators, F.array().cast("array<string>")).otherwise(tokens)
 
 
 def collapse_ws(c: Column | str) -> Column:

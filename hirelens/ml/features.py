@@ -1,42 +1,27 @@
 """Text features for the title and skill models: tokens, terms, hashed counts, TF-IDF.
 
 The stages are standard MLlib transformers so a fitted pipeline saves and
-loads as one ``PipelineModel``. Tokenising is a ``SQLTransformer`` over the
-shared ``tokenize`` expression, so models and reports split text alike.
+loads as one ``PipelineModel``. ``functions.text.tokenize`` gives the same
+tokens as the ``Tokenizer`` stage for report columns and join-based models.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IDF, HashingTF, SQLTransformer, StopWordsRemover
+from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.text import WHITESPACE, WHITESPACE_CLASS
 
 # Hash widths: title clustering uses 1000 buckets, the classifiers 500.
 CLUSTER_FEATURES = 1000
 CLASSIFIER_FEATURES = 500
 
 
-def _sql_literal(text: str) -> str:
-    escaped = "".join(
-        c if c.isalnum() or c in " -_{}[]+\\" else f"\\u{ord(c):04x}" for c in text
-    )
-    return f"'{escaped}'"
-
-
-def tokenizer(input_col: str, output_col: str) -> SQLTransformer:
-    """Lower-case, drop trailing white space, split at each white-space character."""
-    ws = _sql_literal(WHITESPACE)
-    pattern = _sql_literal(WHITESPACE_CLASS.replace("\\", "\\\\"))
-    statement = (
-        f"SELECT *, split(trim(TRAILING {ws} FROM lower(`{input_col}`)), {pattern}, -1) "
-        f"AS `{output_col}` "
-        "FROM __THIS__"
-    )
-    return SQLTransformer(statement=statement)
+def tokenizer(input_col: str, output_col: str) -> Tokenizer:
+    """MLlib's tokenizer: lower-case, split at white space, trailing empties dropped."""
+    return Tokenizer(inputCol=input_col, outputCol=output_col)
 
 
 def stop_words_remover(input_col: str, output_col: str) -> StopWordsRemover:

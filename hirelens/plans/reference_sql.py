@@ -47,8 +47,16 @@ def _parse_first_seen(x: str) -> str:
     )
 
 
+# Token separators: space, tab, line feed, vertical tab, form feed, carriage return.
+TOKEN_WS = "(chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+
+
 def _tokens(x: str) -> str:
-    return f"regexp_split_to_array(rtrim(lower({x}), {WS}), '{WHITESPACE_CLASS}')"
+    trimmed = f"rtrim(lower({x}), {TOKEN_WS})"
+    return (
+        f"(CASE WHEN length({x}) > 0 AND {trimmed} = '' THEN []::VARCHAR[] "
+        f"ELSE regexp_split_to_array({trimmed}, '[ \\t\\n\\x{{0B}}\\f\\r]') END)"
+    )
 
 
 PROCESSED = f"""processed AS (

@@ -9,17 +9,21 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import StopWordsRemover
 
-from hirelens.functions.text import WHITESPACE
+from hirelens.functions.text import TOKEN_SEPARATORS
 from hirelens.ml import classify, clustering, features
 from hirelens.operators import titles
 from hirelens.plans import queries
 from tests.murmur import bucket
 
-WS_SPLIT = re.compile("[" + re.escape(WHITESPACE) + "]")
+WS_SPLIT = re.compile("[" + re.escape(TOKEN_SEPARATORS) + "]")
 
 
 def tokens(text: str) -> list[str]:
-    return WS_SPLIT.split(text.lower().rstrip(WHITESPACE))
+    """MLlib's tokens: split at the six ASCII separators, trailing empties dropped."""
+    trimmed = text.lower().rstrip(TOKEN_SEPARATORS)
+    if text and not trimmed:
+        return []
+    return WS_SPLIT.split(trimmed)
 
 
 def unit(purpose: str, key: str) -> float:
@@ -247,3 +251,14 @@ def test_skill_model_beyond_the_class_bound_uses_the_sparse_model(spark, sf001,
     expected = naive_bayes(train, test, text_idx=1, label_idx=2)
     for r in bounded.predictions.collect():
         assert r.predicted_skills in expected[(r.job_link, r.job_name, r.job_skills)]
+
+
+def test_column_tokens_equal_mllib_tokenizer(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from hirelens.functions.text import tokenize
+
+    texts = spark.read.parquet(f"{sf001}/posting_skills.parquet").where("job_skills IS NOT NULL")
+    mllib = features.tokenizer("job_skills", "mllib").transform(texts)
+    differing = mllib.where(~F.col("mllib").eqNullSafe(tokenize("job_skills"))).count()
+    assert differing == 0

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hirelens.functions.skills import SkillNormalizer
-from hirelens.functions.text import WHITESPACE, job_name_raw, strip_ws, tokenize
+from hirelens.functions.text import TOKEN_SEPARATORS, job_name_raw, strip_ws, tokenize
 
 # Made-up link fragments that exercise every branch of the name recovery.
 PIECES = ["-", "/", "at", " at ", "%", "1", "9", "a", "É", " ", "\t", " ", "?", "=", "https://x.example/view/"]
@@ -67,7 +67,10 @@ def test_tokens_and_strip_match_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     rows = df.select(tokenize("s").alias("t"), strip_ws("s").alias("x")).collect()
     for v, r in zip(values, rows):
-        trimmed = v.lower().rstrip(WHITESPACE)
-        expected = [""] if trimmed == "" else "".join("\0" if c in WHITESPACE else c for c in trimmed).split("\0")
+        trimmed = v.lower().rstrip(TOKEN_SEPARATORS)
+        if v and not trimmed:
+            expected = []
+        else:
+            expected = "".join("\0" if c in TOKEN_SEPARATORS else c for c in trimmed).split("\0")
         assert r.t == expected
         assert r.x == v.strip()

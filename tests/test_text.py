@@ -82,8 +82,8 @@ def test_strip_and_collapse(spark):
 
 
 def test_tokenize(spark):
-    cases = [("A  b", ["a", "", "b"]), (" a", ["", "a"]), ("a  ", ["a"]), ("", [""]),
-             ("SQL, Python", ["sql,", "python"]), ("x y", ["x", "y"])]
+    cases = [("A  b", ["a", "", "b"]), (" a", ["", "a"]), ("a  ", ["a"]), ("", [""]), (" ", []),
+             ("SQL, Python", ["sql,", "python"]), ("A\tB\n", ["a", "b"]), ("x\u00a0y", ["x\u00a0y"])]
     df = spark.createDataFrame(cases, "s string, expected array<string>")
     got = df.select("expected", tokenize("s").alias("t")).collect()
     assert all(r["t"] == r["expected"] for r in got)
