@@ -4,7 +4,9 @@ Both are MLlib pipelines: tokenise, hash to 500 buckets, IDF fitted on the
 training rows, index the class labels by training frequency (unseen labels
 get one extra index), naive Bayes, and decode the predicted index with the
 training labels. The fitted ``PipelineModel`` carries every stage, so it can
-be saved and loaded to score new postings.
+be saved and loaded to score new postings. The skill model's classes grow
+with the data; past ``MAX_SKILL_CLASSES`` it is fitted and scored with
+``sparse_bayes`` instead, which gives the same predictions from joins.
 """
 
 from __future__ import annotations
