@@ -13,6 +13,7 @@ reading what the earlier one wrote.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,24 @@ from hirelens.operators.titles import clean_job_skills, named_rows
 from hirelens.sources.csv import read_csv, write_csv, write_parquet
 
 
+def save_reports(reports: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each report as Parquet under ``folder`` and return them read back.
+
+    Reports are small, so one write leaves most of the cluster idle; the
+    writes are submitted together from driver threads and Spark runs the
+    jobs side by side.
+    """
+    if not reports:
+        return {}
+    paths = {name: f"{folder}/{name}" for name in reports}
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        done = [pool.submit(write_parquet, report, paths[name]) for name, report in reports.items()]
+        for future in done:
+            future.result()
+    spark = next(iter(reports.values())).sparkSession
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
+
+
 @dataclass
 class JobResult:
     """A job's main table (read back from where it was written) and its reports."""
@@ -65,9 +84,7 @@ def analyze_postings(postings: DataFrame, output: str, write_reports: bool = Tru
         "top_locations": top_locations(processed, 5),
     }
     if write_reports:
-        for name, report in reports.items():
-            write_parquet(report, f"{output}/reports/{name}")
-        reports = {name: spark.read.parquet(f"{output}/reports/{name}") for name in reports}
+        reports = save_reports(reports, f"{output}/reports")
     return JobResult(processed, path, reports)
 
 
@@ -92,9 +109,7 @@ def build_cleaned_job_skills(
         "top_skills": top_skills(written, normalizer, 20),
     }
     if write_reports:
-        for name, report in reports.items():
-            write_parquet(report, f"{output}/reports/{name}")
-        reports = {name: spark.read.parquet(f"{output}/reports/{name}") for name in reports}
+        reports = save_reports(reports, f"{output}/reports")
     return JobResult(written, path, reports)
 
 
