@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -38,23 +38,33 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 def posting_changes(postings: DataFrame) -> DataFrame:
     """Versions of a link whose title or skills differ from the version before.
 
-    Exact repeats are one version. The rows are hash-partitioned by link once;
-    removing repeats and ordering versions both reuse that partitioning.
+    Exact repeats are one version (removed by an aggregation that combines
+    copies map-side). Versions are then numbered in (link, time) order by a
+    range-partitioned sort, and each is joined to the row numbered just
+    before it: an equi-join on unique positions, so a link with a huge number
+    of versions is spread over many tasks instead of one window partition.
     """
+    from hirelens.operators.ranking import with_position
+
     versions = (
         postings.where(F.col("job_link").isNotNull())
-        .select("job_link", "last_processed_time", "job_title", "job_skills")
-        .repartition("job_link")
-        .dropDuplicates(["job_link", "last_processed_time"])
+        .groupBy("job_link", "last_processed_time")
+        .agg(F.first("job_title").alias("job_title"), F.first("job_skills").alias("job_skills"))
+    )
+    numbered = with_position(versions, [F.col("job_link").asc(), F.col("last_processed_time").asc()], "pos")
+    previous = numbered.select(
+        (F.col("pos") + 1).alias("pos"),
+        F.col("job_link").alias("prev_link"),
+        F.col("last_processed_time").alias("previous_time"),
+        F.col("job_title").alias("prev_title"),
+        F.col("job_skills").alias("prev_skills"),
     )
-    w = Window.partitionBy("job_link").orderBy("last_processed_time")
-    with_prev = versions.select(
+    pairs = numbered.join(previous, "pos").where(F.col("prev_link") == F.col("job_link"))
+    changes = pairs.select(
         "job_link",
-        F.lag("last_processed_time").over(w).alias("previous_time"),
+        "previous_time",
         F.col("last_processed_time").alias("changed_time"),
-        (~F.lag("job_title").over(w).eqNullSafe(F.col("job_title"))).alias("title_changed"),
-        (~F.lag("job_skills").over(w).eqNullSafe(F.col("job_skills"))).alias("skills_changed"),
-    )
-    return with_prev.where(
-        F.col("previous_time").isNotNull() & (F.col("title_changed") | F.col("skills_changed"))
+        (~F.col("prev_title").eqNullSafe(F.col("job_title"))).alias("title_changed"),
+        (~F.col("prev_skills").eqNullSafe(F.col("job_skills"))).alias("skills_changed"),
     )
+    return changes.where(F.col("title_changed") | F.col("skills_changed"))

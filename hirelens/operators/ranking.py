@@ -26,7 +26,7 @@ def top_k(df: DataFrame, by: str, keys: Sequence[str], k: int | None, rank: str
     """
     order = _order(by, keys)
     if k is None:
-        return with_position(df, order, rank, start=1)
+        return with_position(df, order, rank, start=1).withColumn(rank, F.col(rank).cast("int"))
     limited = df.orderBy(*order).limit(k)
     return limited.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
@@ -81,7 +81,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
             next_value += len(pdf)
             yield pdf
 
-    schema = f"{ordered.schema.simpleString()[len('struct<'):-1]},{name}:int"
+    schema = f"{ordered.schema.simpleString()[len('struct<'):-1]},{name}:bigint"
     return ordered.mapInPandas(number, schema)
 
 

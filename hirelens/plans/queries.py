@@ -273,7 +273,8 @@ def title_label_index(spark: SparkSession, root: str) -> DataFrame:
     """Every non-empty job name with its row count and class label by frequency."""
     counts = ranking.count_by(titles.named_rows(_cleaned(spark, root)), ["job_name"], "postings")
     order = [F.col("postings").desc(), F.col("job_name").asc()]
-    return ranking.with_position(counts, order, "label").select("job_name", "postings", "label")
+    labelled = ranking.with_position(counts, order, "label")
+    return labelled.select("job_name", "postings", F.col("label").cast("int").alias("label"))
 
 
 def bernoulli_sample(spark: SparkSession, root: str) -> DataFrame:
