@@ -52,37 +52,28 @@ def top_k_per_group(
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position", start: int = 0) -> DataFrame:
     """Number every row by a total order without funnelling rows into one task.
 
-    The rows are range-partitioned and sorted by ``order``, checkpointed so
-    that partitioning and order stay fixed, and the per-partition row counts
-    (one small row per partition) give each partition its starting offset.
-    Each partition then numbers its own rows in an Arrow batch loop.
+    The rows are range-partitioned and sorted by ``order`` and checkpointed,
+    so partitions and their order stay fixed. The per-partition row counts
+    (one small row per partition) give each partition its starting offset;
+    a row's position is that offset plus its index inside the partition,
+    which ``monotonically_increasing_id`` carries in its lower 33 bits.
     """
-    from pyspark import TaskContext
-
     from hirelens.plans.workspace import shared_root
 
     shared_root(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
-    sizes = (
-        ordered.groupBy(F.spark_partition_id().alias("pid"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .collect()
+    pid = F.spark_partition_id()
+    sizes = dict(
+        (r["pid"], r["n"])
+        for r in ordered.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()
     )
-    offsets: dict[int, int] = {}
-    running = start
-    for row in sorted(sizes, key=lambda r: r["pid"]):
-        offsets[row["pid"]] = running
-        running += row["n"]
-
-    def number(batches):
-        next_value = offsets.get(TaskContext.get().partitionId(), start)
-        for pdf in batches:
-            pdf[name] = range(next_value, next_value + len(pdf))
-            next_value += len(pdf)
-            yield pdf
-
-    schema = f"{ordered.schema.simpleString()[len('struct<'):-1]},{name}:bigint"
-    return ordered.mapInPandas(number, schema)
+    offsets, running = [], start
+    for p in range(ordered.rdd.getNumPartitions()):
+        offsets.append(running)
+        running += sizes.get(p, 0)
+    index_in_partition = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
+    first = F.element_at(F.lit(offsets).cast("array<bigint>"), pid + 1)
+    return ordered.withColumn(name, first + index_in_partition)
 
 
 def preview(df: DataFrame, order: Sequence[Column], n: int, name: str = "row_number") -> DataFrame:
