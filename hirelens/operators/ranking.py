@@ -68,11 +68,11 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
         for r in ordered.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()
     )
     offsets, running = [], start
-    for p in range(ordered.rdd.getNumPartitions()):
+    for p in range(max(sizes, default=-1) + 1):
         offsets.append(running)
         running += sizes.get(p, 0)
     index_in_partition = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
-    first = F.element_at(F.lit(offsets).cast("array<bigint>"), pid + 1)
+    first = F.element_at(F.lit(offsets or [start]).cast("array<bigint>"), pid + 1)
     return ordered.withColumn(name, first + index_in_partition)
 
 

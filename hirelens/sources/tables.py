@@ -39,8 +39,13 @@ def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> Data
     does not move per-row predicates, so they run on every core, and later
     queries over the same files reuse it through Spark's cache manager.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the table as is.
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
 
