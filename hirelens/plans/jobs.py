@@ -94,23 +94,27 @@ def build_cleaned_job_skills(
     output: str,
     keep: tuple[str, ...] = (),
     write_reports: bool = True,
+    read_back: bool = False,
 ) -> JobResult:
     """Recover job names, keep rows that list skills, store a header CSV, and report.
 
     Reports: the column summary of job_name and job_skills, and the top 20
     normalised skills. ``keep`` carries extra columns (the link) into the CSV.
+    The reports and the returned table come from the cleaned rows themselves
+    (the CSV round trip is lossless), so the CSV is parsed only when
+    ``read_back`` asks for the stored table, as jobs reading it later do.
     """
     spark = skills.sparkSession
     cleaned = clean_job_skills(skills, keep)
     path = write_csv(cleaned, f"{output}/cleaned_job_skills", header=True)
-    written = read_csv(spark, path, header=True, keep_empty_strings=True)
+    table = read_csv(spark, path, header=True, keep_empty_strings=True) if read_back else cleaned
     reports = {
-        "column_summary": column_summary(written, ["job_name", "job_skills"]),
-        "top_skills": top_skills(written, normalizer, 20),
+        "column_summary": column_summary(cleaned, ["job_name", "job_skills"]),
+        "top_skills": top_skills(cleaned, normalizer, 20),
     }
     if write_reports:
         reports = save_reports(reports, f"{output}/reports")
-    return JobResult(written, path, reports)
+    return JobResult(table, path, reports)
 
 
 def refresh_job_market_tables(
@@ -129,7 +133,9 @@ def refresh_job_market_tables(
     processed = analyze_postings(postings, f"{output}/analysis")
     written.append(("processed_postings", processed.table.count()))
 
-    cleaned = build_cleaned_job_skills(skills, normalizer, f"{output}/skills", keep=("job_link",))
+    cleaned = build_cleaned_job_skills(
+        skills, normalizer, f"{output}/skills", keep=("job_link",), read_back=True
+    )
     written.append(("cleaned_job_skills", cleaned.table.count()))
     named = named_rows(cleaned.table)
 
