@@ -262,3 +262,17 @@ def test_column_tokens_equal_mllib_tokenizer(spark, sf001):
     mllib = features.tokenizer("job_skills", "mllib").transform(texts)
     differing = mllib.where(~F.col("mllib").eqNullSafe(tokenize("job_skills"))).count()
     assert differing == 0
+
+
+def test_title_features_equal_an_idf_fit_over_every_row(spark, sf001):
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import functions as F
+
+    named = titles.named_rows(queries._cleaned(spark, sf001)).select("job_name")
+    ours = features.fit_title_features(named).transform(named.distinct())
+    mllib = features.title_feature_pipeline().fit(named).transform(named.distinct())
+    a = {r.job_name: r.v for r in ours.select("job_name", vector_to_array("features").alias("v")).collect()}
+    b = {r.job_name: r.v for r in mllib.select("job_name", vector_to_array("features").alias("v")).collect()}
+    assert set(a) == set(b)
+    for name in a:
+        assert a[name] == pytest.approx(b[name], abs=1e-9)
