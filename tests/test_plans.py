@@ -56,3 +56,17 @@ def test_per_group_top_k_limits_before_shuffle(spark, sf001):
 def test_top_titles_are_broadcast(spark, sf001):
     text = plan(queries.keep_top_titles(spark, sf001))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
+
+
+def test_no_named_query_runs_python_in_tasks(spark, sf0001):
+    from hirelens.__main__ import named_queries
+
+    offenders = []
+    for name, query in sorted(named_queries().items()):
+        text = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        if any(node in text for node in PYTHON_NODES):
+            offenders.append(name)
+    assert offenders == []
