@@ -115,3 +115,47 @@ def adjacent_titles(assignments: DataFrame, n: int = 5) -> DataFrame:
     return ranked.select(
         "job_name", "rank", "adjacent_name", F.col("adjacent_postings").alias("postings")
     )
+
+
+def cluster_terms(result: TitleClusters, n: int = 5) -> DataFrame:
+    """Per cluster, the ``n`` non-empty terms with the highest mean TF-IDF weight over its rows.
+
+    A term's weight in a row is its count in the row's job name times the
+    IDF of its hash bucket (the clustering's own feature model). Names are
+    counted per cluster first, terms are expanded per distinct name, and the
+    per-bucket IDF (at most ``num_features`` values) is broadcast.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    from hirelens.ml.features import title_terms
+
+    spark = result.assignments.sparkSession
+    hashing_stage, weighting = result.features.stages[2], result.features.stages[3]
+    idf_values = [float(v) for v in weighting.getScalingVec().toArray()]
+    idf = spark.createDataFrame(list(enumerate(idf_values)), "bucket int, idf double")
+
+    per_name = count_by(result.assignments, ["cluster", "job_name"], "rows")
+    cluster_rows = count_by(result.assignments, ["cluster"], "cluster_rows")
+    names = per_name.select("job_name").distinct()
+    terms = title_terms(names).select("job_name", F.explode("terms").alias("term")).where(F.col("term") != "")
+    term_counts = count_by(terms, ["job_name", "term"], "tf")
+    vocabulary = term_counts.select("term").distinct().select(
+        "term", F.array("term").alias("__one")
+    )
+    one_hot = hashing_stage.copy(
+        {hashing_stage.inputCol: "__one", hashing_stage.outputCol: "__v"}
+    ).transform(vocabulary)
+    buckets = one_hot.select(
+        "term", (F.array_position(vector_to_array("__v"), 1.0) - 1).cast("int").alias("bucket")
+    )
+    weighted = (
+        term_counts.join(buckets, "term")
+        .join(F.broadcast(idf), "bucket")
+        .join(per_name, "job_name")
+        .groupBy("cluster", "term")
+        .agg(F.sum(F.col("rows") * F.col("tf") * F.col("idf")).alias("total"))
+        .join(cluster_rows, "cluster")
+        .select("cluster", "term", (F.col("total") / F.col("cluster_rows")).alias("mean_weight"))
+    )
+    ranked = top_k_per_group(weighted, ["cluster"], "mean_weight", ["term"], n)
+    return ranked.select("cluster", "rank", "term", "mean_weight")

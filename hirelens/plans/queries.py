@@ -351,6 +351,11 @@ def adjacent_titles(spark: SparkSession, root: str) -> DataFrame:
     return clustering.adjacent_titles(clustering.cluster_titles(_named(spark, root)).assignments, 5)
 
 
+def title_cluster_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Per job category, the five terms with the highest mean TF-IDF weight."""
+    return clustering.cluster_terms(clustering.cluster_titles(_named(spark, root)), 5)
+
+
 def choose_cluster_count(spark: SparkSession, root: str) -> DataFrame:
     """Training cost and silhouette of title clusterings for several k."""
     return clustering.choose_cluster_count(_named(spark, root))

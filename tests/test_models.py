@@ -276,3 +276,27 @@ def test_title_features_equal_an_idf_fit_over_every_row(spark, sf001):
     assert set(a) == set(b)
     for name in a:
         assert a[name] == pytest.approx(b[name], abs=1e-9)
+
+
+def test_cluster_terms_match_brute_force(spark, sf001):
+    named = titles.named_rows(queries._cleaned(spark, sf001))
+    result = clustering.cluster_titles(named)
+    idf = result.features.stages[3].getScalingVec().toArray()
+    stop = {w.lower() for w in StopWordsRemover.loadDefaultStopWords("english")}
+    assignments = [(r.cluster, r.job_name) for r in result.assignments.collect()]
+    totals, sizes = defaultdict(float), Counter(c for c, _ in assignments)
+    for cluster, name in assignments:
+        for term in tokens(name):
+            if term and term.lower() not in stop:
+                totals[(cluster, term)] += idf[bucket(term, 1000)]
+    expected = defaultdict(list)
+    for (cluster, term), total in totals.items():
+        expected[cluster].append((-total / sizes[cluster], term))
+    got = defaultdict(list)
+    for r in clustering.cluster_terms(result, 5).collect():
+        got[r.cluster].append((r.rank, r.term, r.mean_weight))
+    for cluster, items in expected.items():
+        best = sorted(items)[:5]
+        rows = sorted(got[cluster])
+        assert [t for _, t, _ in rows] == [t for _, t in best]
+        assert [w for _, _, w in rows] == pytest.approx([-v for v, _ in best], rel=1e-9)
