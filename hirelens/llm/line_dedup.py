@@ -48,19 +48,22 @@ def templates(line: Column, min_tokens: int) -> Column:
 def host_key(text: Column) -> Column:
     """A key that near copies of a document mostly share and unrelated documents don't.
 
-    It is the smallest hash among the document's longer words.
+    It is made of the smallest and the largest hash among the document's longer
+    words, and of its rough length. So it rarely changes with a few words.
     """
-    words = F.split(text, r"\s+")
-    return F.coalesce(
-        F.array_min(F.transform(words, lambda w: F.when(F.length(w) >= TELLING_WORD, F.xxhash64(w)))),
-        F.xxhash64(text),
+    rough_length = F.floor(F.log(F.length(text) + 1) * 8)
+    words = F.filter(F.split(text, r"\s+"), lambda w: F.length(w) >= TELLING_WORD)
+    ends = evaluated_once(
+        F.transform(words, lambda w: F.xxhash64(w)),
+        lambda h: F.when(F.size(h) > 0, F.xxhash64(F.array_min(h), F.array_max(h), rough_length)),
     )
+    return F.coalesce(ends, F.xxhash64(text))
 
 
 def drop_recurring_lines(
     docs: DataFrame,
     min_documents: int = 5,
-    min_share: float = 0.15,
+    min_share: float = 0.5,
     min_tokens: int = 5,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -68,10 +71,10 @@ def drop_recurring_lines(
     """``docs`` without the lines whose template recurs across unrelated documents.
 
     A template recurs if it is in at least ``min_documents`` unrelated documents.
-    Copies and near copies of one document count as one, as their host keys agree;
-    as some keys of a large group of near copies differ, unrelated documents must
-    also be ``min_share`` of the different texts that hold the template. So copies
-    keep their text for a later document-level step.
+    Copies and near copies of one document count as one, as their host keys agree.
+    Some keys in a large group of near copies differ, so there must also be at
+    least ``min_share`` as many host keys as different texts that hold the
+    template. So copies keep their text for a later document-level step.
 
     All rows and columns are returned. Lines of fewer than ``min_tokens`` tokens
     stay, as common phrases recur by chance. A document made only of recurring

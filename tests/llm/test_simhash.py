@@ -40,8 +40,8 @@ def test_groups_match_all_pairs(spark):
     random.seed(3)
     vocabulary = [f"w{i}" for i in range(400)]
     texts = [None, "", " \t\n", "One", "one", "Ünë  ÉA b", "ÜNë éa b"]
-    for _ in range(25):
-        base = random.choices(vocabulary, k=random.choice([4, 400, 1500]))
+    for _ in range(30):
+        base = random.choices(vocabulary, k=random.choice([4, 400, 6000]))
         for _ in range(random.choice([1, 3, 6])):
             copy = list(base)
             copy[random.randrange(len(copy))] = random.choice(vocabulary)

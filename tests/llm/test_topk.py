@@ -31,7 +31,7 @@ def test_matches_all_products(spark, monkeypatch):
     rng = np.random.default_rng(4)
     rows = [(i, rng.normal(size=6).astype(np.float32).tolist()) for i in range(300)]
     rows += [(300 + i, rows[7][1]) for i in range(20)]  # ties
-    rows += [(400, None), (401, [1.0, None, 0, 0, 0, 0]), (405, [math.nan] * 6), (410, [math.inf] * 6), (415, [1.0, 2.0])]
+    rows += [(400, None), (401, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (405, [math.nan] * 6), (410, [math.inf] * 6), (415, [1.0, 2.0])]
     rows += [(420, [3.0, -2.0]), (425, []), (430, [1e6] * 6)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>").withColumn("score", F.lit("extra"))
     found = top_k_by_product(vectors, F.col("vec_id") % 5 == 0).collect()
