@@ -52,3 +52,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     a shuffle; the result is the same.
     """
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
+def drawn(df: DataFrame, most: int, *key: str) -> DataFrame:
+    """About ``most`` rows of ``df``, or all if there are fewer, picked by a hash of ``key``."""
+    share = min(1.0, most / max(1, df.count()))
+    return df.where(F.pmod(F.xxhash64(*key), F.lit(1_000_003)) < int(share * 1_000_003))

@@ -11,7 +11,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.llm.common import drawn
+
 LEVEL = 3
+# Labelled texts of each kind to learn from, at most about this many.
+MAX_TEXTS = 8_000
 
 
 def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -72,7 +76,7 @@ def calibrate(differences: np.ndarray, labels: np.ndarray) -> tuple[float, float
 
 def fit_quality(
     labelled: DataFrame,
-    max_rows: int = 8000,
+    max_rows: int = MAX_TEXTS,
     snippet: int = 256,
     dictionary_bytes: int = 400_000,
     block: int = 2048,
@@ -85,18 +89,14 @@ def fit_quality(
     whole texts of the other half calibrate the score. Without texts of both
     labels, every score is 0.5.
     """
+    rows = labelled.where(F.col("text").isNotNull())
+    chosen = drawn(rows.where("label = 1"), max_rows, "text").union(drawn(rows.where("label = 0"), max_rows, "text"))
     order = F.xxhash64("text")
-    rows = labelled.where(F.col("text").isNotNull() & F.col("label").isNotNull())
-    counts = dict(rows.groupBy("label").count().collect())
-    share = F.lit(0.0)
-    for label, count in counts.items():
-        share = F.when(F.col("label") == label, min(1.0, max_rows / count)).otherwise(share)
-    drawn = rows.where(F.pmod(order, F.lit(1_000_003)) < share * 1_000_003)
     for_dictionary = F.pmod(F.shiftright(order, 20), F.lit(2)) == 0
 
     start = F.pmod(F.shiftright(order, 24), F.greatest(F.length("text") - snippet, F.lit(1))).cast("int") + 1
     pieces = (
-        drawn.where(for_dictionary)
+        chosen.where(for_dictionary)
         .select("label", F.substring("text", start, F.lit(snippet)).alias("piece"), order.alias("place"))
         .orderBy("place")
         .toPandas()
@@ -105,7 +105,7 @@ def fit_quality(
         "\n".join(pieces["piece"][pieces["label"] == label]).encode()[-dictionary_bytes:] for label in (1, 0)
     )
     model = CompressionClassifier(good or b"\n" * 8, bad or b"\n" * 8, block)
-    known = drawn.where(~for_dictionary).select("label", size_difference(model, F.col("text")).alias("x")).toPandas()
+    known = chosen.where(~for_dictionary).select("label", size_difference(model, F.col("text")).alias("x")).toPandas()
     if good and bad and known["label"].nunique() == 2:
         model.slope, model.middle = calibrate(known["x"].to_numpy(), known["label"].to_numpy(float))
     else:

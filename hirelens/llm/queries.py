@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.llm.common import drawn
 from hirelens.llm.decontaminate import find_benchmark_passages
 from hirelens.llm.line_dedup import drop_recurring_lines
 from hirelens.llm.packing import pack_documents
-from hirelens.llm.quality import fit_quality, score_quality
+from hirelens.llm.quality import MAX_TEXTS, fit_quality, score_quality
 from hirelens.llm.sharding import shard_documents
 from hirelens.llm.simhash import near_duplicates
 from hirelens.llm.topk import top_k_by_product
-from hirelens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from hirelens.llm.toxicity import MAX_TOXIC, ToxicityModel, fit_toxicity, score_toxicity
 from hirelens.plans.workspace import run_folder
 from hirelens.sources.tables import table_path
 
@@ -61,8 +62,11 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document; a third of the documents is held out from learning."""
     docs = read(spark, root, "documents")
     held_out = in_fold(F.col("doc_id"), 3, 1)
-    labelled = docs.join(read(spark, root, "labels").select("doc_id", "quality"), "doc_id").where(~held_out)
-    model = fit_quality(labelled.select("text", F.col("quality").alias("label")))
+    labels = read(spark, root, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    # Bounded by the number of texts to learn from, so the texts needn't be shuffled.
+    chosen = [drawn(labels.where(F.col("label") == kind), MAX_TEXTS, "doc_id") for kind in (0, 1)]
+    labelled = docs.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    model = fit_quality(labelled.select("text", "label"))
     return score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
@@ -95,7 +99,9 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     learnt_from = ~in_fold(F.col("doc_id"), 5, 0)
     known = labels.where(learnt_from & F.col("toxic").isNotNull())
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
-    toxic = docs.join(known.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
+    # Bounded by the number of texts to learn from, so the texts needn't be shuffled.
+    confirmed = drawn(known.where("toxic = 1").select("doc_id"), MAX_TOXIC, "doc_id")
+    toxic = docs.join(F.broadcast(confirmed), "doc_id", "left_semi")
     return fit_toxicity(toxic.select("text"), docs.where(learnt_from).select("text"), prior)
 
 

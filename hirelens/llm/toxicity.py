@@ -12,8 +12,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.llm.common import drawn
+
 WORD = re.compile(r"[^\W\d_]+")
 STEM = 4
+# Confirmed toxic texts to learn from, at most about this many.
+MAX_TOXIC = 2_000
 
 
 def word_features(text: str | None) -> set[str]:
@@ -30,9 +34,9 @@ class Bags:
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, texts: Iterable[set[str]], places: dict[str, int]) -> Bags:
+    def of(cls, texts: Iterable[str], places: dict[str, int]) -> Bags:
         """Only features that have a place are kept."""
-        lists = [[places[f] for f in places.keys() & text] for text in texts]
+        lists = [[places[f] for f in places.keys() & word_features(text)] for text in texts]
         flat = np.array([f for own in lists for f in own], np.int64)
         return cls(flat, np.array([len(own) for own in lists], np.int64))
 
@@ -62,11 +66,11 @@ def sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
-def telling_features(positive: list[set[str]], unlabelled: list[set[str]], margin: float) -> list[str]:
+def telling_features(positive: list[str], unlabelled: list[str], margin: float) -> list[str]:
     """Features at least twice as common in positive as in unlabelled text, by ``margin`` standard errors."""
     least = margin * np.sqrt(len(positive) / len(unlabelled))
-    counts = {f: n for f, n in Counter(f for text in positive for f in text).items() if n > least}
-    others = Counter(f for text in unlabelled for f in counts.keys() & text)
+    counts = {f: n for f, n in Counter(f for text in positive for f in word_features(text)).items() if n > least}
+    others = Counter(f for text in unlabelled for f in counts.keys() & word_features(text))
 
     def tells(feature: str) -> bool:
         usual = others[feature] / len(unlabelled)
@@ -77,8 +81,8 @@ def telling_features(positive: list[set[str]], unlabelled: list[set[str]], margi
 
 
 def fit_positive_unlabelled(
-    positive: list[set[str]],
-    unlabelled: list[set[str]],
+    positive: list[str],
+    unlabelled: list[str],
     prior: float,
     steps: int = 300,
     rate: float = 0.1,
@@ -121,7 +125,7 @@ def fit_positive_unlabelled(
 
 
 def fit_toxicity(
-    toxic: DataFrame, unlabelled: DataFrame, prior: float, max_toxic: int = 5_000, max_unlabelled: int = 10_000
+    toxic: DataFrame, unlabelled: DataFrame, prior: float, max_toxic: int = MAX_TOXIC, max_unlabelled: int = 5_000
 ) -> ToxicityModel:
     """Learn from two tables with a ``text`` column: confirmed toxic texts and unlabelled ones.
 
@@ -131,14 +135,12 @@ def fit_toxicity(
     confirmed or no unlabelled text, every text scores ``prior``.
     """
 
-    def features(texts: DataFrame, most: int) -> list[set[str]]:
-        texts = texts.where(F.col("text").isNotNull())
-        share = min(1.0, most / max(1, texts.count()))
-        drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < int(share * 1_000_003))
-        return [word_features(row["text"]) for row in drawn.select("text").toLocalIterator()]
+    def texts(table: DataFrame, most: int) -> list[str]:
+        table = table.where(F.col("text").isNotNull())
+        return [row["text"] for row in drawn(table, most, "text").select("text").toLocalIterator()]
 
     prior = min(max(prior, 1e-6), 1 - 1e-6)
-    positive, others = features(toxic, max_toxic), features(unlabelled, max_unlabelled)
+    positive, others = texts(toxic, max_toxic), texts(unlabelled, max_unlabelled)
     if not positive or not others:
         return ToxicityModel({}, float(np.log(prior / (1 - prior))))
     return fit_positive_unlabelled(positive, others, prior)
