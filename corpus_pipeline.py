@@ -35,12 +35,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Of repeated rows with one id, one stays. Rows without an id all stay, as
     nothing could name the one to keep.
     """
-    groups = near_duplicates(docs, words=3, radius=3)
-    keeps = stored(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "pipeline-kept")
-    named = docs.join(keeps.distinct(), "doc_id", "left_semi")
-    if keeps.count() > keeps.distinct().count():
-        named = named.dropDuplicates(["doc_id"])
-    return named.union(docs.where(F.col("doc_id").isNull()))
+    groups = near_duplicates(docs, words=3, radius=3).where(F.col("doc_id").isNotNull())
+    by_id = stored(
+        groups.groupBy("doc_id").agg(
+            F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("rows")
+        ),
+        "pipeline-groups",
+    )
+    # Far fewer documents go than stay, so the texts are matched with those that go.
+    going = stored(by_id.where("not stays").select("doc_id"), "pipeline-duplicates")
+    kept = docs.join(broadcast_if_small(going), "doc_id", "left_anti")
+    if by_id.where("stays and rows > 1").isEmpty():
+        return kept
+    return kept.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"]).union(kept.where(F.col("doc_id").isNull()))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
