@@ -4,9 +4,8 @@ Both are MLlib pipelines: tokenise, hash to 500 buckets, IDF fitted on the
 training rows, index the class labels by training frequency (unseen labels
 get one extra index), naive Bayes, and decode the predicted index with the
 training labels. The fitted ``PipelineModel`` carries every stage, so it can
-be saved and loaded to score new postings. The skill model's classes grow
-with the data; past ``MAX_SKILL_CLASSES`` it is fitted and scored with
-``sparse_bayes`` instead, which gives the same predictions from joins.
+be saved and loaded to score new postings. Every distinct skills string is a
+class of the skill model, so it learns from a bounded number of rows.
 """
 
 from __future__ import annotations
@@ -212,51 +211,34 @@ def rank_titles(run: TitleModelRun, k: int = 3) -> DataFrame:
 
 # ---------------------------------------------------------------- skill model
 
-# Each distinct skills string is a class, so the class count grows with the
-# data. Up to this many classes the MLlib pipeline is used (20,000 classes x
-# 500 weights is an 80 MB model on the driver and in every scoring task);
-# beyond it the same model is fitted and scored as DataFrame joins.
-MAX_SKILL_CLASSES = 20_000
+# Each distinct skills string is a class, so the class count grows with the training
+# rows. The model holds 500 weights per class on the driver and in every scoring
+# task: 80 MB if each of this many rows has skills of its own.
+MAX_SKILL_ROWS = 20_000
+
+
+def bounded_rows(train: DataFrame, max_rows: int) -> DataFrame:
+    """All rows up to about ``max_rows``; of a larger table that many, drawn by a 63-bit hash of the link."""
+    share = max_rows / max(1, train.count())
+    if share >= 1:
+        return train
+    return train.where(F.xxhash64(F.lit("train"), "job_link").bitwiseAND(2**63 - 1) < int(share * 2**63))
 
 
 def fit_skill_model(
     train: DataFrame,
     num_features: int = CLASSIFIER_FEATURES,
     smoothing: float = 1.0,
-    max_classes: int | None = MAX_SKILL_CLASSES,
-):
-    """Naive Bayes from job name to skills string, sized to the class count.
-
-    Counts at most ``max_classes + 1`` distinct skills strings; within the
-    bound it fits the MLlib pipeline, beyond it ``fit_sparse_bayes``, which
-    keeps no per-class data on the driver. Both return exact predictions of
-    the same model.
-    """
-    from hirelens.ml.sparse_bayes import fit_sparse_bayes
-
-    rows = train.select("job_name", "job_skills").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if max_classes is not None:
-            classes = rows.select("job_skills").distinct().limit(max_classes + 1).count()
-            if classes > max_classes:
-                return fit_sparse_bayes(
-                    rows, "job_name", "job_skills", "predicted_skills", num_features, smoothing
-                )
-        return fit_classifier(rows, "job_name", "job_skills", "predicted_skills", num_features, smoothing)
-    finally:
-        rows.unpersist()
-
-
-def score_skill_model(model, rows: DataFrame) -> DataFrame:
-    """Predicted skills for every row, each distinct job name scored once."""
-    if isinstance(model, FittedClassifier):
-        return score_by_distinct_text(model, rows)
-    return model.score(rows)
+    max_rows: int = MAX_SKILL_ROWS,
+) -> FittedClassifier:
+    """Naive Bayes from job name to skills string, learnt from at most about ``max_rows`` rows."""
+    rows = bounded_rows(train, max_rows)
+    return fit_classifier(rows, "job_name", "job_skills", "predicted_skills", num_features, smoothing)
 
 
 @dataclass
 class SkillModelRun:
-    classifier: object  # FittedClassifier or SparseBayesModel
+    classifier: FittedClassifier
     train: DataFrame
     test: DataFrame
     predictions: DataFrame  # job_link, job_name, job_skills, predicted_skills
@@ -286,13 +268,13 @@ def predict_skills_from_title(
     train_fraction: float = 0.8,
     seed: int = 42,
     smoothing: float = 1.0,
-    max_classes: int | None = MAX_SKILL_CLASSES,
+    max_rows: int = MAX_SKILL_ROWS,
 ) -> SkillModelRun:
     """Predict the whole skills string of a posting from its job name."""
     rows = skill_model_rows(cleaned, fraction, seed)
     train, test = train_test_split(rows, train_fraction, seed)
-    model = fit_skill_model(train, num_features, smoothing, max_classes)
-    predictions = score_skill_model(model, test).select(
+    model = fit_skill_model(train, num_features, smoothing, max_rows)
+    predictions = score_by_distinct_text(model, test).select(
         "job_link", "job_name", "job_skills", "predicted_skills"
     )
     return SkillModelRun(model, train, test, predictions)
@@ -304,8 +286,8 @@ def tune_skill_smoothing(
     fit_fraction: float = 0.8,
     seed: int = 42,
     num_features: int = CLASSIFIER_FEATURES,
-    max_classes: int | None = MAX_SKILL_CLASSES,
-) -> tuple[DataFrame, object]:
+    max_rows: int = MAX_SKILL_ROWS,
+) -> tuple[DataFrame, FittedClassifier]:
     """Choose the smoothing by hold-out accuracy, then refit on all of ``train``.
 
     The hold-out split is keyed on the link with its own purpose, so it is
@@ -316,8 +298,8 @@ def tune_skill_smoothing(
     validation = validation.persist(StorageLevel.MEMORY_AND_DISK)
     results = []
     for value in grid:
-        model = fit_skill_model(fit_rows, num_features, value, max_classes)
-        scored = score_skill_model(model, validation)
+        model = fit_skill_model(fit_rows, num_features, value, max_rows)
+        scored = score_by_distinct_text(model, validation)
         stats = scored.agg(
             F.count(F.lit(1)).alias("n"),
             F.avg((F.col("predicted_skills") == F.col("job_skills")).cast("double")).alias("acc"),
@@ -329,5 +311,5 @@ def tune_skill_smoothing(
         [(s, n, a, s == best[0]) for s, n, a in results],
         "smoothing double, validation_rows bigint, validation_accuracy double, chosen boolean",
     )
-    refit = fit_skill_model(train, num_features, best[0], max_classes)
+    refit = fit_skill_model(train, num_features, best[0], max_rows)
     return report, refit

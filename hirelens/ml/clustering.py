@@ -21,6 +21,11 @@ from hirelens.ml.features import CLUSTER_FEATURES, fit_title_features
 from hirelens.operators.ranking import count_by, top_k_per_group
 
 
+# k-means depends on how its points are laid out, so the layout is fixed: the same
+# rows give the same clusters on every cluster and in every query.
+POINT_PARTITIONS = 32
+
+
 @dataclass
 class TitleClusters:
     features: PipelineModel
@@ -30,7 +35,8 @@ class TitleClusters:
 
 def _weighted_points(named_rows: DataFrame, features: PipelineModel) -> DataFrame:
     counts = count_by(named_rows.select("job_name"), ["job_name"], "weight")
-    return features.transform(counts.withColumn("weight", F.col("weight").cast("double")))
+    points = counts.withColumn("weight", F.col("weight").cast("double"))
+    return features.transform(points.repartition(POINT_PARTITIONS, "job_name").sortWithinPartitions("job_name"))
 
 
 def cluster_titles(

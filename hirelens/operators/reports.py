@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from hirelens.functions.text import split_ws_runs, strip_ws, utc_date
+from hirelens.functions.text import split_ws_runs, strip_ws, utc_date, week_start
 from hirelens.operators.ranking import count_by, preview, top_k, top_k_per_group
 
 
@@ -178,3 +178,24 @@ def work_type_mix_by_title(cleaned_postings: DataFrame) -> DataFrame:
         F.count_if(job_type == "Remote").alias("remote"),
         F.try_divide(F.count_if(job_type == "Remote"), F.count(job_type)).cast("double").alias("remote_share"),
     )
+
+
+def company_posting_velocity(processed: DataFrame) -> DataFrame:
+    """Distinct posting links per company and week, with the company's count of the week before.
+
+    Links are made distinct per week first, so a company with very many postings
+    is counted in parts.
+    """
+    weekly = (
+        processed.where(F.col("first_seen").isNotNull())
+        .select("company", week_start(utc_date("first_seen")).alias("week_start"), "job_link")
+        .distinct()
+        .groupBy("company", "week_start")
+        .agg(F.count(F.lit(1)).alias("postings"))
+    )
+    before = weekly.select(
+        "company", F.date_add("week_start", 7).alias("week_start"), F.col("postings").alias("previous_postings")
+    )
+    return weekly.join(before, ["company", "week_start"], "left").select(
+        "company", "week_start", "postings", F.coalesce("previous_postings", F.lit(0)).alias("previous_postings")
+    )

@@ -128,9 +128,9 @@ def skills_for_title(cleaned: DataFrame, normalizer: SkillNormalizer, k: int = 1
     per_skill = count_by(
         sets.select("job_name", F.explode("skill_set").alias("skill")), ["job_name", "skill"], "postings"
     )
-    joined = per_skill.join(title_rows, "job_name")
-    ranked = top_k_per_group(joined, ["job_name"], "postings", ["skill"], k)
-    return ranked.select(
+    # Ranked first, so that a common name's skills are cut to k before they are shuffled.
+    ranked = top_k_per_group(per_skill, ["job_name"], "postings", ["skill"], k)
+    return ranked.join(title_rows, "job_name").select(
         "job_name",
         "rank",
         "skill",

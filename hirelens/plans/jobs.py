@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.skills import SkillNormalizer
 from hirelens.ml.classify import (
+    MAX_SKILL_ROWS,
+    bounded_rows,
     classification_metrics,
     predict_skills_from_title,
     predict_title_from_skills,
@@ -145,11 +147,18 @@ def refresh_job_market_tables(
 
     skill_run = predict_skills_from_title(cleaned.table)
     skill_path = write_parquet(skill_run.predictions, f"{output}/skill_predictions")
-    written.append(("skill_predictions", spark.read.parquet(skill_path).count()))
+    skill_predictions = spark.read.parquet(skill_path)
+    written.append(("skill_predictions", skill_predictions.count()))
 
     title_run = predict_title_from_skills(cleaned.table)
     title_path = write_parquet(title_run.predictions, f"{output}/title_predictions")
-    written.append(("title_predictions", spark.read.parquet(title_path).count()))
+    title_predictions = spark.read.parquet(title_path)
+    written.append(("title_predictions", title_predictions.count()))
+    scores = {
+        "skill_model": skill_model_accuracy(skill_predictions, bounded_rows(skill_run.train, MAX_SKILL_ROWS)),
+        "title_model": title_model_report(title_predictions),
+    }
+    save_reports(scores, f"{output}/model_scores")
 
     return spark.createDataFrame(written, "table_name string, rows bigint")
 
@@ -159,10 +168,16 @@ def title_model_report(predictions: DataFrame) -> DataFrame:
     return classification_metrics(predictions, "job_name", "predicted_job_name")
 
 
-def skill_model_accuracy(predictions: DataFrame) -> DataFrame:
-    """Share of test rows whose whole skills string was predicted exactly."""
-    return predictions.agg(
+def skill_model_accuracy(predictions: DataFrame, train: DataFrame) -> DataFrame:
+    """Share of test rows whose whole skills string was predicted exactly.
+
+    ``unseen_rows`` are test rows whose skills string is in no training row, so
+    that no model of this kind could predict it.
+    """
+    known = train.select("job_skills").distinct().withColumn("known", F.lit(True))
+    return predictions.join(known, "job_skills", "left").agg(
         F.count(F.lit(1)).alias("test_rows"),
+        F.count_if(F.col("known").isNull()).alias("unseen_rows"),
         F.avg((F.col("predicted_skills") == F.col("job_skills")).cast("double")).alias("accuracy"),
     )
 

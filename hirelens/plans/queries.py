@@ -436,6 +436,17 @@ def predict_skills_from_title(spark: SparkSession, root: str) -> DataFrame:
     return _skill_run(spark, root).predictions
 
 
+def skill_prediction_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of the skill model, and the test rows it could never get right."""
+    run = _skill_run(spark, root)
+    return jobs.skill_model_accuracy(run.predictions, classify.bounded_rows(run.train, classify.MAX_SKILL_ROWS))
+
+
+def company_posting_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Postings per company and week of first sighting, beside the week before."""
+    return reports.company_posting_velocity(_processed(spark, root))
+
+
 def top_predicted_skill_labels(spark: SparkSession, root: str) -> DataFrame:
     """The ten skills strings the skill model predicts most often."""
     predictions = _skill_run(spark, root).predictions

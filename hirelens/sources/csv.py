@@ -25,7 +25,7 @@ _RFC4180_WRITE = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_RFC4180_READ = {"quote": '"', "escape": '"', "multiLine": "true"}
+_RFC4180_READ = {"quote": '"', "escape": '"', "multiLine": "true", "lineSep": "\n"}
 
 
 def write_csv(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Columns every postings extract must carry; the rest pass through.
@@ -28,31 +27,8 @@ def require_columns(df: DataFrame, columns: Iterable[str], table: str = "input")
     return df
 
 
-def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a small scan over at least ``min_partitions`` tasks (default: the cores).
-
-    A table stored as one Parquet row group is read by a single task, which
-    would then do all per-row work alone. Large inputs already have more
-    splits than cores and are returned unchanged, with filters and column
-    pruning pushed into their scan. A small input is spread round-robin and
-    kept (memory, then disk): the kept copy is a boundary below which Spark
-    does not move per-row predicates, so they run on every core, and later
-    queries over the same files reuse it through Spark's cache manager.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) read the table as is.
-        return df
-    if partitions >= target:
-        return df
-    return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
-    df = spark.read.parquet(table_path(root, name))
-    return ensure_parallelism(df) if spread else df
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, name))
 
 
 def read_postings(spark: SparkSession, root: str) -> DataFrame:
@@ -60,18 +36,12 @@ def read_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_posting_skills(spark: SparkSession, root: str) -> DataFrame:
-    return require_columns(
-        read_table(spark, root, "posting_skills"), SKILLS_REQUIRED, "posting_skills"
-    )
+    return require_columns(read_table(spark, root, "posting_skills"), SKILLS_REQUIRED, "posting_skills")
 
 
 def read_skill_aliases(spark: SparkSession, root: str) -> DataFrame:
-    return require_columns(
-        read_table(spark, root, "skill_aliases", spread=False), ALIASES_REQUIRED, "skill_aliases"
-    )
+    return require_columns(read_table(spark, root, "skill_aliases"), ALIASES_REQUIRED, "skill_aliases")
 
 
 def read_excluded_titles(spark: SparkSession, root: str) -> DataFrame:
-    return require_columns(
-        read_table(spark, root, "excluded_titles", spread=False), BLOCKLIST_REQUIRED, "excluded_titles"
-    )
+    return require_columns(read_table(spark, root, "excluded_titles"), BLOCKLIST_REQUIRED, "excluded_titles")

@@ -1,10 +1,11 @@
 """An idempotent change-log sink for ``foreachBatch``.
 
 Each micro-batch is written to ``<path>/epoch=<id>/attempt=<uuid>``. A batch
-replayed after a failure or restart gets a new attempt folder; readers keep
-one attempt per epoch, so nothing is counted twice and nothing is deleted.
+replayed after a failure or restart gets a new attempt folder. An attempt is
+listed in ``<path>/finished`` once it is written in full, and readers keep one
+finished attempt per epoch: nothing is lost, counted twice or deleted.
 Because a replayed epoch recomputes the same rows from the same offsets and
-state, any committed attempt of an epoch is a correct one.
+state, any finished attempt of an epoch is a correct one.
 """
 
 from __future__ import annotations
@@ -21,16 +22,21 @@ class ChangeLogSink:
         self.path = path.rstrip("/")
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        target = f"{self.path}/epoch={int(epoch_id)}/attempt={uuid.uuid4().hex}"
-        batch.write.mode("errorifexists").parquet(target)
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{self.path}/epoch={int(epoch_id)}/attempt={attempt}")
+        finished = batch.sparkSession.range(1).select(
+            F.lit(int(epoch_id)).cast("bigint").alias("epoch"), F.lit(attempt).alias("attempt")
+        )
+        finished.write.mode("append").parquet(f"{self.path}/finished")
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """Every logged row of one committed attempt per epoch, with its ``epoch``."""
+        """Every logged row of one finished attempt per epoch, with its ``epoch``."""
+        finished = spark.read.schema("epoch bigint, attempt string").parquet(f"{self.path}/finished")
+        first = finished.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
         reader = spark.read.option("basePath", self.path)
         if schema is not None:
             reader = reader.schema(f"{schema}, epoch bigint, attempt string")
         rows = reader.parquet(f"{self.path}/epoch=*/attempt=*")
-        first = rows.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
         return rows.join(first, ["epoch", "attempt"], "left_semi").drop("attempt")
 
     def latest(

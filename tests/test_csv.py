@@ -51,3 +51,10 @@ def test_postings_csv_requires_columns(spark, scratch):
         assert "company" in str(e)
     else:
         raise AssertionError("missing columns were accepted")
+
+
+def test_carriage_returns_survive_in_the_first_row(spark, scratch):
+    rows = [("a\r\nb", "c\r"), ("d", "e\nf"), ("\r", ""), ("g", "h")]
+    path = write_csv(spark.createDataFrame(rows, "x string, y string").coalesce(1), f"{scratch}/out", header=False)
+    back = read_csv(spark, path, header=False, schema="x string, y string", keep_empty_strings=True)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)

@@ -199,58 +199,34 @@ def test_class_bound_is_checked_before_fitting(spark):
     assert len(classify.fit_classifier(rows, "job_name", "job_skills", "p", max_classes=5).labels) == 5
 
 
-def test_sparse_bayes_matches_brute_force(spark, cleaned_rows):
-    from hirelens.ml.sparse_bayes import fit_sparse_bayes
-
-    rows = [r for r in cleaned_rows if r[1] != "" and unit("sample", r[0]) < 0.1]
-    train = [r for r in rows if unit("split", r[0]) < 0.8]
-    test = [r for r in rows if unit("split", r[0]) >= 0.8]
-    expected = naive_bayes(train, test, text_idx=1, label_idx=2)
-    schema = "job_link string, job_name string, job_skills string"
-    model = fit_sparse_bayes(spark.createDataFrame(train, schema), "job_name", "job_skills", "predicted")
-    got = model.score(spark.createDataFrame(test, schema)).collect()
-    assert len(got) == len(test)
-    for r in got:
-        assert r.predicted in expected[(r.job_link, r.job_name, r.job_skills)]
-    # The title model's direction as well: long skills texts, 100 classes.
-    named = [r for r in cleaned_rows if r[1] != ""]
-    counts = Counter(r[1] for r in named)
-    top = set(sorted(counts, key=lambda c: (-counts[c], c))[:100])
-    rows = [r for r in named if r[1] in top]
-    train = [r for r in rows if unit("split", r[0]) < 0.8]
-    test = [r for r in rows if unit("split", r[0]) >= 0.8][:400]
-    expected = naive_bayes(train, test, text_idx=2, label_idx=1)
-    model = fit_sparse_bayes(spark.createDataFrame(train, schema), "job_skills", "job_name", "predicted")
-    for r in model.score(spark.createDataFrame(test, schema)).collect():
-        assert r.predicted in expected[(r.job_link, r.job_name, r.job_skills)]
-
-
-def test_upper_envelope_keeps_every_maximiser():
-    from hirelens.ml.sparse_bayes import _upper_envelope
-
-    import random
-
-    rng = random.Random(7)
-    lines = [(rng.uniform(-10, 0), rng.uniform(0, 5), f"c{i}") for i in range(300)]
-    hull = _upper_envelope(lines)
-    for x in [0.0, 0.01, 0.5, 1, 2, 5, 10, 50, 1000]:
-        best = max(a - x * b for a, b, _ in lines)
-        assert max(a - x * b for a, b, _ in hull) == pytest.approx(best, abs=1e-12)
-    assert len(hull) < len(lines)
-
-
-def test_skill_model_beyond_the_class_bound_uses_the_sparse_model(spark, sf001, cleaned_rows):
-    from hirelens.ml.sparse_bayes import SparseBayesModel
-
-    cleaned = queries._cleaned(spark, sf001, keep=("job_link",))
-    bounded = classify.predict_skills_from_title(cleaned, max_classes=10)
-    assert isinstance(bounded.classifier, SparseBayesModel)
-    rows = [r for r in cleaned_rows if r[1] != "" and unit("sample", r[0]) < 0.1]
-    train = [r for r in rows if unit("split", r[0]) < 0.8]
-    test = [r for r in rows if unit("split", r[0]) >= 0.8]
-    expected = naive_bayes(train, test, text_idx=1, label_idx=2)
-    for r in bounded.predictions.collect():
-        assert r.predicted_skills in expected[(r.job_link, r.job_name, r.job_skills)]
+def test_skill_model_learns_from_a_bounded_number_of_rows(spark):
+    rows = spark.range(20_000).selectExpr("concat('link', id) AS job_link", "'name' AS job_name", "'skills' AS job_skills")
+    assert classify.bounded_rows(rows, 20_000).count() == 20_000
+    drawn = {r.job_link for r in classify.bounded_rows(rows, 2_000).collect()}
+    assert 1_800 < len(drawn) < 2_200
+    assert drawn == {r.job_link for r in classify.bounded_rows(rows.repartition(7), 2_000).collect()}
+
+
+def test_clusters_do_not_depend_on_shuffle_partitions(spark, sf001):
+    found = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append(sorted(map(tuple, queries.cluster_job_titles(spark, sf001).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
+
+
+def test_skill_prediction_metrics(spark, sf001):
+    run = queries._skill_run(spark, sf001)
+    known = {r.job_skills for r in run.train.collect()}
+    test = run.predictions.collect()
+    got = queries.skill_prediction_metrics(spark, sf001).first()
+    assert got.test_rows == len(test)
+    assert got.unseen_rows == sum(r.job_skills not in known for r in test)
+    assert got.accuracy == pytest.approx(sum(r.job_skills == r.predicted_skills for r in test) / len(test))
 
 
 def test_column_tokens_equal_mllib_tokenizer(spark, sf001):

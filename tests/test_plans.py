@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from hirelens.operators import cleaning, reports
 from hirelens.plans import queries
-from hirelens.sources.tables import ensure_parallelism, table_path
+from hirelens.sources.tables import read_postings, table_path
 
 
 def plan(df) -> str:
@@ -22,21 +22,29 @@ def test_reports_stay_in_the_jvm(spark, sf001):
 
 
 def test_cleaning_pushes_filters_and_prunes_columns(spark, sf001):
-    postings = spark.read.parquet(table_path(sf001, "postings"))
+    postings = read_postings(spark, sf001)
     text = reports.top_companies(cleaning.clean_postings(postings))._jdf.queryExecution().executedPlan().toString()
     assert "IsNotNull(job_link)" in text and "IsNotNull(company)" in text
     read_schema = text[text.index("ReadSchema"):].split("\n")[0]
     assert "job_skills" not in read_schema and "first_seen" not in read_schema
 
 
-def test_small_scans_are_spread(spark, sf001):
-    postings = spark.read.parquet(table_path(sf001, "postings"))
-    assert postings.rdd.getNumPartitions() == 1
-    spread = ensure_parallelism(postings, 4)
-    assert spread.rdd.getNumPartitions() == 4
-    assert spread.count() == postings.count()
-    large = ensure_parallelism(postings, 1)
-    assert large is postings
+def test_tables_are_read_anew(spark, sf001, scratch):
+    spark.read.parquet(table_path(sf001, "postings")).write.parquet(table_path(scratch, "postings"))
+    rows = read_postings(spark, scratch).count()
+    spark.read.parquet(table_path(sf001, "postings")).write.mode("append").parquet(table_path(scratch, "postings"))
+    assert read_postings(spark, scratch).count() == 2 * rows
+
+
+def test_skills_for_title_limits_before_shuffle(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = queries.skills_for_title(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "WindowGroupLimit" in text and "Partial" in text
 
 
 def test_top_k_takes_ordered_without_global_sort(spark, sf001):

@@ -88,3 +88,15 @@ def test_column_summary_keeps_all_null_columns(spark):
     df = spark.createDataFrame([("a", None), ("a", None)], "job_name string, job_skills string")
     got = {r.column_name: tuple(r)[1:] for r in reports.column_summary(df).collect()}
     assert got == {"job_name": (2, 1, "a", 2), "job_skills": (0, 0, None, None)}
+
+
+def test_company_posting_velocity(spark):
+    rows = [
+        ("a", "Acme", "2024-01-15"), ("a", "Acme", "2024-01-17"), ("b", "Acme", "2024-01-21"),
+        ("a", "Acme", "2024-01-22"), ("c", "acme", "2024-01-22"), ("d", "Acme", "2024-02-05"), ("e", "Acme", None),
+    ]
+    df = spark.createDataFrame(rows, "job_link string, company string, day string")
+    found = reports.company_posting_velocity(df.selectExpr("job_link", "company", "to_timestamp(day) AS first_seen"))
+    assert sorted((r.company, str(r.week_start), r.postings, r.previous_postings) for r in found.collect()) == [
+        ("Acme", "2024-01-15", 2, 0), ("Acme", "2024-01-22", 1, 2), ("Acme", "2024-02-05", 1, 0), ("acme", "2024-01-22", 1, 0),
+    ]

@@ -81,3 +81,12 @@ def test_change_log_reads_one_attempt_per_epoch(spark, scratch):
     rows = sink.read(spark).collect()
     assert sorted((r.key, r.n, r.epoch) for r in rows) == [("a", 1, 0), ("a", 11, 1), ("b", 2, 0), ("b", 12, 1)]
     assert {(r.key, r.n) for r in sink.latest(spark, ["key"]).collect()} == {("a", 11), ("b", 12)}
+
+
+def test_change_log_ignores_an_unfinished_attempt(spark, scratch):
+    sink = ChangeLogSink(f"{scratch}/log")
+    batch = spark.range(100)
+    # Part of the epoch, as a writer leaves it that was lost halfway; its name sorts first.
+    batch.limit(25).write.parquet(f"{scratch}/log/epoch=0/attempt=0")
+    sink(batch, 0)
+    assert sink.read(spark).count() == 100
