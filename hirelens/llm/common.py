@@ -24,9 +24,9 @@ def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, or null for a null value, with ``value`` computed once per row.
 
     An expression named inside a lambda is otherwise computed again for every
-    element that the lambda sees.
+    element that the lambda sees, and one named in a condition once more.
     """
-    return F.when(value.isNotNull(), F.transform(F.array(value), use)[0])
+    return F.transform(F.array(value), lambda v: F.when(v.isNotNull(), use(v)))[0]
 
 
 def text_key(text: Column) -> Column:

@@ -11,6 +11,8 @@ from hirelens.llm.common import broadcast_if_small, evaluated_once, stored, text
 # that a passage is found wherever it was pasted.
 LINE_END = r"(?<=\n)|(?<=[.!?] )"
 LEADING_TOKENS = 3
+# A whole token with a digit; it can only start where a token starts.
+VARIABLE_TOKEN = r"(?<!\S)[^\s\d]*+\d\S*+"
 # From this many tokens on, half a line is specific enough to recognise it by.
 HALVES_FROM = 16
 # Words of at least this many characters tell documents apart.
@@ -30,7 +32,7 @@ def templates(line: Column, min_tokens: int) -> Column:
     A longer line also falls under the templates in which its last half, or the
     middle between its first tokens and its last half, is variable.
     """
-    masked = F.regexp_replace(F.btrim(line, F.lit(" \t\r\n")), r"\S*\d\S*", "<*>")
+    masked = F.regexp_replace(F.btrim(line, F.lit(" \t\r\n")), VARIABLE_TOKEN, "<*>")
 
     def leaves(t: Column) -> Column:
         half = F.floor(F.size(t) / 2).cast("int")
@@ -81,6 +83,7 @@ def drop_recurring_lines(
     lines keeps an empty text. Null and empty texts stay as they are.
     """
     text = F.col(text_column)
+    # An inner explode would first filter by the array's size, computing the array again.
     lines = stored(
         docs.select(
             F.col(id_column).alias("doc_id"),
@@ -88,10 +91,11 @@ def drop_recurring_lines(
             host_key(text).alias("host"),
             split_lines(text).alias("lines"),
         )
-        .select("doc_id", "text_key", "host", F.posexplode("lines").alias("line_no", "line"))
+        .select("doc_id", "text_key", "host", F.posexplode_outer("lines").alias("line_no", "line"))
         .select(
-            "doc_id", "text_key", "host", "line_no", F.explode(templates(F.col("line"), min_tokens)).alias("template")
-        ),
+            "doc_id", "text_key", "host", "line_no", F.explode_outer(templates(F.col("line"), min_tokens)).alias("template")
+        )
+        .where(F.col("template").isNotNull()),
         "line-templates",
     )
     # Most templates are rare: they go before texts and hosts are told apart.
