@@ -32,7 +32,9 @@ def templates(line: Column, min_tokens: int) -> Column:
     A longer line also falls under the templates in which its last half, or the
     middle between its first tokens and its last half, is variable.
     """
-    masked = F.regexp_replace(F.btrim(line, F.lit(" \t\r\n")), VARIABLE_TOKEN, "<*>")
+    bare = F.btrim(line, F.lit(" \t\r\n"))
+    # Most lines have no digit, and looking for one is far cheaper than replacing.
+    masked = F.when(line.rlike(r"\d"), F.regexp_replace(bare, VARIABLE_TOKEN, "<*>")).otherwise(bare)
 
     def leaves(t: Column) -> Column:
         half = F.floor(F.size(t) / 2).cast("int")
