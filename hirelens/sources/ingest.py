@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens.sources.csv import read_csv, read_csv_by_header, write_parquet
 from hirelens.sources.tables import POSTINGS_REQUIRED, SKILLS_REQUIRED, require_columns
@@ -35,11 +36,19 @@ def ingest_postings_csv(spark: SparkSession, path: str, output: str) -> DataFram
     return spark.read.parquet(write_parquet(read_postings_csv(spark, path), output))
 
 
-def read_skills_csv_quoted(spark: SparkSession, path: str, na_marker: str = "NA") -> DataFrame:
-    """The skills extract from a CSV with doubled quotes, quoted line breaks and NA markers.
+# Texts that stand for a missing value in the skills extract, besides the empty text.
+MISSING_MARKERS = (
+    "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
+    "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
 
-    A field equal to ``na_marker`` reads as null. Spark's CSV reader does not
-    tell a quoted marker from a bare one, so a quoted "NA" also reads as null.
+
+def read_skills_csv_quoted(spark: SparkSession, path: str) -> DataFrame:
+    """The skills extract from a CSV with doubled quotes, quoted line breaks and missing markers.
+
+    A field whose whole text is empty or a missing marker reads as null, quoted or not.
     """
-    df = read_csv(spark, path, header=True, null_value=na_marker)
-    return require_columns(df, SKILLS_REQUIRED, "skills CSV").select("job_link", "job_skills")
+    df = require_columns(read_csv(spark, path, header=True), SKILLS_REQUIRED, "skills CSV")
+    return df.select(
+        *[F.when(~F.col(c).isin(*MISSING_MARKERS), F.col(c)).alias(c) for c in ("job_link", "job_skills")]
+    )
