@@ -1,9 +1,8 @@
 """End-to-end jobs: each reads its inputs, writes its tables and returns them.
 
-Each job writes into the output folder it is given, which must be new: a
-later run goes to a later folder and supersedes the earlier one, and no
-earlier output is deleted (``plans.workspace.run_folder`` gives one folder per
-run).
+Each job writes into the output folder it is given, which must be new.
+``plans.versions.publish`` gives every run a folder of its own and lets readers
+find the newest finished one; no earlier output is deleted.
 
 The jobs run in the documented order: analyse postings, build the cleaned
 job-skills table, cluster titles, predict skills from titles, predict titles

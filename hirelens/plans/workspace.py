@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,3 +30,19 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder path for one run of ``job``."""
     return f"{shared_root(spark)}/hirelens/{job}/{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, job: str) -> str:
+    """Where the runs of ``job`` are kept and its current one is found (see ``versions``)."""
+    return f"{shared_root(spark)}/hirelens/output/{job}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    This cuts the lineage: a lost executor costs a re-read, not a re-run of all
+    earlier steps, and the table's size is known to later joins.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

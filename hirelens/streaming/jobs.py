@@ -6,9 +6,8 @@ counting:
 
 * cleaning appends to a Parquet file sink, which commits each batch exactly
   once through its own metadata log;
-* upserts, running counts and duplicate counts keep their per-key state in
-  Spark's state store and log each batch's changed keys to a
-  ``ChangeLogSink``.
+* upserts, running counts and duplicate alerts merge each batch into a
+  ``KeyedTable``, which readers find complete at any moment.
 """
 
 from __future__ import annotations
@@ -20,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from hirelens.functions.skills import SkillNormalizer
 from hirelens.functions.text import split_pieces
 from hirelens.operators.cleaning import clean_postings
-from hirelens.streaming.sinks import ChangeLogSink
+from hirelens.operators.history import merge_latest
+from hirelens.streaming.sinks import KeyedTable, replace_rows
 
 POSTINGS_SCHEMA = (
     "job_link string, last_processed_time timestamp, job_title string, company string, "
@@ -55,41 +55,49 @@ def start_clean_postings(
     return _start(writer, checkpoint, available_now)
 
 
+def _merge_updates(updates: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool) -> StreamingQuery:
+    return _start(updates.writeStream.outputMode("update").foreachBatch(table), checkpoint, available_now)
+
+
+def latest_postings_table(path: str) -> KeyedTable:
+    """The current-postings table: the latest version of each link."""
+    return KeyedTable(path, lambda current, batch, epoch: merge_latest(current, batch))
+
+
 def start_upsert_latest(
-    stream: DataFrame, sink: ChangeLogSink, checkpoint: str, available_now: bool = True
+    stream: DataFrame, path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the latest version of each link in state; log each batch's changed links.
+    """Merge each batch of scrapes into the current-postings table at ``path``.
 
-    A late row with an older ``last_processed_time`` never replaces a newer
-    state value, whatever the batch boundaries.
+    A late row with an older ``last_processed_time`` never replaces a newer one,
+    whatever the batch boundaries, and a replayed batch changes nothing.
     """
-    cols = [c for c in stream.columns if c != "job_link"]
-    latest = (
-        stream.where(F.col("job_link").isNotNull())
-        .groupBy("job_link")
-        .agg(F.max_by(F.struct(*cols), "last_processed_time").alias("__v"))
-        .select("job_link", *[F.col(f"__v.{c}").alias(c) for c in cols])
-    )
-    return _start(latest.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+    return _merge_updates(stream, latest_postings_table(path), checkpoint, available_now)
+
+
+def skill_counts_table(path: str) -> KeyedTable:
+    """``skill`` and its ``mentions`` so far."""
+    return KeyedTable(path, replace_rows(["skill"]))
 
 
 def start_skill_counts(
-    stream: DataFrame,
-    normalizer: SkillNormalizer,
-    sink: ChangeLogSink,
-    checkpoint: str,
-    available_now: bool = True,
+    stream: DataFrame, normalizer: SkillNormalizer, path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Running mentions of each normalised skill ('' included)."""
     mentions = stream.select(F.explode(split_pieces(F.col("job_skills"))).alias("skill"))
     counts = normalizer.normalize(mentions, "skill").groupBy("skill").agg(
         F.count(F.lit(1)).alias("mentions")
     )
-    return _start(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+    return _merge_updates(counts, skill_counts_table(path), checkpoint, available_now)
+
+
+def scrapes_per_hour_table(path: str) -> KeyedTable:
+    """``hour_start`` and its ``rows`` so far."""
+    return KeyedTable(path, replace_rows(["hour_start"]))
 
 
 def start_scrapes_per_hour(
-    stream: DataFrame, sink: ChangeLogSink, checkpoint: str, available_now: bool = True
+    stream: DataFrame, path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Rows per UTC hour of processing time; late rows still count in their hour.
 
@@ -99,36 +107,39 @@ def start_scrapes_per_hour(
     counts = stream.groupBy(F.window("last_processed_time", "1 hour")).agg(
         F.count(F.lit(1)).alias("rows")
     ).select(F.col("window.start").alias("hour_start"), "rows")
-    return _start(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+    return _merge_updates(counts, scrapes_per_hour_table(path), checkpoint, available_now)
 
 
-ALERT_LOG_SCHEMA = "company string, job_title string, postings bigint"
+def _merge_alerts(current: DataFrame | None, batch: DataFrame, epoch: int) -> DataFrame:
+    alerted = F.when(F.col("postings") >= 2, F.lit(epoch)).cast("bigint")
+    rows = batch.withColumn("alert_epoch", alerted)
+    if current is None:
+        return rows
+    # Totals only grow, and the first alert of a pair stays the only one.
+    return current.unionByName(rows).groupBy("company", "job_title").agg(
+        F.max("postings").alias("postings"), F.min("alert_epoch").alias("alert_epoch")
+    )
+
+
+def duplicate_alerts_table(path: str) -> KeyedTable:
+    """Company and title pairs, their ``postings`` so far and the ``alert_epoch``.
+
+    That is the number of the batch in which the pair was posted a second time; it
+    is null before. A batch's new alerts are the rows with its number, so no pair
+    alerts twice, also if a batch is replayed.
+    """
+    return KeyedTable(path, _merge_alerts)
 
 
 def start_duplicate_alerts(
-    stream: DataFrame, sink: ChangeLogSink, checkpoint: str, available_now: bool = True
+    stream: DataFrame, path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Running row counts per (company, job_title) of the cleaned stream.
+    """Raise one alert per (company, job_title) pair that is posted again in the cleaned stream.
 
     The count is Spark's streaming aggregation, combined map-side before the
     state shuffle, so a pair that holds a large share of the rows costs one
-    partial row per task. Each batch logs the pairs it updated with their new
-    totals; ``duplicate_alerts_table`` turns the log into one alert per pair.
+    partial row per task.
     """
     cleaned = clean_postings(stream).select("company", "job_title")
     counts = cleaned.groupBy("company", "job_title").agg(F.count(F.lit(1)).alias("postings"))
-    return _start(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
-
-
-def duplicate_alerts_table(spark: SparkSession, sink: ChangeLogSink) -> DataFrame:
-    """One alert per pair that was posted a second time, with its latest total.
-
-    The alert belongs to the first batch in which the pair's running count
-    reached 2 (``alert_epoch``); counts only grow, so the latest total is the
-    largest logged one. A replayed batch is read once, so no pair alerts twice.
-    """
-    log = sink.read(spark, ALERT_LOG_SCHEMA).where(F.col("postings") >= 2)
-    alerts = log.groupBy("company", "job_title").agg(
-        F.max("postings").alias("postings"), F.min("epoch").alias("alert_epoch")
-    )
-    return alerts.select("company", "job_title", "postings")
+    return _merge_updates(counts, duplicate_alerts_table(path), checkpoint, available_now)

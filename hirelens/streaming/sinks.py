@@ -1,48 +1,54 @@
-"""An idempotent change-log sink for ``foreachBatch``.
-
-Each micro-batch is written to ``<path>/epoch=<id>/attempt=<uuid>``. A batch
-replayed after a failure or restart gets a new attempt folder. An attempt is
-listed in ``<path>/finished`` once it is written in full, and readers keep one
-finished attempt per epoch: nothing is lost, counted twice or deleted.
-Because a replayed epoch recomputes the same rows from the same offsets and
-state, any finished attempt of an epoch is a correct one.
+"""A keyed table that stream batches are merged into.
+
+Every batch gives a new version of the table, which is announced once it is
+complete (see ``plans.versions``). Readers always find one whole version, without
+going through earlier batches. A batch that is replayed after a failure or a
+restart is merged again, so a merge must give the same table the second time.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.plans.versions import current_run, publish
+from hirelens.sources.csv import write_parquet
+
+# Gives the new table from the current one (None before the first batch), a batch and its number.
+Merge = Callable[[DataFrame | None, DataFrame, int], DataFrame]
+
+
+class KeyedTable:
+    """A ``foreachBatch`` sink: ``merge`` puts each batch into the table at ``path``.
+
+    Each batch rewrites the table, so the trigger interval should grow with it.
+    """
+
+    def __init__(self, path: str, merge: Merge):
+        self.path = path
+        self.merge = merge
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        merged = self.merge(self.read(spark), batch, epoch)
+        publish(spark, self.path, lambda run: write_parquet(merged, run))
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """The current version, or None before the first batch."""
+        run = current_run(spark, self.path)
+        return run and spark.read.parquet(run)
+
+
+def replace_rows(keys: Sequence[str]) -> Merge:
+    """A merge in which a batch's row takes the place of the row with the same keys."""
+
+    def merge(current: DataFrame | None, batch: DataFrame, epoch: int) -> DataFrame:
+        if current is None:
+            return batch
+        values = F.struct(*[c for c in batch.columns if c not in keys])
+        rows = current.withColumn("__new", F.lit(False)).unionByName(batch.withColumn("__new", F.lit(True)))
+        return rows.groupBy(*keys).agg(F.max_by(values, "__new").alias("__v")).select(*keys, "__v.*")
 
-class ChangeLogSink:
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        attempt = uuid.uuid4().hex
-        batch.write.mode("errorifexists").parquet(f"{self.path}/epoch={int(epoch_id)}/attempt={attempt}")
-        finished = batch.sparkSession.range(1).select(
-            F.lit(int(epoch_id)).cast("bigint").alias("epoch"), F.lit(attempt).alias("attempt")
-        )
-        finished.write.mode("append").parquet(f"{self.path}/finished")
-
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """Every logged row of one finished attempt per epoch, with its ``epoch``."""
-        finished = spark.read.schema("epoch bigint, attempt string").parquet(f"{self.path}/finished")
-        first = finished.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
-        reader = spark.read.option("basePath", self.path)
-        if schema is not None:
-            reader = reader.schema(f"{schema}, epoch bigint, attempt string")
-        rows = reader.parquet(f"{self.path}/epoch=*/attempt=*")
-        return rows.join(first, ["epoch", "attempt"], "left_semi").drop("attempt")
-
-    def latest(
-        self, spark: SparkSession, keys: Sequence[str], schema: str | None = None
-    ) -> DataFrame:
-        """The most recent logged row per key: the table the change log describes."""
-        rows = self.read(spark, schema)
-        w = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
-        return rows.withColumn("__n", F.row_number().over(w)).where("__n = 1").drop("__n", "epoch")
+    return merge

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from hirelens.functions.skills import SkillNormalizer
 from hirelens.operators.cleaning import clean_postings
 from hirelens.streaming import jobs as streams
-from hirelens.streaming.sinks import ChangeLogSink
+from hirelens.streaming.sinks import KeyedTable, replace_rows
 
 # Made-up scrapes in arrival order; the third file carries a late, older row.
 FILES = [
@@ -47,46 +47,44 @@ def test_clean_stream_survives_restart(spark, scratch):
 
 
 def test_upsert_stream_keeps_latest(spark, scratch):
-    sink = ChangeLogSink(f"{scratch}/log")
-    _run(spark, scratch, lambda s, ck: streams.start_upsert_latest(s, sink, ck))
-    got = {r.job_link: (r.job_title, r.job_skills) for r in sink.latest(spark, ["job_link"]).collect()}
-    assert got == {"l1": ("Nurse - Updated", "a"), "l2": ("Nurse", "B"), "l3": ("Cook", None), "l4": ("Nurse", "c")}
+    path = f"{scratch}/table"
+    _run(spark, scratch, lambda s, ck: streams.start_upsert_latest(s, path, ck))
+    table = streams.latest_postings_table(path)
+    expected = {"l1": ("Nurse - Updated", "a"), "l2": ("Nurse", "B"), "l3": ("Cook", None), "l4": ("Nurse", "c")}
+    assert {r.job_link: (r.job_title, r.job_skills) for r in table.read(spark).collect()} == expected
+    # A batch merged again, as after a failure before its progress was saved.
+    table(_file(spark, FILES[0]), 0)
+    assert {r.job_link: (r.job_title, r.job_skills) for r in table.read(spark).collect()} == expected
 
 
 def test_counting_streams(spark, scratch):
-    skills_sink = ChangeLogSink(f"{scratch}/skills")
-    hours_sink = ChangeLogSink(f"{scratch}/hours")
-    alerts_sink = ChangeLogSink(f"{scratch}/alerts")
-    _run(spark, f"{scratch}/s", lambda s, ck: streams.start_skill_counts(s, SkillNormalizer(None), skills_sink, ck))
-    _run(spark, f"{scratch}/h", lambda s, ck: streams.start_scrapes_per_hour(s, hours_sink, ck))
-    _run(spark, f"{scratch}/a", lambda s, ck: streams.start_duplicate_alerts(s, alerts_sink, ck))
-    skills = {r.skill: r.mentions for r in skills_sink.latest(spark, ["skill"]).collect()}
-    assert skills == {"a": 3, "b": 2, "c": 2, "": 1}
-    hours = {r.hour_start.hour + 100 * r.hour_start.day: r.rows for r in hours_sink.latest(spark, ["hour_start"]).collect()}
-    assert hours == {110: 1, 111: 1, 112: 1, 209: 3}
-    alerts = streams.duplicate_alerts_table(spark, alerts_sink).collect()
-    assert [(r.company, r.job_title, r.postings) for r in alerts] == [("Acme", "Nurse", 3)]
-    # The pair reached 2 rows in the first run, so it alerted then and only then.
-    log = alerts_sink.read(spark).where("postings >= 2").orderBy("epoch").collect()
-    assert log[0].postings == 2 and log[-1].postings == 3
-
-
-def test_change_log_reads_one_attempt_per_epoch(spark, scratch):
-    sink = ChangeLogSink(f"{scratch}/log")
-    batch = spark.createDataFrame([("a", 1), ("b", 2)], "key string, n bigint")
-    sink(batch, 0)
-    sink(batch.selectExpr("key", "n + 10 AS n"), 1)
-    # The same epoch written again, as after a failure before the commit.
-    sink(batch.selectExpr("key", "n + 10 AS n"), 1)
-    rows = sink.read(spark).collect()
-    assert sorted((r.key, r.n, r.epoch) for r in rows) == [("a", 1, 0), ("a", 11, 1), ("b", 2, 0), ("b", 12, 1)]
-    assert {(r.key, r.n) for r in sink.latest(spark, ["key"]).collect()} == {("a", 11), ("b", 12)}
-
-
-def test_change_log_ignores_an_unfinished_attempt(spark, scratch):
-    sink = ChangeLogSink(f"{scratch}/log")
-    batch = spark.range(100)
-    # Part of the epoch, as a writer leaves it that was lost halfway; its name sorts first.
-    batch.limit(25).write.parquet(f"{scratch}/log/epoch=0/attempt=0")
-    sink(batch, 0)
-    assert sink.read(spark).count() == 100
+    skills, hours = f"{scratch}/skills", f"{scratch}/hours"
+    _run(spark, f"{scratch}/s", lambda s, ck: streams.start_skill_counts(s, SkillNormalizer(None), skills, ck))
+    _run(spark, f"{scratch}/h", lambda s, ck: streams.start_scrapes_per_hour(s, hours, ck))
+    counts = {r.skill: r.mentions for r in streams.skill_counts_table(skills).read(spark).collect()}
+    assert counts == {"a": 3, "b": 2, "c": 2, "": 1}
+    rows = streams.scrapes_per_hour_table(hours).read(spark).collect()
+    assert {r.hour_start.hour + 100 * r.hour_start.day: r.rows for r in rows} == {110: 1, 111: 1, 112: 1, 209: 3}
+
+
+def test_duplicate_stream_alerts_once(spark, scratch):
+    path = f"{scratch}/alerts"
+    _run(spark, scratch, lambda s, ck: streams.start_duplicate_alerts(s, path, ck))
+    table = streams.duplicate_alerts_table(path)
+    alerts = [tuple(r) for r in table.read(spark).where("alert_epoch IS NOT NULL").collect()]
+    assert [alert[:3] for alert in alerts] == [("Acme", "Nurse", 3)]
+    # The same total in a later batch raises no second alert.
+    table(spark.createDataFrame([("Acme", "Nurse", 3)], "company string, job_title string, postings bigint"), 99)
+    assert [tuple(r) for r in table.read(spark).where("alert_epoch IS NOT NULL").collect()] == alerts
+
+
+def test_keyed_table_ignores_an_unfinished_version(spark, scratch):
+    table = KeyedTable(f"{scratch}/table", replace_rows(["key"]))
+    assert table.read(spark) is None
+    table(spark.createDataFrame([("a", 1), ("b", 2)], "key string, n bigint"), 0)
+    # Rows of a version whose writer was lost before it was announced.
+    spark.createDataFrame([("a", 9)], "key string, n bigint").write.parquet(f"{scratch}/table/run=lost")
+    changed = spark.createDataFrame([("b", 3), ("c", 4)], "key string, n bigint")
+    for _ in range(2):
+        table(changed, 1)
+        assert sorted(map(tuple, table.read(spark).collect())) == [("a", 1), ("b", 3), ("c", 4)]
