@@ -68,3 +68,24 @@ def posting_changes(postings: DataFrame) -> DataFrame:
         (~F.col("prev_skills").eqNullSafe(F.col("job_skills"))).alias("skills_changed"),
     )
     return changes.where(F.col("title_changed") | F.col("skills_changed"))
+
+
+def with_extracted_skills(current: DataFrame, skills: DataFrame) -> DataFrame:
+    """Current postings with the skills text of the separate extract where it has one.
+
+    ``skills_source`` says where ``job_skills`` is from: ``extract``, ``posting`` or
+    ``none``. Of several texts that the extract has for a link, the smallest counts,
+    so there is one row per posting.
+    """
+    extract = (
+        skills.where(F.col("job_link").isNotNull() & F.col("job_skills").isNotNull())
+        .groupBy("job_link")
+        .agg(F.min("job_skills").alias("__extracted"))
+    )
+    source = F.when(F.col("__extracted").isNotNull(), "extract").when(F.col("job_skills").isNotNull(), "posting")
+    return (
+        current.join(extract, "job_link", "left")
+        .withColumn("skills_source", source.otherwise("none"))
+        .withColumn("job_skills", F.coalesce("__extracted", "job_skills"))
+        .select(*current.columns, "skills_source")
+    )

@@ -1,72 +1,149 @@
-"""Near-duplicate postings: same company, nearly identical skill sets.
+"""Postings with nearly identical skill sets: pairs of them, and groups of reposts.
 
 An exact set-similarity self-join with prefix filtering. Order each set's
 skills from rarest to most common; two sets with Jaccard similarity of at
 least t must share a skill among the first |s| - ceil(t * |s|) + 1 skills of
-each. Only those prefix skills are joined (on company and skill), candidate
-pairs are checked against the exact similarity, and no pair is generated
-merely for sharing a company or a common skill.
+each. Only those prefix skills are joined, candidate pairs are checked against
+the exact similarity, and no pair is generated merely for sharing a company or
+a common skill.
 
 The order only has to be the same for all sets that can meet, that is within
-a company, so skills are ranked by how many of the company's postings list
-them. A mass poster's staple skills then sit at the end of its sets, out of
-the prefixes, and its join groups stay small.
+a company, so skills are ranked by how many of the company's sets hold them. A
+mass poster's staple skills then sit at the end of its sets, out of the
+prefixes, and its join groups stay small. Equal sets are compared once, however
+many postings have them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.skills import SkillNormalizer
+from hirelens.functions.text import collapse_ws
+from hirelens.operators.components import connected_components
 from hirelens.operators.ranking import count_by
+from hirelens.plans.workspace import stored
+
+
+def similar_sets(sets: DataFrame, within: Sequence[str], percent: int = 80) -> DataFrame:
+    """Pairs of different sets of one group with a Jaccard similarity of ``percent`` or more.
+
+    ``sets`` has ``set_id``, ``skill_set`` and the ``within`` columns, which name the
+    group; no set occurs twice in a group. Returns ``set_a``, ``set_b`` and
+    ``jaccard``, each pair once.
+    """
+    tokens = sets.select(*within, "set_id", F.explode("skill_set").alias("skill"))
+    frequency = count_by(tokens, [*within, "skill"], "sets")
+    size = F.size("ordered")
+    prefix_length = size - F.ceil(size * percent / 100).cast("int") + 1
+    prefixes = (
+        tokens.join(frequency, [*within, "skill"])
+        .groupBy(*within, "set_id")
+        .agg(F.array_sort(F.collect_list(F.struct("sets", "skill")))["skill"].alias("ordered"))
+        .select("*", F.slice("ordered", F.lit(1), prefix_length).alias("prefix"))
+        .select("*", F.explode("prefix").alias("skill"))
+    )
+    a, b = prefixes.alias("a"), prefixes.alias("b")
+    same_group = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in [*within, "skill"]]
+    size_a, size_b = F.size("a.ordered"), F.size("b.ordered")
+    shared = F.size(F.array_intersect("a.ordered", "b.ordered"))
+    return (
+        a.join(b, [*same_group, F.col("a.set_id") < F.col("b.set_id")])
+        .where(100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
+        # Of all prefix skills that two sets share, only the first gives a pair.
+        .where(F.get(F.array_intersect("a.prefix", "b.prefix"), F.lit(0)) == F.col("a.skill"))
+        .select(
+            F.col("a.set_id").alias("set_a"),
+            F.col("b.set_id").alias("set_b"),
+            shared.alias("shared"),
+            (size_a + size_b - shared).alias("either"),
+        )
+        .where(100 * F.col("shared") >= percent * F.col("either"))
+        .select("set_a", "set_b", (F.col("shared") / F.col("either")).alias("jaccard"))
+    )
+
+
+def _with_set_id(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Distinct skill sets per group, and ``rows`` with the id of theirs: its smallest link."""
+    key = [*group, "skill_set"]
+    sets = stored(
+        rows.groupBy(*key).agg(F.min("job_link").alias("set_id"), F.count(F.lit(1)).alias("postings")),
+        "skill-sets",
+    )
+    return sets, rows.join(sets, key).select("job_link", *group, "set_id")
 
 
 def near_duplicate_postings(
     current: DataFrame,
     normalizer: SkillNormalizer,
-    threshold: float = 0.8,
+    percent: int = 80,
     min_skills: int = 5,
 ) -> DataFrame:
-    """Pairs of links of one company whose skill sets have Jaccard >= ``threshold``.
+    """Pairs of links of one company whose skill sets have a Jaccard similarity of ``percent`` or more.
 
     ``current`` holds one row per link (the current-postings table). Returns
     company, link_a < link_b and their exact Jaccard similarity.
     """
-    rows = current.where(F.col("company").isNotNull() & F.col("job_link").isNotNull()).select(
-        "job_link", "company", "job_skills"
-    )
-    sets = (
-        normalizer.with_skill_set(rows)
+    rows = current.where(F.col("company").isNotNull() & F.col("job_link").isNotNull())
+    rows = stored(
+        normalizer.with_skill_set(rows.select("job_link", "company", "job_skills"))
         .where(F.size("skill_set") >= min_skills)
-        .select("job_link", "company", "skill_set")
+        .select("job_link", "company", "skill_set"),
+        "posting-skill-sets",
     )
-    tokens = sets.select("job_link", "company", "skill_set", F.explode("skill_set").alias("skill"))
-    frequency = count_by(tokens.select("company", "skill"), ["company", "skill"], "df")
-    n = F.size("skill_set")
-    prefix_len = n - F.ceil(F.lit(threshold) * n - F.lit(1e-9)) + F.lit(1)
-    w = Window.partitionBy("job_link").orderBy(F.col("df").asc(), F.col("skill").asc())
-    prefixes = (
-        tokens.join(frequency, ["company", "skill"])
-        .withColumn("pos", F.row_number().over(w))
-        .where(F.col("pos") <= prefix_len)
-        .select("job_link", "company", "skill", "skill_set", n.alias("n"))
+    sets, members = _with_set_id(rows, ["company"])
+    members = stored(members, "skill-set-members")
+    equal = sets.where("postings > 1").select(
+        F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"), F.lit(1.0).alias("jaccard")
+    )
+    pairs = similar_sets(sets, ["company"], percent).union(equal)
+    a = members.select(F.col("set_id").alias("set_a"), "company", F.col("job_link").alias("a"))
+    b = members.select(F.col("set_id").alias("set_b"), F.col("job_link").alias("b"))
+    return (
+        pairs.join(a, "set_a")
+        .join(b, "set_b")
+        .where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b")))
+        .select("company", F.least("a", "b").alias("link_a"), F.greatest("a", "b").alias("link_b"), "jaccard")
+    )
+
+
+def group_reposts(
+    current: DataFrame, normalizer: SkillNormalizer, percent: int = 80, min_skills: int = 5
+) -> DataFrame:
+    """The opening that every current posting belongs to.
+
+    Two postings are of one opening if they have the same company, the same title
+    apart from case and spacing, at least ``min_skills`` skills each and a Jaccard
+    similarity of ``percent`` or more between these, or if a chain of such postings
+    joins them. Returns ``job_link``, ``opening_link`` (the opening's smallest link)
+    and ``opening_postings``, one row per row of ``current``, which has one row per
+    link.
+    """
+    group = ["company", "title_key"]
+    rows = stored(
+        normalizer.with_skill_set(
+            current.select("job_link", "company", collapse_ws("job_title").alias("title_key"), "job_skills")
+        ).drop("job_skills"),
+        "repost-candidates",
+    )
+    comparable = F.coalesce(
+        F.col("company").isNotNull() & F.col("title_key").isNotNull() & (F.size("skill_set") >= min_skills),
+        F.lit(False),
+    )
+    alone = rows.where(~comparable).select(
+        "job_link", F.col("job_link").alias("opening_link"), F.lit(1).cast("bigint").alias("opening_postings")
     )
-    a = prefixes.select(*[F.col(c).alias(f"{c}_a") for c in prefixes.columns])
-    b = prefixes.select(*[F.col(c).alias(f"{c}_b") for c in prefixes.columns])
-    candidates = a.join(
-        b,
-        (F.col("company_a") == F.col("company_b"))
-        & (F.col("skill_a") == F.col("skill_b"))
-        & (F.col("job_link_a") < F.col("job_link_b"))
-        & (F.least("n_a", "n_b") >= F.lit(threshold) * F.greatest("n_a", "n_b") - F.lit(1e-9)),
+    sets, members = _with_set_id(rows.where(comparable), group)
+    links = similar_sets(sets, group, percent).select(F.col("set_a").alias("a"), F.col("set_b").alias("b"))
+    roots = connected_components(links).withColumnRenamed("node", "set_id")
+    rooted = sets.select("set_id", "postings").join(roots, "set_id", "left").select(
+        "set_id", "postings", F.coalesce("root", "set_id").alias("root")
     )
-    shared = F.size(F.array_intersect("skill_set_a", "skill_set_b"))
-    jaccard = shared / (F.col("n_a") + F.col("n_b") - shared)
-    scored = candidates.select(
-        F.col("company_a").alias("company"),
-        F.col("job_link_a").alias("link_a"),
-        F.col("job_link_b").alias("link_b"),
-        jaccard.cast("double").alias("jaccard"),
+    openings = rooted.groupBy("root").agg(
+        F.min("set_id").alias("opening_link"), F.sum("postings").alias("opening_postings")
     )
-    return scored.where(F.col("jaccard") >= F.lit(threshold) - F.lit(1e-12)).dropDuplicates(["link_a", "link_b"])
+    opening_of_set = rooted.join(openings, "root").select("set_id", "opening_link", "opening_postings")
+    return members.join(opening_of_set, "set_id").select("job_link", "opening_link", "opening_postings").union(alone)

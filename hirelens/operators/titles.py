@@ -85,3 +85,25 @@ def title_variants(cleaned_postings: DataFrame) -> DataFrame:
         )
         .where(F.col("variants") >= 2)
     )
+
+
+def blocklist_candidates(cleaned_postings: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """Job names that one company alone posts, in two or more locations.
+
+    ``listed`` says whether the blocklist has the name already.
+    """
+    listed = blocklist.select(strip_ws(F.col("job_name")).alias("job_name"), F.lit(True).alias("listed")).distinct()
+    return (
+        cleaned_postings.select(job_name(F.col("job_link")).alias("job_name"), "company", "job_location")
+        .where(F.col("job_name") != "")
+        .groupBy("job_name")
+        .agg(
+            F.min("company").alias("company"),
+            F.max("company").alias("__last"),
+            F.count_distinct("job_location").alias("locations"),
+            F.count(F.lit(1)).alias("postings"),
+        )
+        .where((F.col("company") == F.col("__last")) & (F.col("locations") >= 2))
+        .join(listed, "job_name", "left")
+        .select("job_name", "company", "locations", "postings", F.coalesce("listed", F.lit(False)).alias("listed"))
+    )

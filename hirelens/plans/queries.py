@@ -17,6 +17,7 @@ from hirelens.functions.text import job_name, unit_hash
 from hirelens.ml import classify, clustering, features
 from hirelens.operators import (
     approx,
+    careers,
     cleaning,
     history,
     ranking,
@@ -27,7 +28,8 @@ from hirelens.operators import (
     titles,
 )
 from hirelens.plans import jobs
-from hirelens.plans.workspace import run_folder
+from hirelens.plans.versions import publish
+from hirelens.plans.workspace import output_folder, run_folder, stored
 from hirelens.sources import csv as csv_io
 from hirelens.sources.tables import (
     read_excluded_titles,
@@ -56,7 +58,9 @@ def _normalizer(spark: SparkSession, root: str) -> SkillNormalizer:
 
 def analyze_postings(spark: SparkSession, root: str) -> DataFrame:
     """Processed postings, written as Parquet with the five posting reports."""
-    return jobs.analyze_postings(read_postings(spark, root), run_folder(spark, "analyze_postings")).table
+    postings = read_postings(spark, root)
+    output = output_folder(spark, "analyze_postings")
+    return publish(spark, output, lambda run: jobs.analyze_postings(postings, run)).table
 
 
 def top_job_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -197,15 +201,33 @@ def near_duplicate_postings(spark: SparkSession, root: str) -> DataFrame:
     return similarity.near_duplicate_postings(current, _normalizer(spark, root))
 
 
+def group_reposts(spark: SparkSession, root: str) -> DataFrame:
+    """Per current posting, the opening it belongs to and that opening's postings."""
+    current = history.latest_per_link(read_postings(spark, root))
+    return similarity.group_reposts(current, _normalizer(spark, root))
+
+
+def join_postings_with_skills(spark: SparkSession, root: str) -> DataFrame:
+    """Current postings with the skills extract's text where it has one; written as a table."""
+    current = history.latest_per_link(read_postings(spark, root))
+    return stored(
+        history.with_extracted_skills(current, read_posting_skills(spark, root)), "join_postings_with_skills"
+    )
+
+
+def blocklist_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Job names that a single company posts in several places, and whether they are blocked."""
+    return titles.blocklist_candidates(_processed(spark, root), read_excluded_titles(spark, root))
+
+
 # ------------------------------------------------------ job-skills table
 
 
 def build_cleaned_job_skills(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned job-skills rows, written as a header CSV with a column summary and top skills."""
-    result = jobs.build_cleaned_job_skills(
-        read_posting_skills(spark, root), _normalizer(spark, root), run_folder(spark, "build_cleaned_job_skills")
-    )
-    return result.table
+    rows, normalizer = read_posting_skills(spark, root), _normalizer(spark, root)
+    output = output_folder(spark, "build_cleaned_job_skills")
+    return publish(spark, output, lambda run: jobs.build_cleaned_job_skills(rows, normalizer, run)).table
 
 
 def title_from_link(spark: SparkSession, root: str) -> DataFrame:
@@ -312,6 +334,24 @@ def read_cleaned_csv_inferred(spark: SparkSession, root: str) -> DataFrame:
     return csv_io.read_csv(spark, path, header=True, infer_schema=True).select("job_name", "job_skills")
 
 
+def match_seekers_to_postings(spark: SparkSession, root: str) -> DataFrame:
+    """For a seeker of each frequent job name, the ten current postings that fit best."""
+    normalizer = _normalizer(spark, root)
+    seekers = careers.seekers_by_name(_cleaned(spark, root), normalizer)
+    current = history.latest_per_link(read_postings(spark, root))
+    return careers.match_seekers_to_postings(seekers, current, normalizer)
+
+
+def career_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Per job name, the five frequent job names that need the fewest further skills."""
+    return careers.career_moves(_cleaned(spark, root), _normalizer(spark, root))
+
+
+def evaluate_skill_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall of suggesting a job name's usual skills on held-out rows."""
+    return careers.evaluate_skill_suggestions(_cleaned(spark, root, keep=("job_link",)), _normalizer(spark, root))
+
+
 # ------------------------------------------------------------ title models
 
 
@@ -417,12 +457,14 @@ def reload_title_model_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def export_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Write cluster assignments and title predictions as headerless CSV; read the second back."""
-    folder = run_folder(spark, "export_predictions")
-    named = _named(spark, root)
-    assignments = clustering.cluster_titles(named).assignments
-    csv_io.write_csv(assignments, f"{folder}/title_clusters", header=False)
+    assignments = clustering.cluster_titles(_named(spark, root)).assignments
     predictions = _title_run(spark, root).predictions.select("job_skills", "job_name", "predicted_job_name")
-    path = csv_io.write_csv(predictions, f"{folder}/title_predictions", header=False)
+
+    def export(run: str) -> str:
+        csv_io.write_csv(assignments, f"{run}/title_clusters", header=False)
+        return csv_io.write_csv(predictions, f"{run}/title_predictions", header=False)
+
+    path = publish(spark, output_folder(spark, "export_predictions"), export)
     schema = "job_skills string, job_name string, predicted_job_name string"
     return csv_io.read_csv(spark, path, header=False, schema=schema, keep_empty_strings=True)
 
@@ -464,10 +506,9 @@ def tune_skill_smoothing(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_job_market_tables(spark: SparkSession, root: str) -> DataFrame:
     """Run the five jobs in order; every table written with its row count."""
-    return jobs.refresh_job_market_tables(
+    postings, rows, normalizer = read_postings(spark, root), read_posting_skills(spark, root), _normalizer(spark, root)
+    return publish(
         spark,
-        read_postings(spark, root),
-        read_posting_skills(spark, root),
-        _normalizer(spark, root),
-        run_folder(spark, "refresh_job_market_tables"),
+        output_folder(spark, "refresh_job_market_tables"),
+        lambda run: jobs.refresh_job_market_tables(spark, postings, rows, normalizer, run),
     )

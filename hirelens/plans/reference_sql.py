@@ -358,6 +358,97 @@ ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY search_country ORDER B
 SELECT search_country, rank, skill, postings, country_postings, postings / country_postings AS share
 FROM ranked JOIN countries USING (search_country) WHERE rank <= 10"""
 
+BLOCKLIST_CANDIDATES_SQL = f"""WITH {PROCESSED},
+named AS (SELECT {_job_name('job_link')} AS job_name, company, job_location FROM processed)
+SELECT job_name, any_value(company) AS company, count(DISTINCT job_location) AS locations,
+       count(*) AS postings,
+       job_name IN (SELECT {_strip('job_name')} FROM excluded_titles) AS listed
+FROM named WHERE job_name <> '' GROUP BY job_name
+HAVING count(DISTINCT company) = 1 AND count(DISTINCT job_location) >= 2"""
+
+JOIN_POSTINGS_WITH_SKILLS_SQL = f"""WITH latest AS ({LATEST_POSTINGS_SQL}),
+extract AS (SELECT job_link, min(job_skills) AS extracted FROM posting_skills
+            WHERE job_link IS NOT NULL AND job_skills IS NOT NULL GROUP BY job_link)
+SELECT latest.* REPLACE (coalesce(extracted, job_skills) AS job_skills),
+       CASE WHEN extracted IS NOT NULL THEN 'extract' WHEN job_skills IS NOT NULL THEN 'posting'
+            ELSE 'none' END AS skills_source
+FROM latest LEFT JOIN extract USING (job_link)"""
+
+_CURRENT_SETS = f"""latest AS ({LATEST_POSTINGS_SQL}),
+current_pieces AS (SELECT job_link, unnest(string_split(job_skills, ',')) AS piece FROM latest),
+current_skills AS (
+  SELECT DISTINCT job_link, coalesce(a.skill, lower({_strip('piece')})) AS skill
+  FROM current_pieces LEFT JOIN skill_aliases a ON a.alias = lower({_strip('piece')})
+  WHERE coalesce(a.skill, lower({_strip('piece')})) <> ''),
+sizes AS (SELECT job_link, count(*) AS n FROM current_skills GROUP BY job_link)"""
+
+GROUP_REPOSTS_SQL = f"""WITH RECURSIVE {_CURRENT_SETS},
+comparable AS (
+  SELECT job_link, company, n,
+         regexp_replace({_strip('lower(job_title)')}, '{WHITESPACE_CLASS}+', ' ', 'g') AS title_key
+  FROM latest JOIN sizes USING (job_link)
+  WHERE n >= 5 AND company IS NOT NULL AND job_title IS NOT NULL),
+links AS (
+  SELECT a.job_link AS x, b.job_link AS y
+  FROM comparable a JOIN comparable b
+    ON a.company = b.company AND a.title_key = b.title_key AND a.job_link <> b.job_link
+  JOIN current_skills sa ON sa.job_link = a.job_link
+  JOIN current_skills sb ON sb.job_link = b.job_link AND sb.skill = sa.skill
+  GROUP BY a.job_link, b.job_link, a.n, b.n HAVING 5 * count(*) >= 4 * (a.n + b.n - count(*))),
+reached AS (
+  SELECT job_link AS x, job_link AS y FROM latest
+  UNION SELECT reached.x, links.y FROM reached JOIN links ON links.x = reached.y)
+SELECT x AS job_link, min(y) AS opening_link, count(*) AS opening_postings FROM reached GROUP BY x"""
+
+_USUAL_SKILLS = f"""usual AS (SELECT job_name, list(skill ORDER BY rank) AS skills,
+                 any_value(title_postings) AS title_postings
+          FROM ({SKILLS_FOR_TITLE_SQL}) GROUP BY job_name),
+frequent AS (SELECT * FROM usual WHERE job_name IN (
+  SELECT job_name FROM ({TITLE_LABEL_INDEX_SQL}) WHERE label < 100))"""
+
+MATCH_SEEKERS_TO_POSTINGS_SQL = f"""WITH {_CURRENT_SETS},
+{_USUAL_SKILLS},
+wanted AS (SELECT job_name AS seeker, len(skills) AS wishes, unnest(skills) AS skill FROM frequent),
+fits AS (
+  SELECT seeker, job_link, CAST(count(*) AS INTEGER) AS shared, count(*) / (n + wishes - count(*)) AS fit
+  FROM wanted JOIN current_skills USING (skill) JOIN sizes USING (job_link)
+  GROUP BY seeker, job_link, n, wishes),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY seeker ORDER BY fit DESC, job_link) AS INTEGER)
+                  AS rank FROM fits)
+SELECT seeker, rank, job_link, job_title, company, shared, fit
+FROM ranked JOIN latest USING (job_link) WHERE rank <= 10"""
+
+CAREER_MOVES_SQL = f"""WITH {_USUAL_SKILLS},
+moves AS (
+  SELECT u.job_name, t.job_name AS target, t.title_postings AS postings,
+         list_filter(t.skills, lambda s: NOT list_contains(u.skills, s)) AS missing_skills
+  FROM usual u JOIN frequent t ON t.job_name <> u.job_name),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY job_name
+                  ORDER BY len(missing_skills), postings DESC, target) AS INTEGER) AS rank FROM moves)
+SELECT job_name, rank, target, CAST(len(missing_skills) AS INTEGER) AS missing, missing_skills, postings
+FROM ranked WHERE rank <= 5"""
+
+EVALUATE_SKILL_SUGGESTIONS_SQL = f"""WITH {CLEANED},
+{_mentions("(SELECT * FROM cleaned WHERE job_name <> '' AND job_link IS NOT NULL)", 'job_name, job_link')},
+listed AS (SELECT DISTINCT rid, job_name, skill, {_unit('split', 'job_link')} >= 0.8 AS is_test
+           FROM mentions WHERE skill <> ''),
+overall AS (SELECT skill FROM listed WHERE NOT is_test GROUP BY skill ORDER BY count(*) DESC, skill LIMIT 10),
+by_title AS (
+  SELECT job_name, skill FROM listed WHERE NOT is_test GROUP BY job_name, skill
+  QUALIFY row_number() OVER (PARTITION BY job_name ORDER BY count(*) DESC, skill) <= 10),
+judged AS (SELECT rid, job_name, count(*) AS n FROM listed WHERE is_test GROUP BY rid, job_name),
+suggested AS (
+  SELECT 'overall' AS method, rid, skill FROM judged, overall
+  UNION ALL SELECT 'by_title', rid, skill FROM judged JOIN by_title USING (job_name)
+  UNION ALL SELECT 'by_title', rid, skill FROM judged, overall
+            WHERE job_name NOT IN (SELECT job_name FROM by_title)),
+scored AS (SELECT method, count(*) AS made, count(l.rid) AS hits
+           FROM suggested s LEFT JOIN listed l ON l.rid = s.rid AND l.skill = s.skill GROUP BY method)
+SELECT m.method, (SELECT count(*) FROM judged) AS test_postings, coalesce(hits, 0) AS hits,
+       hits / nullif(made, 0) AS precision,
+       coalesce(hits, 0) / nullif((SELECT sum(n) FROM judged), 0) AS recall
+FROM (VALUES ('overall'), ('by_title')) m(method) LEFT JOIN scored USING (method)"""
+
 # Registered reference SQL by query name.
 REFERENCE_SQL = {
     "top_job_titles": TOP_JOB_TITLES_SQL,
@@ -402,4 +493,10 @@ REFERENCE_SQL = {
     "skills_for_title": SKILLS_FOR_TITLE_SQL,
     "work_type_mix_by_title": WORK_TYPE_MIX_BY_TITLE_SQL,
     "top_skills_per_country": TOP_SKILLS_PER_COUNTRY_SQL,
+    "blocklist_candidates": BLOCKLIST_CANDIDATES_SQL,
+    "join_postings_with_skills": JOIN_POSTINGS_WITH_SKILLS_SQL,
+    "group_reposts": GROUP_REPOSTS_SQL,
+    "match_seekers_to_postings": MATCH_SEEKERS_TO_POSTINGS_SQL,
+    "career_moves": CAREER_MOVES_SQL,
+    "evaluate_skill_suggestions": EVALUATE_SKILL_SUGGESTIONS_SQL,
 }

@@ -1,6 +1,10 @@
 from __future__ import annotations
 
+import pytest
+
 from hirelens.plans import queries
+from hirelens.plans.versions import current_run, publish
+from hirelens.plans.workspace import output_folder
 
 
 def test_refresh_reports_each_table_with_its_job_row_count(spark, sf0001):
@@ -37,3 +41,27 @@ def test_export_reads_back_what_was_written(spark, sf0001):
         for r in queries.predict_title_from_skills(spark, sf0001).collect()
     )
     assert exported == predicted
+
+
+def test_readers_find_the_last_finished_run(spark, sf0001, scratch):
+    cleaned = queries.analyze_postings(spark, sf0001)
+    path = f"{scratch}/output"
+    assert current_run(spark, path) is None
+    for rows in (3, 5):
+        publish(spark, path, lambda run: cleaned.limit(rows).write.parquet(f"{run}/table"))
+        assert spark.read.parquet(f"{current_run(spark, path)}/table").count() == rows
+
+    def fail(run):
+        cleaned.limit(1).write.parquet(f"{run}/table")
+        raise OSError("lost halfway")
+
+    with pytest.raises(OSError):
+        publish(spark, path, fail)
+    assert spark.read.parquet(f"{current_run(spark, path)}/table").count() == 5
+
+
+def test_a_job_run_again_replaces_its_output(spark, sf0001, odd):
+    for tables in (sf0001, odd):
+        result = queries.analyze_postings(spark, tables)
+        current = current_run(spark, output_folder(spark, "analyze_postings"))
+        assert spark.read.parquet(f"{current}/processed_postings").count() == result.count()
