@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm.common import broadcast_if_small, stored
+from hirelens.llm.common import broadcast_if_small
 from hirelens.llm.decontaminate import find_benchmark_passages
 from hirelens.llm.line_dedup import drop_recurring_lines
 from hirelens.llm.packing import pack_documents
 from hirelens.llm.queries import TOXIC_FROM, read, toxicity_model
 from hirelens.llm.simhash import near_duplicates
 from hirelens.llm.toxicity import score_toxicity
+from hirelens.plans.workspace import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,8 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.plans.workspace import run_folder
-
 # A stored table of up to this many narrow rows (a few dozen bytes each) may be
 # sent to every executor; larger ones are joined through a shuffle.
 MAX_BROADCAST_ROWS = 200_000
@@ -34,17 +32,6 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")), text.isNull())
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to the shared folder and read back.
-
-    This cuts the lineage: a lost executor costs a re-read, not a re-run of all
-    earlier steps, and the table's size is known to later joins.
-    """
-    path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcasting if its row count is below the bound.
 

@@ -9,7 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.common import broadcast_if_small, evaluated_once, stored
+from hirelens.llm.common import broadcast_if_small, evaluated_once
+from hirelens.plans.workspace import stored
 
 # A candidate is the longest unbroken run of these characters in a word.
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}"

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.common import broadcast_if_small, lower_ascii, stored, text_key
+from hirelens.llm.common import broadcast_if_small, lower_ascii, text_key
+from hirelens.plans.workspace import stored
 
 # Everything but digits, lower-case letters and non-ASCII characters parts words.
 WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.common import broadcast_if_small, evaluated_once, stored, text_key
+from hirelens.llm.common import broadcast_if_small, evaluated_once, text_key
+from hirelens.plans.workspace import stored
 
 # A line ends at a line break; sentences of a long line count as lines too, so
 # that a passage is found wherever it was pasted.

@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.common import stored, text_key
+from hirelens.llm.common import text_key
+from hirelens.plans.workspace import stored
 
 # Pieces are packed in independent lots of about this many, each in one task.
 PIECES_PER_LOT = 8192

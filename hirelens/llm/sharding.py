@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelens.llm.common import stored, text_key
+from hirelens.llm.common import text_key
+from hirelens.plans.workspace import stored
 
 # The number of virtual slots never changes, so a record's slot never does.
 SLOTS = 4096

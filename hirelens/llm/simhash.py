@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.common import evaluated_once, lower_ascii, stored
-from hirelens.llm.components import connected_components
+from hirelens.llm.common import evaluated_once, lower_ascii
+from hirelens.operators.components import connected_components
+from hirelens.plans.workspace import stored
 
 # A fingerprint is cut into parts of 16 bits; a cell holds the fingerprints with
 # the same number of set bits in every part.

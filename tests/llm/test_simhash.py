@@ -8,7 +8,6 @@ import re
 import numpy as np
 import xxhash
 
-from hirelens.llm.components import connected_components
 from hirelens.llm.simhash import near_duplicates, neighbour_steps, spanning_links
 
 SCHEMA = "doc_id long, text string, fingerprint string"
@@ -91,12 +90,3 @@ def test_spanning_links_join_the_same_values():
     kept = list(zip(*spanning_links(a, b)))
     assert len(kept) < 40
     assert roots(40, kept) == roots(40, zip(a, b))
-
-
-def test_components_of_chains_and_stars(spark):
-    links = [(i, i + 1) for i in range(200)] + [(1000, 1000 + i) for i in range(300)] + [(7, 7), (-5, -9)]
-    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
-    groups = {}
-    for row in found:
-        groups.setdefault(row["root"], set()).add(row["node"])
-    assert sorted(map(sorted, groups.values())) == [[-9, -5], list(range(201)), list(range(1000, 1300))]
