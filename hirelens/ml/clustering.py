@@ -39,6 +39,16 @@ def _weighted_points(named_rows: DataFrame, features: PipelineModel) -> DataFram
     return features.transform(points.repartition(POINT_PARTITIONS, "job_name").sortWithinPartitions("job_name"))
 
 
+def _fit_kmeans(points: DataFrame, k: int, seed: int, max_iter: int = 20, tol: float = 1e-4) -> KMeansModel:
+    """k-means over weighted points, with fewer clusters if there are fewer different points.
+
+    MLlib fails where it is asked for more clusters than that. It also needs at
+    least two different points.
+    """
+    different = points.select("features").distinct().limit(k).count()
+    return KMeans(k=max(2, different), seed=seed, maxIter=max_iter, tol=tol, weightCol="weight").fit(points)
+
+
 def cluster_titles(
     named_rows: DataFrame,
     k: int = 10,
@@ -51,9 +61,7 @@ def cluster_titles(
     rows = named_rows.select("job_name")
     features = fit_title_features(rows, num_features)
     points = _weighted_points(rows, features).cache()
-    kmeans = KMeans(
-        k=k, seed=seed, maxIter=max_iter, tol=tol, weightCol="weight", featuresCol="features"
-    ).fit(points)
+    kmeans = _fit_kmeans(points, k, seed, max_iter, tol)
     points.unpersist()
     labelled = kmeans.transform(features.transform(rows))
     assignments = labelled.select("job_name", F.col("prediction").cast("int").alias("cluster"))
@@ -83,7 +91,7 @@ def choose_cluster_count(
     spark = named_rows.sparkSession
     results = []
     for k in ks:
-        model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-4, weightCol="weight").fit(points)
+        model = _fit_kmeans(points, k, seed)
         predicted = model.transform(points)
         clusters = len(model.clusterCenters())
         silhouette = evaluator.evaluate(predicted) if clusters > 1 else None

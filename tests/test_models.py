@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import functions as F
 
 from hirelens.functions.text import TOKEN_SEPARATORS
 from hirelens.ml import classify, clustering, features
@@ -276,3 +277,48 @@ def test_cluster_terms_match_brute_force(spark, sf001):
         rows = sorted(got[cluster])
         assert [t for _, t, _ in rows] == [t for _, t in best]
         assert [w for _, _, w in rows] == pytest.approx([-v for v, _ in best], rel=1e-9)
+
+
+def test_most_predicted_labels_are_counted(spark, sf001):
+    for ranked, predictions, column in (
+        (queries.top_predicted_titles, queries.predict_title_from_skills, "predicted_job_name"),
+        (queries.top_predicted_skill_labels, queries.predict_skills_from_title, "predicted_skills"),
+    ):
+        counts = Counter(r[column] for r in predictions(spark, sf001).collect())
+        expected = sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:10]
+        got = sorted(ranked(spark, sf001).collect(), key=lambda r: r["rank"])
+        assert [(r[column], r["predictions"]) for r in got] == expected
+
+
+def test_prediction_sample_is_keyed_and_ordered(spark, sf001):
+    rows = [tuple(r) for r in queries.predict_title_from_skills(spark, sf001).collect()]
+    drawn = sorted((unit("preview", r[0]), r) for r in rows if unit("preview", r[0]) < 0.1)
+    got = [tuple(r) for r in queries.prediction_sample(spark, sf001, fraction=0.1, n=20).collect()]
+    assert got == [r for _, r in drawn[:20]] and len(got) == 20
+
+
+def test_cluster_count_report(spark):
+    # Made-up job names: two kinds without a word in common.
+    kinds = [["nurse ward"] * 3 + ["nurse clinic"], ["forklift driver"] * 2 + ["truck driver"]]
+    rows = spark.createDataFrame([(name,) for kind in kinds for name in kind], "job_name string")
+    two, four, five = clustering.choose_cluster_count(rows, ks=(2, 4, 5)).orderBy("k").collect()
+    vectors = features.fit_title_features(rows, clustering.CLUSTER_FEATURES).transform(rows.distinct()).collect()
+    place = {r["job_name"]: r["features"].toArray() for r in vectors}
+    points = [np.array([place[name] for name in kind]) for kind in kinds]
+    assert two["training_cost"] == pytest.approx(sum(((p - p.mean(axis=0)) ** 2).sum() for p in points))
+    assert two["clusters"] == 2 and 0 < two["silhouette"] < 1
+    # No more clusters than different names.
+    assert four["clusters"] == five["clusters"] == 4
+    assert four["training_cost"] == five["training_cost"] == pytest.approx(0)
+
+
+def test_smoothing_is_chosen_by_accuracy_on_unseen_links(spark, sf001, cleaned_rows):
+    rows = [r for r in cleaned_rows if r[0] is not None and r[1] and unit("sample", r[0]) < 0.1 and unit("split", r[0]) < 0.8]
+    held_out = [r for r in rows if unit("tune", r[0]) >= 0.8]
+    train = spark.createDataFrame(rows, "job_link string, job_name string, job_skills string")
+    fitted = classify.fit_skill_model(train.where(~F.col("job_link").isin([r[0] for r in held_out])))
+    scored = fitted.score(spark.createDataFrame(held_out, train.schema)).collect()
+    right = sum(r["predicted_skills"] == r["job_skills"] for r in scored)
+    report = queries.tune_skill_smoothing(spark, sf001).first()
+    assert report["validation_rows"] == len(held_out)
+    assert report["validation_accuracy"] == pytest.approx(right / len(held_out))
