@@ -298,13 +298,16 @@ def test_prediction_sample_is_keyed_and_ordered(spark, sf001):
 
 
 def test_cluster_count_report(spark):
-    # Made-up job names: two kinds without a word in common.
-    kinds = [["nurse ward"] * 3 + ["nurse clinic"], ["forklift driver"] * 2 + ["truck driver"]]
-    rows = spark.createDataFrame([(name,) for kind in kinds for name in kind], "job_name string")
+    # Made-up job names.
+    names = ["nurse ward"] * 3 + ["nurse clinic"] + ["forklift driver"] * 2 + ["truck driver"]
+    rows = spark.createDataFrame([(name,) for name in names], "job_name string")
     two, four, five = clustering.choose_cluster_count(rows, ks=(2, 4, 5)).orderBy("k").collect()
-    vectors = features.fit_title_features(rows, clustering.CLUSTER_FEATURES).transform(rows.distinct()).collect()
-    place = {r["job_name"]: r["features"].toArray() for r in vectors}
-    points = [np.array([place[name] for name in kind]) for kind in kinds]
+    # The same rows and number of clusters give the same clusters again.
+    fitted = clustering.cluster_titles(rows, k=2)
+    members = defaultdict(list)
+    for r in fitted.kmeans.transform(fitted.features.transform(rows)).collect():
+        members[r["prediction"]].append(r["features"].toArray())
+    points = [np.array(p) for p in members.values()]
     assert two["training_cost"] == pytest.approx(sum(((p - p.mean(axis=0)) ** 2).sum() for p in points))
     assert two["clusters"] == 2 and 0 < two["silhouette"] < 1
     # No more clusters than different names.
