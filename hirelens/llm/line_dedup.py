@@ -18,6 +18,7 @@ VARIABLE_TOKEN = r"(?<!\S)[^\s\d]*+\d\S*+"
 HALVES_FROM = 16
 # Words of at least this many characters tell documents apart.
 TELLING_WORD = 8
+SKETCHED_WORDS = 128
 
 
 def split_lines(text: Column) -> Column:
@@ -50,25 +51,60 @@ def templates(line: Column, min_tokens: int) -> Column:
     return evaluated_once(F.split(masked, " "), leaves)
 
 
-def host_key(text: Column) -> Column:
-    """A key that near copies of a document mostly share and unrelated documents don't.
+def word_sketch(text: Column) -> Column:
+    """128 bits, as ``low`` and ``high``, that differ little between near copies of a document.
 
-    It is made of the smallest and the largest hash among the document's longer
-    words, and of its rough length. So it rarely changes with a few words.
+    Each of the document's longer words, up to ``SKETCHED_WORDS`` of them picked
+    by their hashes, flips one bit. So a changed word changes two bits at most.
     """
-    rough_length = F.floor(F.log(F.length(text) + 1) * 8)
     words = F.filter(F.split(text, r"\s+"), lambda w: F.length(w) >= TELLING_WORD)
-    ends = evaluated_once(
-        F.transform(words, lambda w: F.xxhash64(w)),
-        lambda h: F.when(F.size(h) > 0, F.xxhash64(F.array_min(h), F.array_max(h), rough_length)),
+
+    def bits(hashes: Column, half: int) -> Column:
+        bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(h, F.lit(64)).cast("int"))
+        own = F.filter(hashes, lambda h: F.bit_get(h, F.lit(6)) == half)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda flipped, h: flipped.bitwiseXOR(bit(h)))
+
+    sketch = evaluated_once(
+        F.slice(F.sort_array(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))), 1, SKETCHED_WORDS),
+        lambda h: F.when(F.size(h) > 0, F.struct(bits(h, 0).alias("low"), bits(h, 1).alias("high"))),
     )
-    return F.coalesce(ends, F.xxhash64(text))
+    return F.coalesce(sketch, F.struct(F.xxhash64(text).alias("low"), F.xxhash64(text, F.lit(1)).alias("high")))
+
+
+def unrelated(a: Column, b: Column) -> Column:
+    """Whether two sketches are of documents that are no near copies of each other.
+
+    Near copies share about four fifths of their longer words or more.
+    """
+    ones = lambda s: F.bit_count(s["low"]) + F.bit_count(s["high"])
+    apart = F.bit_count(a["low"].bitwiseXOR(b["low"])) + F.bit_count(a["high"].bitwiseXOR(b["high"]))
+    return apart * 3 > ones(a) + ones(b)
+
+
+def recurring_templates(lines: DataFrame, min_documents: int) -> DataFrame:
+    """Each ``template`` of ``lines`` that ``min_documents`` mutually unrelated documents hold.
+
+    Each pass adds to a template's witnesses one document that is unrelated to
+    all of them, and leaves out the templates that have none. So a group of near
+    copies gives one witness, whatever its size.
+    """
+    texts = stored(lines.select("template", "sketch").distinct(), "line-texts")
+    found = stored(texts.groupBy("template").agg(F.array(F.min("sketch")).alias("witnesses")), "line-witnesses")
+    for _ in range(min_documents - 1):
+        found = stored(
+            texts.join(broadcast_if_small(found), "template")
+            .where(F.forall("witnesses", lambda w: unrelated(w, F.col("sketch"))))
+            .groupBy("template", "witnesses")
+            .agg(F.min("sketch").alias("next"))
+            .select("template", F.array_append("witnesses", F.col("next")).alias("witnesses")),
+            "line-witnesses",
+        )
+    return found.select("template")
 
 
 def drop_recurring_lines(
     docs: DataFrame,
     min_documents: int = 5,
-    min_share: float = 0.5,
     min_tokens: int = 5,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -76,10 +112,9 @@ def drop_recurring_lines(
     """``docs`` without the lines whose template recurs across unrelated documents.
 
     A template recurs if it is in at least ``min_documents`` unrelated documents.
-    Copies and near copies of one document count as one, as their host keys agree.
-    Some keys in a large group of near copies differ, so there must also be at
-    least ``min_share`` as many host keys as different texts that hold the
-    template. So copies keep their text for a later document-level step.
+    Copies and near copies of one document count as one, however many there are.
+    So copies keep their own text for a later document-level step, but lose a
+    passage that enough other documents hold too.
 
     All rows and columns are returned. Lines of fewer than ``min_tokens`` tokens
     stay, as common phrases recur by chance. A document made only of recurring
@@ -91,33 +126,23 @@ def drop_recurring_lines(
         docs.select(
             F.col(id_column).alias("doc_id"),
             text_key(text).alias("text_key"),
-            host_key(text).alias("host"),
+            word_sketch(text).alias("sketch"),
             split_lines(text).alias("lines"),
         )
-        .select("doc_id", "text_key", "host", F.posexplode_outer("lines").alias("line_no", "line"))
+        .select("doc_id", "text_key", "sketch", F.posexplode_outer("lines").alias("line_no", "line"))
         .select(
-            "doc_id", "text_key", "host", "line_no", F.explode_outer(templates(F.col("line"), min_tokens)).alias("template")
+            "doc_id", "text_key", "sketch", "line_no", F.explode_outer(templates(F.col("line"), min_tokens)).alias("template")
         )
         .where(F.col("template").isNotNull()),
         "line-templates",
     )
-    # Most templates are rare: they go before texts and hosts are told apart.
+    # Most templates are rare: they go before documents are told apart.
     frequent = stored(
         lines.groupBy("template").count().where(F.col("count") >= min_documents).select("template"),
         "line-frequent",
     )
     lines = stored(lines.join(broadcast_if_small(frequent), "template"), "line-candidates")
-    recurring = stored(
-        lines.select("template", "host", "text_key")
-        .distinct()
-        .groupBy("template", "host")
-        .agg(F.count("*").alias("texts"))
-        .groupBy("template")
-        .agg(F.count("*").alias("hosts"), F.sum("texts").alias("texts"))
-        .where((F.col("hosts") >= min_documents) & (F.col("hosts") >= min_share * F.col("texts")))
-        .select("template"),
-        "line-recurring",
-    )
+    recurring = recurring_templates(lines, min_documents)
     dropped = stored(
         lines.join(broadcast_if_small(recurring), "template")
         .groupBy(F.col("doc_id").alias("dropped_id"), F.col("text_key").alias("dropped_key"))

@@ -42,6 +42,24 @@ def test_only_recurring_lines_go(spark):
             assert after[i] == text
 
 
+def test_passage_in_unrelated_documents_and_a_large_group_of_near_copies(spark):
+    random.seed(9)
+    vocabulary = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}extra" for i in range(600)]
+    line = lambda n: " ".join(random.choices(vocabulary, k=n)) + "."
+    passage, original = line(12), [line(12) for _ in range(12)]
+    copies = []
+    for _ in range(1000):
+        words = "\n".join(original).split(" ")
+        for _ in range(3):
+            words[random.randrange(len(words))] = random.choice(vocabulary)
+        copies.append(" ".join(words))
+    others = ["\n".join(line(12) for _ in range(6)) for _ in range(6)]
+    texts = copies + others
+    rows = [(i, f"{passage}\n{t}", "", "") for i, t in enumerate(texts)]
+    after = {r["doc_id"]: r["text"] for r in drop_recurring_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert after == dict(enumerate(texts))
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     lines = [(None if i % 2 else 1, f"Here is a common closing line.\nOwnwords{chr(97 + i)} here", "", "") for i in range(8)]
     docs = spark.createDataFrame(lines + lines, DOCS)
