@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hirelens.llm.common import broadcast_if_small, evaluated_once
 from hirelens.plans.workspace import stored
 
-# A candidate is the longest unbroken run of these characters in a word.
+# Every unbroken run of these characters in a word can be a candidate.
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}"
 # Ordinary long words are no candidates: a secret has a digit or capitals in a row.
 UNUSUAL = r"[0-9]|[A-Z]{2}"
@@ -24,12 +24,13 @@ WORDS = ["path", "prefix", "before", "before_that", "after"]
 def find_candidates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", path_column: str = "source"
 ) -> DataFrame:
-    """Words that could hold a credential, with where they stand.
+    """Every value that could be a credential, with where it stands.
 
     Returns ``doc_id``, ``word_no`` (from 0), ``value``, ``path`` and the
     neighbourhood: ``prefix`` (what stands before the value in its word),
     ``before``, ``before_that`` and ``after``. Missing neighbours, paths and
-    texts count as empty.
+    texts count as empty. A word can hold several values, as in JSON without
+    spaces; the prefix of a later one starts at the name it is given to.
     """
     words = F.split(F.col(text_column), r"\s+")
 
@@ -50,24 +51,26 @@ def find_candidates(
             ),
         )
 
+    def values(parts: Column) -> Column:
+        def prefix(i: Column) -> Column:
+            gap = F.get(parts["gaps"], i)
+            # Without a letter in between, the run before is the value's name.
+            name = F.when((i > 0) & ~gap.rlike(r"\p{L}"), F.get(parts["runs"], i - 1)).otherwise("")
+            return F.lower(F.concat(name, gap))
+
+        return F.transform(parts["runs"], lambda run, i: F.struct(run.alias("value"), prefix(i).alias("prefix")))
+
+    runs = F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))
+    parts = F.struct(runs.alias("runs"), F.split("word", CANDIDATE).alias("gaps"))
     return (
         docs.select(
             F.col(id_column).alias("doc_id"),
             F.coalesce(F.col(path_column).cast("string"), F.lit("")).alias("path"),
             F.inline(evaluated_once(words, around)),
         )
-        .withColumn("value", F.regexp_extract("word", CANDIDATE, 0))
+        .select("*", F.inline_outer(evaluated_once(parts, values)))
         .where(F.col("value").rlike(UNUSUAL))
-        .select(
-            "doc_id",
-            "word_no",
-            "value",
-            "path",
-            F.lower(F.split_part("word", F.col("value"), F.lit(1))).alias("prefix"),
-            "before",
-            "before_that",
-            "after",
-        )
+        .select("doc_id", "word_no", "value", "path", "prefix", "before", "before_that", "after")
     )
 
 

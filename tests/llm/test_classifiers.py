@@ -70,3 +70,25 @@ def test_secrets(spark):
     text = {i: t for i, t, _ in rows}
     assert all(r["value"] in text[r["doc_id"]].split()[r["word_no"]] for r in scored)
     assert scan_secrets(described.limit(0), model).collect() == []
+
+
+def test_every_value_in_a_word_is_a_candidate(spark):
+    # These credentials are made up for the test.
+    one, two = "q7Zt0pLm3xVb9KdR5sWn", "0f1e2d3c4b5a69788796"
+    texts = [
+        f"set aws_secret_access_key={one} now",
+        f"AWS_SECRET_ACCESS_KEY={one}",
+        f'{{"password":"{one}","token":"{two}","again":"{two}"}}',
+    ]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = [(r["doc_id"], r["word_no"], r["value"], r["prefix"]) for r in find_candidates(docs).collect()]
+    assert sorted(found) == sorted(
+        [
+            (0, 1, one, "aws_secret_access_key="),
+            (1, 0, "AWS_SECRET_ACCESS_KEY", ""),
+            (1, 0, one, "aws_secret_access_key="),
+            (2, 0, one, '{"password":"'),
+            (2, 0, two, '","token":"'),
+            (2, 0, two, '","again":"'),
+        ]
+    )
