@@ -42,6 +42,8 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def drawn(df: DataFrame, most: int, *key: str) -> DataFrame:
-    """About ``most`` rows of ``df``, or all if there are fewer, picked by a hash of ``key``."""
-    share = min(1.0, most / max(1, df.count()))
-    return df.where(F.pmod(F.xxhash64(*key), F.lit(1_000_003)) < int(share * 1_000_003))
+    """About ``most`` rows of ``df``, or all if there are fewer, picked by a 63-bit hash of ``key``."""
+    share = most / max(1, df.count())
+    if share >= 1:
+        return df
+    return df.where(F.xxhash64(*key).bitwiseAND(2**63 - 1) < int(share * 2**63))
