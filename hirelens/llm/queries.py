@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.llm.archives import read_archives, write_archives
 from hirelens.llm.common import drawn
 from hirelens.llm.decontaminate import find_benchmark_passages
 from hirelens.llm.line_dedup import drop_recurring_lines
@@ -18,6 +19,7 @@ from hirelens.plans.workspace import run_folder
 from hirelens.sources.tables import table_path
 
 SHARDS = 8
+SEGMENT_BYTES = 16 * 1024
 TOXIC_FROM = 0.5
 
 
@@ -112,3 +114,19 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return docs.select(
         "doc_id", in_fold(F.col("doc_id"), 5, 0).alias("held_out"), score_toxicity(F.col("text"), model).alias("score")
     ).withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as read back from the web archives that it was written to."""
+    folder = run_folder(spark, "archives")
+    write_archives(
+        read(spark, root, "pages"), folder, F.col("page_id"), F.col("url"), F.col("html"), segment_bytes=SEGMENT_BYTES
+    )
+    return read_archives(spark, folder).select(
+        F.col("key").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+        "intact",
+    )
