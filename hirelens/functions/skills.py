@@ -4,7 +4,7 @@ An alias table of bounded size is inlined into the plan as a map literal, so
 normalising a posting's skill list is a narrow, in-row projection: no join and
 no regrouping of mentions by posting. Beyond the bound the alias table is
 joined like any other table (Catalyst chooses broadcast or shuffle from its
-size estimate), and per-posting skill sets are rebuilt with one aggregation.
+size estimate), and skill sets are rebuilt with one aggregation per distinct list.
 """
 
 from __future__ import annotations
@@ -103,16 +103,13 @@ class SkillNormalizer:
             normalised = self.normalized_pieces(F.col(skills_col))
             skill_set = F.sort_array(F.array_distinct(F.array_remove(normalised, "")))
             return df.withColumn(out, skill_set)
-        keyed = df.withColumn("__row", F.monotonically_increasing_id())
-        pieces = keyed.select("__row", F.explode(split_pieces(F.col(skills_col))).alias("skill"))
-        normalised = self.normalize(pieces, "skill").where(F.col("skill") != "")
-        sets = normalised.groupBy("__row").agg(
-            F.array_sort(F.collect_set("skill")).alias(out)
+        # Equal texts have equal skill sets, so each distinct text is normalised once and
+        # looked up by itself: no row number has to stay the same when a task is repeated.
+        texts = df.select(F.col(skills_col).alias("__text")).where(F.col("__text").isNotNull()).distinct()
+        pieces = texts.select("__text", F.explode(split_pieces("__text")).alias("skill"))
+        normalised = self.normalize(pieces, "skill")
+        sets = normalised.groupBy("__text").agg(
+            F.array_sort(F.collect_set(F.when(F.col("skill") != "", F.col("skill")))).alias("__set")
         )
-        joined = keyed.join(sets, "__row", "left")
-        return joined.withColumn(
-            out,
-            F.when(F.col(skills_col).isNull(), F.lit(None)).otherwise(
-                F.coalesce(F.col(out), F.array().cast("array<string>"))
-            ),
-        ).drop("__row")
+        joined = df.join(sets, df[skills_col] == sets["__text"], "left")
+        return joined.select(*[c for c in df.columns if c != out], F.col("__set").alias(out))

@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.skills import SkillNormalizer
 from hirelens.functions.text import job_name, unit_hash
-from hirelens.ml import classify, clustering, features
+from hirelens.ml import bundles, classify, clustering, features, suggest
 from hirelens.operators import (
     approx,
     careers,
     cleaning,
     history,
+    openings,
     ranking,
     reports,
     sampling,
     similarity,
     skills,
+    spelling,
     titles,
 )
 from hirelens.plans import jobs
@@ -207,6 +209,19 @@ def group_reposts(spark: SparkSession, root: str) -> DataFrame:
     return similarity.group_reposts(current, _normalizer(spark, root))
 
 
+def open_postings_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Links open on each day, with those that opened and ended that day."""
+    return openings.open_postings_by_day(_processed(spark, root))
+
+
+def hard_to_fill_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Per title, its openings, how many were reposted and their median days open."""
+    postings = read_postings(spark, root)
+    current = stored(history.latest_per_link(postings), "current-postings")
+    reposts = similarity.group_reposts(current, _normalizer(spark, root))
+    return openings.hard_to_fill_titles(postings, current, reposts)
+
+
 def join_postings_with_skills(spark: SparkSession, root: str) -> DataFrame:
     """Current postings with the skills extract's text where it has one; written as a table."""
     current = history.latest_per_link(read_postings(spark, root))
@@ -328,6 +343,22 @@ def skills_for_title(spark: SparkSession, root: str) -> DataFrame:
     return skills.skills_for_title(_cleaned(spark, root), _normalizer(spark, root), 10)
 
 
+def skill_bundles(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of three or more skills that at least 2% of the job-skills rows list in full."""
+    return bundles.skill_bundles(_cleaned(spark, root), _normalizer(spark, root))
+
+
+def skill_alias_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Skills spelled one character apart from a more common one, for the alias table."""
+    return spelling.skill_alias_candidates(_cleaned(spark, root), _normalizer(spark, root))
+
+
+def suggest_skills_for_rare_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Ten likely skills for each job name with one to four training rows."""
+    train, _ = sampling.train_test_split(titles.named_rows(_cleaned(spark, root, keep=("job_link",))))
+    return suggest.suggest_skills_for_rare_titles(train, _normalizer(spark, root))
+
+
 def read_cleaned_csv_inferred(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned CSV read back with inferred types: empty job names become null."""
     path = csv_io.write_csv(_cleaned(spark, root), f"{run_folder(spark, 'cleaned_csv')}/cleaned_job_skills")

@@ -450,6 +450,60 @@ SELECT m.method, (SELECT count(*) FROM judged) AS test_postings, coalesce(hits,
 FROM (VALUES ('overall'), ('by_title')) m(method) LEFT JOIN scored USING (method)"""
 
 # Registered reference SQL by query name.
+# Groups grow by one skill at a time, each larger than the ones before it.
+SKILL_BUNDLES_SQL = f"""WITH RECURSIVE {CLEANED},
+{_mentions('cleaned', 'job_name')},
+listed AS (SELECT DISTINCT rid, skill FROM mentions WHERE skill <> ''),
+total AS (SELECT count(DISTINCT rid) AS rows FROM listed),
+frequent AS (SELECT skill FROM listed GROUP BY skill HAVING 50 * count(*) >= (SELECT rows FROM total)),
+kept AS (SELECT rid, skill FROM listed SEMI JOIN frequent USING (skill)),
+grown AS (
+  SELECT [skill] AS skills, list(rid) AS rids FROM kept GROUP BY skill
+  UNION ALL
+  SELECT list_append(g.skills, k.skill), list(k.rid)
+  FROM (SELECT skills, unnest(rids) AS rid FROM grown) g
+  JOIN kept k ON k.rid = g.rid AND k.skill > g.skills[-1]
+  GROUP BY g.skills, k.skill HAVING 50 * count(*) >= (SELECT rows FROM total))
+SELECT array_to_string(skills, ',') AS skills, CAST(len(skills) AS INTEGER) AS size, len(rids) AS postings,
+       len(rids) / (SELECT rows FROM total) AS share
+FROM grown WHERE len(skills) >= 3"""
+
+SKILL_ALIAS_CANDIDATES_SQL = f"""WITH {CLEANED},
+{_mentions('cleaned', 'job_name')},
+counts AS (SELECT skill, count(*) AS mentions FROM mentions WHERE skill <> '' GROUP BY skill),
+pairs AS (
+  SELECT a.skill, b.skill AS suggested, a.mentions, b.mentions AS suggested_mentions
+  FROM counts a JOIN counts b ON b.mentions > a.mentions AND abs(length(a.skill) - length(b.skill)) <= 1
+  WHERE len(list_filter(range(1, greatest(length(a.skill), length(b.skill)) + 1), lambda i:
+      left(a.skill, i - 1) = left(b.skill, i - 1)
+      AND substr(a.skill, i + CAST(length(a.skill) >= length(b.skill) AS INTEGER))
+        = substr(b.skill, i + CAST(length(b.skill) >= length(a.skill) AS INTEGER)))) > 0)
+SELECT skill, suggested, mentions, suggested_mentions FROM pairs
+QUALIFY row_number() OVER (PARTITION BY skill ORDER BY suggested_mentions DESC, suggested) = 1"""
+
+OPEN_POSTINGS_BY_DAY_SQL = f"""WITH {PROCESSED},
+lives AS (
+  SELECT CAST(min(first_seen) AS DATE) AS opening,
+         greatest(CAST(min(first_seen) AS DATE), CAST(max(last_processed_time) AS DATE)) AS last
+  FROM processed GROUP BY job_link HAVING min(first_seen) IS NOT NULL),
+open_days AS (SELECT opening, last, CAST(unnest(range(opening, last + 1, INTERVAL 1 DAY)) AS DATE) AS day FROM lives)
+SELECT day, count(*) AS open_postings, count(*) FILTER (opening = day) AS opened, count(*) FILTER (last = day) AS ended
+FROM open_days GROUP BY day"""
+
+HARD_TO_FILL_TITLES_SQL = f"""WITH openings AS ({GROUP_REPOSTS_SQL}),
+latest AS ({LATEST_POSTINGS_SQL}),
+spans AS (
+  SELECT job_link, min({_parse_first_seen('first_seen')}) AS seen,
+         CAST(max(last_processed_time) AS TIMESTAMP) AS processed
+  FROM postings GROUP BY job_link),
+lengths AS (
+  SELECT any_value(regexp_replace({_strip('lower(job_title)')}, '{WHITESPACE_CLASS}+', ' ', 'g')) AS title_key,
+         count(*) AS links, (epoch_us(max(processed)) - epoch_us(min(seen))) / 86.4e9 AS days_open
+  FROM openings JOIN latest USING (job_link) JOIN spans USING (job_link)
+  WHERE job_title IS NOT NULL GROUP BY opening_link HAVING min(seen) IS NOT NULL)
+SELECT title_key, count(*) AS openings, count(*) FILTER (links > 1) AS reposted, median(days_open) AS median_days_open
+FROM lengths GROUP BY title_key"""
+
 REFERENCE_SQL = {
     "top_job_titles": TOP_JOB_TITLES_SQL,
     "top_companies": TOP_COMPANIES_SQL,
@@ -499,4 +553,8 @@ REFERENCE_SQL = {
     "match_seekers_to_postings": MATCH_SEEKERS_TO_POSTINGS_SQL,
     "career_moves": CAREER_MOVES_SQL,
     "evaluate_skill_suggestions": EVALUATE_SKILL_SUGGESTIONS_SQL,
+    "skill_bundles": SKILL_BUNDLES_SQL,
+    "skill_alias_candidates": SKILL_ALIAS_CANDIDATES_SQL,
+    "open_postings_by_day": OPEN_POSTINGS_BY_DAY_SQL,
+    "hard_to_fill_titles": HARD_TO_FILL_TITLES_SQL,
 }

@@ -25,7 +25,7 @@ _RFC4180_WRITE = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_RFC4180_READ = {"quote": '"', "escape": '"', "multiLine": "true", "lineSep": "\n"}
+_RFC4180_READ = {"quote": '"', "escape": '"', "lineSep": "\n"}
 
 
 def write_csv(
@@ -48,14 +48,18 @@ def read_csv(
     schema: StructType | str | None = None,
     keep_empty_strings: bool = False,
     null_value: str | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read an RFC 4180 CSV folder or file.
 
+    Quoted fields may hold line breaks, so each file is read by a single task. Where
+    no field has one, turn ``multiline`` off and large files are split between tasks.
+
     By default an empty field, quoted or not, reads as null (Spark's usual
     behaviour). With ``keep_empty_strings`` a quoted "" reads as '' and only an
     unquoted empty field is null.
     """
-    reader = spark.read.options(**_RFC4180_READ).option("header", header)
+    reader = spark.read.options(**_RFC4180_READ).option("header", header).option("multiLine", multiline)
     if infer_schema:
         reader = reader.option("inferSchema", True)
     if schema is not None:
@@ -83,13 +87,15 @@ def read_csv_by_header(
     types: Mapping[str, str],
     required: Sequence[str],
     table: str = "input",
+    multiline: bool = True,
 ) -> DataFrame:
     """Read a header CSV binding columns by name, then apply declared types.
 
     Columns may come in any order; ``required`` must be present; declared
-    columns are cast to their type; undeclared columns pass through as text.
+    columns are cast to their type; undeclared columns pass through as text. See
+    ``read_csv`` for ``multiline``.
     """
-    raw = read_csv(spark, path, header=True, keep_empty_strings=True)
+    raw = read_csv(spark, path, header=True, keep_empty_strings=True, multiline=multiline)
     require_columns(raw, required, table)
     declared = [c for c in types if c in raw.columns]
     extra = [c for c in raw.columns if c not in types]

@@ -22,18 +22,19 @@ POSTINGS_TYPES = {
 }
 
 
-def read_postings_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_postings_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Postings from header CSV files: bound by name, required columns checked, typed.
 
     Quoted empty fields stay '' and unquoted empty fields are null, so both
-    survive; extra columns pass through as text.
+    survive; extra columns pass through as text. A large single file is read by one
+    task unless ``multiline`` is off, which needs fields without line breaks.
     """
-    return read_csv_by_header(spark, path, POSTINGS_TYPES, POSTINGS_REQUIRED, "postings CSV")
+    return read_csv_by_header(spark, path, POSTINGS_TYPES, POSTINGS_REQUIRED, "postings CSV", multiline)
 
 
-def ingest_postings_csv(spark: SparkSession, path: str, output: str) -> DataFrame:
+def ingest_postings_csv(spark: SparkSession, path: str, output: str, multiline: bool = True) -> DataFrame:
     """Read the postings CSV and store it as a typed Parquet table; return the table."""
-    return spark.read.parquet(write_parquet(read_postings_csv(spark, path), output))
+    return spark.read.parquet(write_parquet(read_postings_csv(spark, path, multiline), output))
 
 
 # Texts that stand for a missing value in the skills extract, besides the empty text.
@@ -47,6 +48,8 @@ def read_skills_csv_quoted(spark: SparkSession, path: str) -> DataFrame:
     """The skills extract from a CSV with doubled quotes, quoted line breaks and missing markers.
 
     A field whose whole text is empty or a missing marker reads as null, quoted or not.
+    As line breaks may stand inside quotes, no file can be split: each is read by one
+    task, so large extracts are best delivered as many files.
     """
     df = require_columns(read_csv(spark, path, header=True), SKILLS_REQUIRED, "skills CSV")
     return df.select(

@@ -58,3 +58,16 @@ def test_carriage_returns_survive_in_the_first_row(spark, scratch):
     path = write_csv(spark.createDataFrame(rows, "x string, y string").coalesce(1), f"{scratch}/out", header=False)
     back = read_csv(spark, path, header=False, schema="x string, y string", keep_empty_strings=True)
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, scratch):
+    rows = [(f"link {i}", f'a, "b" {i}') for i in range(5000)]
+    path = write_csv(spark.createDataFrame(rows, "job_link string, job_skills string"), f"{scratch}/out", single_file=True)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        split = read_csv(spark, path, multiline=False)
+        assert split.rdd.getNumPartitions() > 3 and read_csv(spark, path).rdd.getNumPartitions() == 1
+        assert sorted(map(tuple, split.collect())) == sorted(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
