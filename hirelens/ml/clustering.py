@@ -1,9 +1,9 @@
 """Title clustering: k-means over TF-IDF vectors of job names.
 
 Every named row is a point, so common titles weigh more. Rows with the same
-name have the same vector, so k-means is fitted on the distinct names with
-their row counts as weights: the same objective over far fewer points. The
-fitted model then labels every row in a narrow map, with no join back.
+name have the same vector, so the names are counted once, and features, k-means
+and labels all work on the distinct names with their row counts as weights: the
+same objective over far fewer points. Rows then look up the label of their name.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hirelens.ml.features import CLUSTER_FEATURES, fit_title_features
 from hirelens.operators.ranking import count_by, top_k_per_group
-
+from hirelens.plans.workspace import stored
 
 # k-means depends on how its points are laid out, so the layout is fixed: the same
 # rows give the same clusters on every cluster and in every query.
@@ -33,9 +33,12 @@ class TitleClusters:
     assignments: DataFrame  # job_name, cluster: one row per input row
 
 
-def _weighted_points(named_rows: DataFrame, features: PipelineModel) -> DataFrame:
-    counts = count_by(named_rows.select("job_name"), ["job_name"], "weight")
-    points = counts.withColumn("weight", F.col("weight").cast("double"))
+def _name_counts(named_rows: DataFrame) -> DataFrame:
+    return stored(count_by(named_rows.select("job_name"), ["job_name"], "rows"), "job-name-counts")
+
+
+def _weighted_points(name_counts: DataFrame, features: PipelineModel) -> DataFrame:
+    points = name_counts.select("job_name", F.col("rows").cast("double").alias("weight"))
     return features.transform(points.repartition(POINT_PARTITIONS, "job_name").sortWithinPartitions("job_name"))
 
 
@@ -58,13 +61,14 @@ def cluster_titles(
     tol: float = 1e-4,
 ) -> TitleClusters:
     """Fit k-means on the rows' title vectors and label every row with its cluster."""
-    rows = named_rows.select("job_name")
-    features = fit_title_features(rows, num_features)
-    points = _weighted_points(rows, features).cache()
+    names = _name_counts(named_rows)
+    features = fit_title_features(names, num_features)
+    points = _weighted_points(names, features).cache()
     kmeans = _fit_kmeans(points, k, seed, max_iter, tol)
+    labels = kmeans.transform(points).select("job_name", F.col("prediction").cast("int").alias("cluster"))
+    labels = stored(labels, "job-name-clusters")
     points.unpersist()
-    labelled = kmeans.transform(features.transform(rows))
-    assignments = labelled.select("job_name", F.col("prediction").cast("int").alias("cluster"))
+    assignments = named_rows.select("job_name").join(labels, "job_name")
     return TitleClusters(features, kmeans, assignments)
 
 
@@ -84,9 +88,9 @@ def choose_cluster_count(
     The features are fitted once and the weighted distinct points cached, so
     each ``k`` costs only its own k-means iterations.
     """
-    rows = named_rows.select("job_name")
-    features = fit_title_features(rows, num_features)
-    points = _weighted_points(rows, features).select("job_name", "weight", "features").cache()
+    names = _name_counts(named_rows)
+    features = fit_title_features(names, num_features)
+    points = _weighted_points(names, features).select("job_name", "weight", "features").cache()
     evaluator = ClusteringEvaluator(featuresCol="features", weightCol="weight", predictionCol="prediction")
     spark = named_rows.sparkSession
     results = []

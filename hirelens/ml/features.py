@@ -78,28 +78,24 @@ def title_term_buckets(
     return sparse_entries(tf, "tf", ["job_name", *(keep or [])], "bucket", "term_count")
 
 
-def fit_title_features(named_rows: DataFrame, num_features: int = CLUSTER_FEATURES) -> PipelineModel:
+def fit_title_features(name_counts: DataFrame, num_features: int = CLUSTER_FEATURES) -> PipelineModel:
     """Feature model for clustering: words, terms, hashed counts and TF-IDF.
 
-    Document frequencies count every named row, but they follow from the
-    row count of each distinct name, so the names are counted once (one
-    shuffle, combined map-side) and hashed once each, instead of running an
-    IDF fit over every row. The IDF vector (one weight per bucket, bounded by
+    ``name_counts`` has each distinct ``job_name`` with its number of ``rows``.
+    Document frequencies count every row, but they follow from these counts, so
+    each name is hashed once, instead of running an IDF fit over every row. The IDF vector (one weight per bucket, bounded by
     ``num_features``) becomes an ``ElementwiseProduct`` stage, so the result
     is an ordinary ``PipelineModel`` that scores rows in a narrow map.
     """
-    from hirelens.operators.ranking import count_by
-
-    counts = count_by(named_rows.select("job_name"), ["job_name"], "rows")
     term_stages = [
         tokenizer("job_name", "words"),
         stop_words_remover("words", "terms"),
         hashing("terms", "tf", num_features),
     ]
-    tf = PipelineModel(stages=term_stages).transform(counts)
+    tf = PipelineModel(stages=term_stages).transform(name_counts)
     entries = sparse_entries(tf, "tf", ["rows"], "bucket", "term_count")
     doc_freq = {r["bucket"]: r["df"] for r in entries.groupBy("bucket").agg(F.sum("rows").alias("df")).collect()}
-    documents = counts.agg(F.sum("rows").alias("n")).first()["n"] or 0
+    documents = name_counts.agg(F.sum("rows").alias("n")).first()["n"] or 0
     idf = [math.log((documents + 1.0) / (doc_freq.get(b, 0) + 1.0)) for b in range(num_features)]
     weighting = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="tf", outputCol="features")
     return PipelineModel(stages=[*term_stages, weighting])

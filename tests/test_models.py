@@ -246,7 +246,7 @@ def test_title_features_equal_an_idf_fit_over_every_row(spark, sf001):
     from pyspark.sql import functions as F
 
     named = titles.named_rows(queries._cleaned(spark, sf001)).select("job_name")
-    ours = features.fit_title_features(named).transform(named.distinct())
+    ours = features.fit_title_features(named.groupBy("job_name").agg(F.count("*").alias("rows"))).transform(named.distinct())
     mllib = features.title_feature_pipeline().fit(named).transform(named.distinct())
     a = {r.job_name: r.v for r in ours.select("job_name", vector_to_array("features").alias("v")).collect()}
     b = {r.job_name: r.v for r in mllib.select("job_name", vector_to_array("features").alias("v")).collect()}
