@@ -21,6 +21,7 @@ from hirelens.operators import (
     cleaning,
     history,
     openings,
+    paths,
     ranking,
     reports,
     sampling,
@@ -378,6 +379,11 @@ def career_moves(spark: SparkSession, root: str) -> DataFrame:
     return careers.career_moves(_cleaned(spark, root), _normalizer(spark, root))
 
 
+def career_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The fewest steps from each job name to each of the hundred most frequent ones."""
+    return paths.career_paths(_cleaned(spark, root), _normalizer(spark, root))
+
+
 def evaluate_skill_suggestions(spark: SparkSession, root: str) -> DataFrame:
     """Precision and recall of suggesting a job name's usual skills on held-out rows."""
     return careers.evaluate_skill_suggestions(_cleaned(spark, root, keep=("job_link",)), _normalizer(spark, root))
