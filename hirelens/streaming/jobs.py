@@ -7,7 +7,9 @@ counting:
 * cleaning appends to a Parquet file sink, which commits each batch exactly
   once through its own metadata log;
 * upserts, running counts and duplicate alerts merge each batch into a
-  ``KeyedTable``, which readers find complete at any moment.
+  ``KeyedTable``, which readers find complete at any moment;
+* scrapes for posting bursts are merged into a ``PartedTable``, of which a batch
+  rewrites only the days it has rows for.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hirelens.functions.skills import SkillNormalizer
 from hirelens.functions.text import split_pieces
 from hirelens.operators.cleaning import clean_postings
+from hirelens.operators.hiring import daily_scrapes, daily_scrapes_table
 from hirelens.operators.history import merge_latest
 from hirelens.streaming.sinks import KeyedTable, replace_rows
 
@@ -143,3 +146,16 @@ def start_duplicate_alerts(
     cleaned = clean_postings(stream).select("company", "job_title")
     counts = cleaned.groupBy("company", "job_title").agg(F.count(F.lit(1)).alias("postings"))
     return _merge_updates(counts, duplicate_alerts_table(path), checkpoint, available_now)
+
+
+def start_repost_bursts(
+    stream: DataFrame, path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep the scrapes by day from which ``hiring.repost_bursts`` finds posting bursts at any time.
+
+    There is no watermark: a late row counts at its own time, however late it is, and
+    may join two bursts into one. A batch that comes again changes nothing.
+    """
+    table = daily_scrapes_table(path)
+    scrapes = daily_scrapes(clean_postings(stream))
+    return _start(scrapes.writeStream.foreachBatch(lambda batch, epoch: table.merge(batch)), checkpoint, available_now)
