@@ -127,8 +127,13 @@ def describe(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def fit_filter(findings: DataFrame, trees: int = 30, depth: int = 6, seed: int = 7) -> PipelineModel:
-    """Train the forest on described candidates with a ``label`` (1.0 for a real secret)."""
+def fit_filter(findings: DataFrame, trees: int = 30, depth: int = 6, seed: int = 7) -> PipelineModel | None:
+    """Train the forest on described candidates with a ``label`` (1.0 for a real secret).
+
+    Without a single real secret there is nothing to learn, and no forest is returned.
+    """
+    if findings.where("label = 1").isEmpty():
+        return None
     return Pipeline(
         stages=[
             FeatureHasher(inputCols=WORDS, outputCol="words", numFeatures=256),
@@ -138,13 +143,18 @@ def fit_filter(findings: DataFrame, trees: int = 30, depth: int = 6, seed: int =
     ).fit(findings)
 
 
-def scan_secrets(described: DataFrame, model: PipelineModel) -> DataFrame:
+def scan_secrets(described: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Every candidate with the forest's verdict.
 
     Returns ``doc_id``, ``word_no``, ``value``, ``score`` (the share of trees'
     votes for a secret) and ``is_secret``. Rows with false ``is_secret`` are the
-    false positives that a pattern search alone would report.
+    false positives that a pattern search alone would report. Without a ``model``
+    every score is 0. Repeated rows are judged like any other, each on its own.
     """
+    if model is None:
+        return described.select(
+            "doc_id", "word_no", "value", F.lit(0.0).alias("score"), F.lit(False).alias("is_secret")
+        )
     score = vector_to_array("probability")[1]
     return model.transform(described).select(
         "doc_id", "word_no", "value", score.alias("score"), (score >= 0.5).alias("is_secret")

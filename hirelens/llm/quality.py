@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.llm.common import drawn
+from hirelens.plans.workspace import stored
 
 LEVEL = 3
 # Labelled texts of each kind to learn from, at most about this many.
@@ -80,6 +81,7 @@ def fit_quality(
     snippet: int = 256,
     dictionary_bytes: int = 400_000,
     block: int = 2048,
+    good_share: float | None = None,
 ) -> CompressionClassifier:
     """Learn from labelled texts: columns ``text`` and ``label`` (1 good, 0 bad).
 
@@ -87,10 +89,18 @@ def fit_quality(
     the text. Half of them fill the dictionaries with one snippet each of at most
     ``snippet`` characters, from a place in the text that depends on its hash; the
     whole texts of the other half calibrate the score. Without texts of both
-    labels, every score is 0.5.
+    labels, every score is 0.5. Repeated rows count as often as they occur.
+
+    Drawing by label changes the shares of the labels. ``good_share`` is the share of
+    good texts among those to be scored (by default, that in ``labelled``); the score is
+    calibrated for it, so it means the same however many texts there are.
     """
-    rows = labelled.where(F.col("text").isNotNull())
+    rows = labelled.where(F.col("text").isNotNull()).select("text", "label")
+    if good_share is None:
+        good_share = rows.agg(F.avg("label")).first()[0]
     chosen = drawn(rows.where("label = 1"), max_rows, "text").union(drawn(rows.where("label = 0"), max_rows, "text"))
+    # Stored once, as the texts are read several times from here on.
+    chosen = stored(chosen, "quality-sample")
     order = F.xxhash64("text")
     for_dictionary = F.pmod(F.shiftright(order, 20), F.lit(2)) == 0
 
@@ -98,8 +108,8 @@ def fit_quality(
     pieces = (
         chosen.where(for_dictionary)
         .select("label", F.substring("text", start, F.lit(snippet)).alias("piece"), order.alias("place"))
-        .orderBy("place")
         .toPandas()
+        .sort_values(["place", "piece"])
     )
     good, bad = (
         "\n".join(pieces["piece"][pieces["label"] == label]).encode()[-dictionary_bytes:] for label in (1, 0)
@@ -108,6 +118,10 @@ def fit_quality(
     known = chosen.where(~for_dictionary).select("label", size_difference(model, F.col("text")).alias("x")).toPandas()
     if good and bad and known["label"].nunique() == 2:
         model.slope, model.middle = calibrate(known["x"].to_numpy(), known["label"].to_numpy(float))
+        drawn_share = known["label"].mean()
+        if model.slope and 0 < good_share < 1:
+            odds = good_share / (1 - good_share) / (drawn_share / (1 - drawn_share))
+            model.middle -= float(np.log(odds)) / model.slope
     else:
         model.slope = 0.0
     return model

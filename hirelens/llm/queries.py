@@ -15,7 +15,7 @@ from hirelens.llm.sharding import shard_documents
 from hirelens.llm.simhash import near_duplicates
 from hirelens.llm.topk import top_k_by_product
 from hirelens.llm.toxicity import MAX_TOXIC, ToxicityModel, fit_toxicity, score_toxicity
-from hirelens.plans.workspace import run_folder
+from hirelens.plans.workspace import run_folder, stored
 from hirelens.sources.tables import table_path
 
 SHARDS = 8
@@ -64,11 +64,14 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document; a third of the documents is held out from learning."""
     docs = read(spark, root, "documents")
     held_out = in_fold(F.col("doc_id"), 3, 1)
-    labels = read(spark, root, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    labels = read(spark, root, "labels").where(~held_out & F.col("quality").isNotNull())
+    labels = labels.select(F.col("doc_id").alias("labelled_id"), F.col("quality").alias("label"))
+    good_share = labels.agg(F.avg("label")).first()[0]
     # Bounded by the number of texts to learn from, so the texts needn't be shuffled.
-    chosen = [drawn(labels.where(F.col("label") == kind), MAX_TEXTS, "doc_id") for kind in (0, 1)]
-    labelled = docs.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    model = fit_quality(labelled.select("text", "label"))
+    chosen = [drawn(labels.where(F.col("label") == kind), MAX_TEXTS, "labelled_id") for kind in (0, 1)]
+    chosen = F.broadcast(chosen[0].union(chosen[1]))
+    labelled = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("labelled_id"))
+    model = fit_quality(stored(labelled.select("text", "label"), "quality-labelled"), good_share=good_share)
     return score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

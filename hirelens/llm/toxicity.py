@@ -132,12 +132,13 @@ def fit_toxicity(
     The unlabelled texts are drawn from all text, confirmed ones included, and
     ``prior`` is the share of toxic texts among them. Only about ``max_toxic`` and
     ``max_unlabelled`` whole texts are used, drawn by a hash of the text. With no
-    confirmed or no unlabelled text, every text scores ``prior``.
+    confirmed or no unlabelled text, every text scores ``prior``. Repeated rows count as
+    often as they occur.
     """
 
     def texts(table: DataFrame, most: int) -> list[str]:
-        table = table.where(F.col("text").isNotNull())
-        return [row["text"] for row in drawn(table, most, "text").select("text").toLocalIterator()]
+        table = table.where(F.col("text").isNotNull()).select("text")
+        return [row["text"] for row in drawn(table, most, "text").collect()]
 
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     positive, others = texts(toxic, max_toxic), texts(unlabelled, max_unlabelled)

@@ -29,6 +29,10 @@ def test_quality(spark):
     assert sum((held_out[i] >= 0.5) == (i < 400) for i in held_out) > 0.95 * len(held_out)
     odd = spark.createDataFrame([(i, t) for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string")
     assert all(0 <= r["score"] <= 1 for r in score_quality(odd, model).collect())
+    # With a bound that bites, both labels are drawn alike, yet the mean score stays near the share of good texts.
+    bounded = fit_quality(docs.where("doc_id % 3 != 0"), max_rows=100)
+    scores = [r["score"] for r in score_quality(docs, bounded).collect()]
+    assert abs(sum(scores) / len(scores) - 400 / 600) < 0.06
     untaught = fit_quality(docs.limit(0))
     assert {r["score"] for r in score_quality(odd, untaught).collect()} == {0.5}
 
@@ -70,6 +74,9 @@ def test_secrets(spark):
     text = {i: t for i, t, _ in rows}
     assert all(r["value"] in text[r["doc_id"]].split()[r["word_no"]] for r in scored)
     assert scan_secrets(described.limit(0), model).collect() == []
+    # Nothing to learn from: a corpus without known secrets, and an empty one.
+    for findings in (described.withColumn("label", F.lit(0.0)), described.limit(0).withColumn("label", F.lit(1.0))):
+        assert {(r["score"], r["is_secret"]) for r in scan_secrets(described, fit_filter(findings)).collect()} == {(0.0, False)}
 
 
 def test_every_value_in_a_word_is_a_candidate(spark):

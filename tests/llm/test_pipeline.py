@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.test_classifiers import prose
 
@@ -37,3 +39,16 @@ def test_stages_drop_what_they_should(spark, scratch):
     assert sorted(kept["SimHash near-dedup"], key=str) == sorted(clean + [403, 404, None], key=str)
     assert sorted(kept["benchmark decontamination"], key=str) == sorted(clean + [404, None], key=str)
     assert set(kept["best-fit packing"]) == set(kept["benchmark decontamination"])
+
+
+def test_quoting_documents_take_no_others_with_them(spark, scratch):
+    random.seed(15)
+    item, clean = prose(15), [prose(40) for _ in range(4)]
+    quoting = f"{prose(20)} {item} {prose(20)}"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, quoting), (None, clean[0]), (None, clean[1]), (6, quoting), (6, clean[2]), (7, clean[3]), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = docs.withColumns({"quoting_id": F.lit(1), "text_key": F.lit(2), "label": F.lit(3)})
+    kept = corpus_pipeline.drop_contaminated(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {row for row in rows if row[1] != quoting}
