@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm.common import broadcast_if_small
+from hirelens.llm.common import broadcast_if_small, text_key
 from hirelens.llm.decontaminate import find_benchmark_passages
 from hirelens.llm.line_dedup import drop_recurring_lines
 from hirelens.llm.packing import pack_documents
@@ -52,10 +52,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that quote no benchmark item."""
+    """Documents that quote no benchmark item.
+
+    Documents are told apart by id and text, so one that quotes an item takes no other
+    with it, also where ids are null or repeated.
+    """
     found = find_benchmark_passages(docs, read(spark, sf_dir, "benchmark"))
-    quoting = stored(found.where("n_hit > 0").select(F.col("doc_id").alias("quoting_id")).distinct(), "pipeline-quoting")
-    return docs.join(broadcast_if_small(quoting), F.col("doc_id").eqNullSafe(F.col("quoting_id")), "left_anti")
+    quoting = stored(found.where("n_hit > 0").select("doc_id", "text_key").distinct(), "pipeline-quoting")
+    same = docs["doc_id"].eqNullSafe(quoting["doc_id"]) & (text_key(docs["text"]) == quoting["text_key"])
+    return docs.join(broadcast_if_small(quoting), same, "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

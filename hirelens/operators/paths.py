@@ -79,7 +79,7 @@ def paths_to(usual: DataFrame, target_names: DataFrame, most_missing: int = 3) -
     reached, number_of_steps = latest, 1
 
     anyone = places.where(F.size("skills") <= most_missing).select(F.col("job").alias("next_job"), F.size("skills").alias("missing"))
-    while not latest.isEmpty():
+    while True:
         number_of_steps += 1
         ahead = latest.withColumnRenamed("job", "next_job")
         one_step_back = steps.join(ahead, "next_job")
@@ -98,6 +98,8 @@ def paths_to(usual: DataFrame, target_names: DataFrame, most_missing: int = 3) -
             .where("bits != 0")
         )
         latest = stored(new, "path-reached")
+        if latest.isEmpty():
+            break
         ways = latest.withColumnRenamed("bits", "wanted").join(one_step_back, ["job", "word"])
         useful = F.col("wanted").bitwiseAND(F.col("bits"))
         ways = ways.select("job", F.explode(_targets_in(F.col("word"), useful)).alias("number"), "missing", "next_job")
