@@ -32,24 +32,20 @@ def match_seekers_to_postings(
     ``seekers`` has ``seeker`` and ``skills`` (distinct normalised skills). ``fit``
     is the number of shared skills divided by that of all skills either side has;
     ties go to the smaller link, and postings that share nothing are left out.
+    ``current`` has one row per link, as ``latest_per_link`` gives it. A posting's
+    skills then lie in one task, which counts those it shares with each seeker
+    and keeps the best postings, so few rows are shuffled.
     """
-    wanted = seekers.select("seeker", "skills", F.explode("skills").alias("skill"))
+    wanted = seekers.select("seeker", F.size("skills").alias("wishes"), F.explode("skills").alias("skill"))
     offered = normalizer.with_skill_set(current.select("job_link", "job_title", "company", "job_skills"))
-    both = F.array_intersect("skill_set", "skills")
-    shared = F.size(both)
+    posting = ["job_link", "job_title", "company", "offers"]
     fits = (
-        offered.select("job_link", "job_title", "company", "skill_set", F.explode("skill_set").alias("skill"))
+        offered.withColumn("offers", F.size("skill_set"))
+        .select(*posting, F.explode("skill_set").alias("skill"))
         .join(wanted, "skill")
-        # A seeker and a posting meet at every skill they share; the first one counts.
-        .where(F.get(both, F.lit(0)) == F.col("skill"))
-        .select(
-            "seeker",
-            "job_link",
-            "job_title",
-            "company",
-            shared.alias("shared"),
-            (shared / (F.size("skill_set") + F.size("skills") - shared)).alias("fit"),
-        )
+        .groupBy("seeker", "wishes", *posting)
+        .agg(F.count("*").cast("int").alias("shared"))
+        .withColumn("fit", F.col("shared") / (F.col("offers") + F.col("wishes") - F.col("shared")))
     )
     return top_k_per_group(fits, ["seeker"], "fit", ["job_link"], k).select(
         "seeker", "rank", "job_link", "job_title", "company", "shared", "fit"

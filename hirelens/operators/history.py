@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.plans.parts import PartedTable, key_part
+
 
 def latest_per_link(rows: DataFrame) -> DataFrame:
     """One row per non-null ``job_link``: the version with the greatest processing time.
@@ -23,21 +25,20 @@ def latest_per_link(rows: DataFrame) -> DataFrame:
     return picked.select("job_link", *[F.col(f"__v.{c}").alias(c) for c in others]).select(*cols)
 
 
-def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of scrapes into a table keyed by ``job_link``.
+def latest_postings_table(path: str, parts: int = 64) -> PartedTable:
+    """The stored current-postings table: the latest version of each link.
 
-    A new link is inserted; an existing row is replaced only by a strictly
-    later ``last_processed_time``. Merging the same batch again changes
-    nothing, and the result does not depend on how rows were batched.
+    A merge inserts new links and replaces a row only by a later one. Merging the same
+    batch again changes nothing, and the result does not depend on how rows were
+    batched. Only the parts that hold links of the batch are rewritten.
     """
-    if current is None:
-        return latest_per_link(batch)
-    return latest_per_link(current.unionByName(batch.select(*current.columns)))
+    return PartedTable(path, key_part(parts, "job_link"), latest_per_link)
 
 
 def posting_changes(postings: DataFrame) -> DataFrame:
     """Versions of a link whose title or skills differ from the version before.
 
+    Most links have a single version and go first, before any text is shuffled.
     Exact repeats are one version (removed by an aggregation that combines
     copies map-side). Versions are then numbered in (link, time) order by a
     range-partitioned sort, and each is joined to the row numbered just
@@ -46,8 +47,10 @@ def posting_changes(postings: DataFrame) -> DataFrame:
     """
     from hirelens.operators.ranking import with_position
 
+    time = F.col("last_processed_time")
+    changing = postings.groupBy("job_link").agg(F.min(time).alias("first"), F.max(time).alias("last")).where("first < last")
     versions = (
-        postings.where(F.col("job_link").isNotNull())
+        postings.join(changing.select("job_link"), "job_link", "left_semi")
         .groupBy("job_link", "last_processed_time")
         .agg(F.first("job_title").alias("job_title"), F.first("job_skills").alias("job_skills"))
     )

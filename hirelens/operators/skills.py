@@ -233,18 +233,14 @@ def company_skill_concentration(cleaned_postings: DataFrame) -> DataFrame:
             F.when(F.col("job_skills").isNotNull(), F.size(split_pieces(F.col("job_skills")))).otherwise(0)
         ).cast("bigint").alias("mentions"),
     )
-    # Two scalars come back to the driver: the grand totals.
-    totals = per_company.agg(
-        F.sum("postings").alias("rows"), F.sum("mentions").alias("pieces")
-    ).first()
-    rows = totals["rows"] or 0
-    pieces = totals["pieces"] or 0
-    return per_company.select(
+    # One row; Spark counts the companies once and uses the counts for both sides.
+    totals = per_company.agg(F.sum("postings").alias("rows"), F.sum("mentions").alias("pieces"))
+    return per_company.join(F.broadcast(totals)).select(
         "company",
         "postings",
-        F.try_divide(F.col("postings"), F.lit(rows)).cast("double").alias("share"),
+        F.try_divide("postings", "rows").cast("double").alias("share"),
         "mentions",
-        F.try_divide(F.col("mentions"), F.lit(pieces)).cast("double").alias("mention_share"),
+        F.try_divide("mentions", "pieces").cast("double").alias("mention_share"),
     )
 
 

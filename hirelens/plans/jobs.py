@@ -28,6 +28,7 @@ from hirelens.ml.classify import (
 )
 from hirelens.ml.clustering import cluster_titles
 from hirelens.operators.cleaning import clean_postings
+from hirelens.operators.history import latest_postings_table
 from hirelens.operators.reports import (
     column_summary,
     duplicate_postings,
@@ -182,19 +183,14 @@ def skill_model_accuracy(predictions: DataFrame, train: DataFrame) -> DataFrame:
 
 
 def upsert_batches(spark: SparkSession, batches: list[DataFrame], output: str) -> DataFrame:
-    """Merge scrape batches in order into the current-postings table keyed by link.
+    """Merge scrape batches in order into the current-postings table at ``output``.
 
-    Each merge writes a new version folder and the next merge reads it, so
-    lineage stays one merge deep and a failed merge leaves earlier versions
-    intact. Returns the last version.
+    A merge rewrites only the parts of the table that hold links of its batch, and a
+    failed merge leaves the table as it was. Returns the table after the last merge.
     """
-    from hirelens.operators.history import merge_latest
-
-    current: DataFrame | None = None
-    for version, batch in enumerate(batches):
-        merged = merge_latest(current, batch)
-        path = write_parquet(merged, f"{output}/version={version:06d}")
-        current = spark.read.parquet(path)
-    if current is None:
+    if not batches:
         raise ValueError("no batches to merge")
-    return current
+    table = latest_postings_table(output)
+    for batch in batches:
+        table.merge(batch)
+    return table.read(spark)

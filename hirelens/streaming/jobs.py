@@ -6,10 +6,9 @@ counting:
 
 * cleaning appends to a Parquet file sink, which commits each batch exactly
   once through its own metadata log;
-* upserts, running counts and duplicate alerts merge each batch into a
-  ``KeyedTable``, which readers find complete at any moment;
-* scrapes for posting bursts are merged into a ``PartedTable``, of which a batch
-  rewrites only the days it has rows for.
+* all others merge each batch into a ``PartedTable``, which readers find complete
+  at any moment. A batch rewrites only the parts it has rows for, and one that comes
+  again after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -22,8 +21,8 @@ from hirelens.functions.skills import SkillNormalizer
 from hirelens.functions.text import split_pieces
 from hirelens.operators.cleaning import clean_postings
 from hirelens.operators.hiring import daily_scrapes, daily_scrapes_table
-from hirelens.operators.history import merge_latest
-from hirelens.streaming.sinks import KeyedTable, replace_rows
+from hirelens.operators.history import latest_postings_table
+from hirelens.plans.parts import PartedTable, key_part
 
 POSTINGS_SCHEMA = (
     "job_link string, last_processed_time timestamp, job_title string, company string, "
@@ -58,13 +57,9 @@ def start_clean_postings(
     return _start(writer, checkpoint, available_now)
 
 
-def _merge_updates(updates: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool) -> StreamingQuery:
-    return _start(updates.writeStream.outputMode("update").foreachBatch(table), checkpoint, available_now)
-
-
-def latest_postings_table(path: str) -> KeyedTable:
-    """The current-postings table: the latest version of each link."""
-    return KeyedTable(path, lambda current, batch, epoch: merge_latest(current, batch))
+def _merge_updates(updates: DataFrame, table: PartedTable, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = updates.writeStream.outputMode("update").foreachBatch(lambda batch, epoch: table.merge(batch))
+    return _start(writer, checkpoint, available_now)
 
 
 def start_upsert_latest(
@@ -78,9 +73,14 @@ def start_upsert_latest(
     return _merge_updates(stream, latest_postings_table(path), checkpoint, available_now)
 
 
-def skill_counts_table(path: str) -> KeyedTable:
+def _largest(key: str, count: str):
+    """Keeps the largest ``count`` of each ``key``: running totals only grow, so it is the newest."""
+    return lambda rows: rows.groupBy(key).agg(F.max(count).alias(count))
+
+
+def skill_counts_table(path: str, parts: int = 16) -> PartedTable:
     """``skill`` and its ``mentions`` so far."""
-    return KeyedTable(path, replace_rows(["skill"]))
+    return PartedTable(path, key_part(parts, "skill"), _largest("skill", "mentions"))
 
 
 def start_skill_counts(
@@ -94,9 +94,9 @@ def start_skill_counts(
     return _merge_updates(counts, skill_counts_table(path), checkpoint, available_now)
 
 
-def scrapes_per_hour_table(path: str) -> KeyedTable:
-    """``hour_start`` and its ``rows`` so far."""
-    return KeyedTable(path, replace_rows(["hour_start"]))
+def scrapes_per_hour_table(path: str) -> PartedTable:
+    """``hour_start`` and its ``rows`` so far; a year of hours is a part, as it is a small table."""
+    return PartedTable(path, F.year("hour_start"), _largest("hour_start", "rows"))
 
 
 def start_scrapes_per_hour(
@@ -113,25 +113,26 @@ def start_scrapes_per_hour(
     return _merge_updates(counts, scrapes_per_hour_table(path), checkpoint, available_now)
 
 
-def _merge_alerts(current: DataFrame | None, batch: DataFrame, epoch: int) -> DataFrame:
-    alerted = F.when(F.col("postings") >= 2, F.lit(epoch)).cast("bigint")
-    rows = batch.withColumn("alert_epoch", alerted)
-    if current is None:
-        return rows
-    # Totals only grow, and the first alert of a pair stays the only one.
-    return current.unionByName(rows).groupBy("company", "job_title").agg(
+def _first_alerts(rows: DataFrame) -> DataFrame:
+    """Totals only grow, and the first alert of a pair stays the only one."""
+    return rows.groupBy("company", "job_title").agg(
         F.max("postings").alias("postings"), F.min("alert_epoch").alias("alert_epoch")
     )
 
 
-def duplicate_alerts_table(path: str) -> KeyedTable:
+def with_alerts(totals: DataFrame, epoch: int) -> DataFrame:
+    """A batch's totals, with its number as ``alert_epoch`` where a pair was posted again."""
+    return totals.withColumn("alert_epoch", F.when(F.col("postings") >= 2, F.lit(epoch)).cast("bigint"))
+
+
+def duplicate_alerts_table(path: str, parts: int = 16) -> PartedTable:
     """Company and title pairs, their ``postings`` so far and the ``alert_epoch``.
 
     That is the number of the batch in which the pair was posted a second time; it
     is null before. A batch's new alerts are the rows with its number, so no pair
     alerts twice, also if a batch is replayed.
     """
-    return KeyedTable(path, _merge_alerts)
+    return PartedTable(path, key_part(parts, "company", "job_title"), _first_alerts)
 
 
 def start_duplicate_alerts(
@@ -145,7 +146,11 @@ def start_duplicate_alerts(
     """
     cleaned = clean_postings(stream).select("company", "job_title")
     counts = cleaned.groupBy("company", "job_title").agg(F.count(F.lit(1)).alias("postings"))
-    return _merge_updates(counts, duplicate_alerts_table(path), checkpoint, available_now)
+    table = duplicate_alerts_table(path)
+    writer = counts.writeStream.outputMode("update").foreachBatch(
+        lambda batch, epoch: table.merge(with_alerts(batch, epoch))
+    )
+    return _start(writer, checkpoint, available_now)
 
 
 def start_repost_bursts(
@@ -156,6 +161,4 @@ def start_repost_bursts(
     There is no watermark: a late row counts at its own time, however late it is, and
     may join two bursts into one. A batch that comes again changes nothing.
     """
-    table = daily_scrapes_table(path)
-    scrapes = daily_scrapes(clean_postings(stream))
-    return _start(scrapes.writeStream.foreachBatch(lambda batch, epoch: table.merge(batch)), checkpoint, available_now)
+    return _merge_updates(daily_scrapes(clean_postings(stream)), daily_scrapes_table(path), checkpoint, available_now)

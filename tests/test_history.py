@@ -36,8 +36,25 @@ def test_merge_is_order_free_and_idempotent(spark, scratch):
     for table in (late_first, in_order):
         assert {(r.job_link, r.job_title) for r in table.collect()} == expected
         assert table.count() == 2
-    again = history.merge_latest(in_order, rows)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, in_order.collect()))
+
+
+def test_a_batch_rewrites_only_the_parts_of_its_links(spark, scratch):
+    table = history.latest_postings_table(f"{scratch}/table", parts=4)
+    links = [(f"link-{i}", "2024-01-01 10:00:00", "Nurse", "x") for i in range(40)]
+    table.merge(_rows(spark, links))
+    files = set(table.read(spark).inputFiles())
+    table.merge(_rows(spark, [("link-3", "2024-01-02 10:00:00", "Cook", "x"), ("link-3", "2023-01-02 10:00:00", "Clerk", "x")]))
+    kept = files & set(table.read(spark).inputFiles())
+    assert len(files) >= 4 and len(kept) >= len(files) * 3 // 4
+    titles = {r.job_link: r.job_title for r in table.read(spark).collect()}
+    assert titles == {link: "Cook" if link == "link-3" else "Nurse" for link, *_ in links}
+
+
+def test_an_empty_first_batch_gives_an_empty_table(spark, scratch):
+    rows = _rows(spark, SCRAPES)
+    empty = upsert_batches(spark, [rows.limit(0)], f"{scratch}/table")
+    assert empty.columns == rows.columns and empty.count() == 0
+    assert upsert_batches(spark, [rows], f"{scratch}/table").count() == 2
 
 
 def test_posting_changes(spark):

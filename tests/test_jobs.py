@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from hirelens.plans import queries
-from hirelens.plans.versions import current_run, publish
+from hirelens.plans.versions import announce, current_run, publish
 from hirelens.plans.workspace import output_folder
 
 
@@ -60,6 +60,14 @@ def test_readers_find_the_last_finished_run(spark, sf0001, scratch):
     assert spark.read.parquet(f"{current_run(spark, path)}/table").count() == 5
 
 
+def test_runs_are_ordered_by_number_not_by_name_or_clock(spark, scratch):
+    for name in ("run=b", "run=c", "run=a"):
+        announce(spark, f"{scratch}/output/{name}")
+        assert current_run(spark, f"{scratch}/output") == f"{scratch}/output/{name}"
+    records = spark.read.parquet(f"{scratch}/output/announced")
+    assert sorted(map(tuple, records.collect())) == [(1, "run=b"), (2, "run=c"), (3, "run=a")]
+
+
 def test_a_job_run_again_replaces_its_output(spark, sf0001, odd):
     for tables in (sf0001, odd):
         result = queries.analyze_postings(spark, tables)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from hirelens.functions.skills import SkillNormalizer
 from hirelens.operators.cleaning import clean_postings
 from hirelens.streaming import jobs as streams
-from hirelens.streaming.sinks import KeyedTable, replace_rows
 
 # Made-up scrapes in arrival order; the third file carries a late, older row.
 FILES = [
@@ -53,7 +52,7 @@ def test_upsert_stream_keeps_latest(spark, scratch):
     expected = {"l1": ("Nurse - Updated", "a"), "l2": ("Nurse", "B"), "l3": ("Cook", None), "l4": ("Nurse", "c")}
     assert {r.job_link: (r.job_title, r.job_skills) for r in table.read(spark).collect()} == expected
     # A batch merged again, as after a failure before its progress was saved.
-    table(_file(spark, FILES[0]), 0)
+    table.merge(_file(spark, FILES[0]))
     assert {r.job_link: (r.job_title, r.job_skills) for r in table.read(spark).collect()} == expected
 
 
@@ -74,17 +73,6 @@ def test_duplicate_stream_alerts_once(spark, scratch):
     alerts = [tuple(r) for r in table.read(spark).where("alert_epoch IS NOT NULL").collect()]
     assert [alert[:3] for alert in alerts] == [("Acme", "Nurse", 3)]
     # The same total in a later batch raises no second alert.
-    table(spark.createDataFrame([("Acme", "Nurse", 3)], "company string, job_title string, postings bigint"), 99)
+    totals = spark.createDataFrame([("Acme", "Nurse", 3)], "company string, job_title string, postings bigint")
+    table.merge(streams.with_alerts(totals, 99))
     assert [tuple(r) for r in table.read(spark).where("alert_epoch IS NOT NULL").collect()] == alerts
-
-
-def test_keyed_table_ignores_an_unfinished_version(spark, scratch):
-    table = KeyedTable(f"{scratch}/table", replace_rows(["key"]))
-    assert table.read(spark) is None
-    table(spark.createDataFrame([("a", 1), ("b", 2)], "key string, n bigint"), 0)
-    # Rows of a version whose writer was lost before it was announced.
-    spark.createDataFrame([("a", 9)], "key string, n bigint").write.parquet(f"{scratch}/table/run=lost")
-    changed = spark.createDataFrame([("b", 3), ("c", 4)], "key string, n bigint")
-    for _ in range(2):
-        table(changed, 1)
-        assert sorted(map(tuple, table.read(spark).collect())) == [("a", 1), ("b", 3), ("c", 4)]
