@@ -10,6 +10,10 @@ from hirelens.operators.ranking import count_by, top_k, top_k_per_group
 from hirelens.operators.sampling import train_test_split
 from hirelens.operators.skills import skills_for_title
 from hirelens.operators.titles import named_rows, top_names
+from hirelens.plans.workspace import stored
+
+# Up to this many wishes (a seeker and one skill, under 200 bytes) are sent to every task.
+MAX_BROADCAST_WISHES = 200_000
 
 
 def usual_skills(cleaned: DataFrame, normalizer: SkillNormalizer, k: int = 10) -> DataFrame:
@@ -34,14 +38,20 @@ def match_seekers_to_postings(
     ties go to the smaller link, and postings that share nothing are left out.
     ``current`` has one row per link, as ``latest_per_link`` gives it. A posting's
     skills then lie in one task, which counts those it shares with each seeker
-    and keeps the best postings, so few rows are shuffled.
+    and keeps the best postings, so few rows are shuffled. With too many seekers to
+    send to every task, both sides are shuffled by skill first.
     """
-    wanted = seekers.select("seeker", F.size("skills").alias("wishes"), F.explode("skills").alias("skill"))
+    wanted = stored(
+        seekers.select("seeker", F.size("skills").alias("wishes"), F.explode("skills").alias("skill")), "seeker-wishes"
+    )
+    if wanted.count() <= MAX_BROADCAST_WISHES:
+        wanted = F.broadcast(wanted)
     offered = normalizer.with_skill_set(current.select("job_link", "job_title", "company", "job_skills"))
     posting = ["job_link", "job_title", "company", "offers"]
     fits = (
         offered.withColumn("offers", F.size("skill_set"))
-        .select(*posting, F.explode("skill_set").alias("skill"))
+        # An inner explode would work out every skill set twice, to leave out empty ones first.
+        .select(*posting, F.explode_outer("skill_set").alias("skill"))
         .join(wanted, "skill")
         .groupBy("seeker", "wishes", *posting)
         .agg(F.count("*").cast("int").alias("shared"))

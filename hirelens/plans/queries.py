@@ -370,7 +370,8 @@ def match_seekers_to_postings(spark: SparkSession, root: str) -> DataFrame:
     """For a seeker of each frequent job name, the ten current postings that fit best."""
     normalizer = _normalizer(spark, root)
     seekers = careers.seekers_by_name(_cleaned(spark, root), normalizer)
-    current = history.latest_per_link(read_postings(spark, root))
+    columns = ["job_link", "last_processed_time", "job_title", "company", "job_skills"]
+    current = history.latest_per_link(read_postings(spark, root).select(*columns))
     return careers.match_seekers_to_postings(seekers, current, normalizer)
 
 
