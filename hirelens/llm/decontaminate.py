@@ -97,22 +97,23 @@ def find_benchmark_passages(
     )
     is_document = F.col("position") < 0
     before = F.greatest(F.col("position") - (window - F.col("length")), F.lit(0))
+    # Only the words around a position enter the join, as it may be a shuffle; rows that
+    # stand for documents get keys of their own there, so they don't meet in one task.
     found = stored(
-        spread.withColumn(
-            "shingle",
-            F.when(~is_document, _shingle("words", F.col("position"), F.col("length"), shingle)),
-        )
-        .join(wanted.withColumn("is_wanted", F.lit(True)), "shingle", "left")
-        .where(is_document | F.col("is_wanted"))
-        .select(
+        spread.select(
             "doc_id",
             "text_key",
             F.size("words").alias("n_words"),
             "position",
-            "shingle",
+            F.when(is_document, F.xxhash64("doc_id", "text_key"))
+            .otherwise(_shingle("words", F.col("position"), F.col("length"), shingle))
+            .alias("shingle"),
             before.alias("context_start"),
             F.when(~is_document, F.slice("words", before + 1, F.lit(2 * window))).alias("context"),
-        ),
+        )
+        .join(wanted.withColumn("is_wanted", F.lit(True)), "shingle", "left")
+        .where(is_document | F.col("is_wanted"))
+        .drop("is_wanted"),
         "benchmark-found",
     )
 

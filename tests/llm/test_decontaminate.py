@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
+from hirelens.llm import common, decontaminate
 from hirelens.llm.decontaminate import find_benchmark_passages
 
 DOCS = "doc_id long, text string, items string, window string"
@@ -28,7 +31,28 @@ def plain_search(text: str | None, items: list[tuple[int, str | None]]) -> tuple
     return len(own), len(hit), sorted(quoted)
 
 
-def test_matches_plain_search(spark):
+@pytest.fixture(params=["broadcast", "shuffle"])
+def join_kind(request, spark, monkeypatch):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    if request.param == "shuffle":
+        monkeypatch.setattr(common, "MAX_BROADCAST_ROWS", -1)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield request.param
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_matches_plain_search(spark, join_kind, monkeypatch, capsys):
+    exchanged = []
+
+    def explained(df, name):
+        if name == "benchmark-found":
+            capsys.readouterr()
+            df.explain("formatted")
+            exchanged.extend(re.findall(r"\) Exchange\s+Input[^:]*: (.*)", capsys.readouterr().out))
+        return stored(df, name)
+
+    stored = decontaminate.stored
+    monkeypatch.setattr(decontaminate, "stored", explained)
     random.seed(5)
     vocabulary = ["a", "b", "the", "Éa", "éa", "x1", "of"] + [f"w{i}" for i in range(30)]
     text = lambda n: " ".join(random.choices(vocabulary, k=n))
@@ -48,6 +72,9 @@ def test_matches_plain_search(spark):
     assert len(found) == len(docs)
     assert got == {i: plain_search(d, items) for i, d in enumerate(docs)}
     assert sum(hit > 0 for _, hit, _ in got.values()) > 30
+    # A shuffle carries the words around a position, never a document's whole word list.
+    assert bool(exchanged) == (join_kind == "shuffle")
+    assert not any("words#" in columns.replace("n_words#", "") for columns in exchanged)
 
 
 def test_empty_tables_and_repeated_rows(spark):
