@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.functions.skills import SkillNormalizer
 from hirelens.plans.parts import PartedTable, key_part
 
 
@@ -92,3 +93,39 @@ def with_extracted_skills(current: DataFrame, skills: DataFrame) -> DataFrame:
         .withColumn("job_skills", F.coalesce("__extracted", "job_skills"))
         .select(*current.columns, "skills_source")
     )
+
+
+def compare_skill_sources(current: DataFrame, extract: DataFrame, normalizer: SkillNormalizer) -> DataFrame:
+    """Per link, whether its posting and the skills extract list the same normalised skills.
+
+    ``current`` has one row per link; all rows that the extract has for a link count
+    together. ``status`` is ``agrees``, ``differs``, ``no_extract`` or ``no_posting``.
+    ``posting_only`` and ``extract_only`` hold the skills that only one side lists, sorted
+    and never null. Rows without a link are left out; a null skills list has no skills.
+
+    Each side is brought together by link once, and the join uses the same partitioning.
+    """
+    none = F.array().cast("array<string>")
+    posted = normalizer.with_skill_set(current.select("job_link", "job_skills")).select(
+        "job_link", F.coalesce("skill_set", none).alias("posted")
+    )
+    # Skills are collected one by one, so a link with very many rows is reduced before the shuffle.
+    extracted = (
+        normalizer.with_skill_set(extract.where(F.col("job_link").isNotNull()).select("job_link", "job_skills"))
+        .select("job_link", F.explode_outer("skill_set").alias("skill"))
+        .groupBy("job_link")
+        .agg(F.collect_set("skill").alias("extracted"))
+    )
+    posting_only = F.array_sort(F.array_except(F.coalesce("posted", none), F.coalesce("extracted", none)))
+    extract_only = F.array_sort(F.array_except(F.coalesce("extracted", none), F.coalesce("posted", none)))
+    status = (
+        F.when(F.col("extracted").isNull(), "no_extract")
+        .when(F.col("posted").isNull(), "no_posting")
+        .when((F.size("posting_only") > 0) | (F.size("extract_only") > 0), "differs")
+        .otherwise("agrees")
+    )
+    return (
+        posted.join(extracted, "job_link", "full")
+        .select("job_link", "posted", "extracted", posting_only.alias("posting_only"), extract_only.alias("extract_only"))
+        .select("job_link", status.alias("status"), "posting_only", "extract_only")
+    )

@@ -28,7 +28,8 @@ from hirelens.ml.classify import (
 )
 from hirelens.ml.clustering import cluster_titles
 from hirelens.operators.cleaning import clean_postings
-from hirelens.operators.history import latest_postings_table
+from hirelens.operators.history import compare_skill_sources, latest_per_link, latest_postings_table
+from hirelens.operators.ranking import count_by
 from hirelens.operators.reports import (
     column_summary,
     duplicate_postings,
@@ -119,6 +120,23 @@ def build_cleaned_job_skills(
     return JobResult(table, path, reports)
 
 
+def reconcile_skills_extract(postings: DataFrame, extract: DataFrame, normalizer: SkillNormalizer, output: str) -> JobResult:
+    """Store the links whose current posting and skills extract disagree, and count links per status.
+
+    The report also counts the links that agree, so it says how far the extract can be trusted
+    before the two are joined.
+    """
+    spark = postings.sparkSession
+    compared = compare_skill_sources(latest_per_link(postings), extract, normalizer)
+    # One table, a folder per status: the disagreements are read without those that agree.
+    path = f"{output}/compared_links"
+    compared.write.partitionBy("status").parquet(path)
+    table = spark.read.schema(compared.schema).parquet(path)
+    reports = save_reports({"links_per_status": count_by(table, ["status"], "links")}, f"{output}/reports")
+    disagreeing = table.where(F.col("status") != "agrees").select(*compared.columns)
+    return JobResult(disagreeing, path, reports)
+
+
 def refresh_job_market_tables(
     spark: SparkSession,
     postings: DataFrame,

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.skills import SkillNormalizer
-from hirelens.functions.text import job_name, unit_hash
-from hirelens.ml import bundles, classify, clustering, features, suggest
+from hirelens.functions.text import job_name, parse_first_seen, unit_hash, utc_date, week_start
+from hirelens.ml import backtest, bundles, classify, clustering, features, suggest
 from hirelens.operators import (
     approx,
     careers,
@@ -231,6 +231,15 @@ def join_postings_with_skills(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reconcile_skills_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Links whose current posting and skills extract disagree, and the skills only one of them lists."""
+    postings, extract, normalizer = read_postings(spark, root), read_posting_skills(spark, root), _normalizer(spark, root)
+    output = output_folder(spark, "reconcile_skills_extract")
+    return publish(
+        spark, output, lambda run: jobs.reconcile_skills_extract(postings, extract, normalizer, run)
+    ).table
+
+
 def blocklist_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Job names that a single company posts in several places, and whether they are blocked."""
     return titles.blocklist_candidates(_processed(spark, root), read_excluded_titles(spark, root))
@@ -460,6 +469,17 @@ def title_prediction_confusion(spark: SparkSession, root: str) -> DataFrame:
     return classify.title_confusion(_title_run(spark, root).predictions)
 
 
+def backtest_title_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per week, how well a title model learnt from all earlier weeks names the week's jobs."""
+    rows = history.latest_per_link(read_postings(spark, root)).select(
+        week_start(utc_date(parse_first_seen("first_seen"))).alias("week_start"),
+        job_name("job_link").alias("job_name"),
+        "job_skills",
+    )
+    usable = F.col("week_start").isNotNull() & (F.col("job_name") != "") & F.col("job_skills").isNotNull()
+    return backtest.backtest_title_model(rows.where(usable))
+
+
 def top_predicted_titles(spark: SparkSession, root: str) -> DataFrame:
     """The ten job names the title model predicts most often."""
     predictions = _title_run(spark, root).predictions

@@ -504,6 +504,29 @@ lengths AS (
 SELECT title_key, count(*) AS openings, count(*) FILTER (links > 1) AS reposted, median(days_open) AS median_days_open
 FROM lengths GROUP BY title_key"""
 
+RECONCILE_SKILLS_EXTRACT_SQL = f"""WITH {_CURRENT_SETS},
+extract_pieces AS (SELECT job_link, unnest(string_split(job_skills, ',')) AS piece FROM posting_skills),
+extract_skills AS (
+  SELECT DISTINCT job_link, coalesce(a.skill, lower({_strip('piece')})) AS skill
+  FROM extract_pieces LEFT JOIN skill_aliases a ON a.alias = lower({_strip('piece')})
+  WHERE job_link IS NOT NULL AND coalesce(a.skill, lower({_strip('piece')})) <> ''),
+one_sided AS (
+  SELECT job_link, skill, c.job_link IS NOT NULL AND e.job_link IS NULL AS posting_only,
+         c.job_link IS NULL AND e.job_link IS NOT NULL AS extract_only
+  FROM current_skills c FULL JOIN extract_skills e USING (job_link, skill)),
+lists AS (
+  SELECT job_link, list(skill ORDER BY skill) FILTER (posting_only) AS posting_only,
+         list(skill ORDER BY skill) FILTER (extract_only) AS extract_only
+  FROM one_sided GROUP BY job_link),
+links AS (
+  SELECT job_link, bool_or(posted) AS posted, bool_or(NOT posted) AS extracted
+  FROM (SELECT job_link, true AS posted FROM latest UNION ALL SELECT job_link, false FROM posting_skills)
+  WHERE job_link IS NOT NULL GROUP BY job_link)
+SELECT job_link, CASE WHEN NOT extracted THEN 'no_extract' WHEN NOT posted THEN 'no_posting' ELSE 'differs' END AS status,
+       coalesce(posting_only, []) AS posting_only, coalesce(extract_only, []) AS extract_only
+FROM links LEFT JOIN lists USING (job_link)
+WHERE NOT extracted OR NOT posted OR posting_only IS NOT NULL OR extract_only IS NOT NULL"""
+
 REFERENCE_SQL = {
     "top_job_titles": TOP_JOB_TITLES_SQL,
     "top_companies": TOP_COMPANIES_SQL,
@@ -557,4 +580,5 @@ REFERENCE_SQL = {
     "skill_alias_candidates": SKILL_ALIAS_CANDIDATES_SQL,
     "open_postings_by_day": OPEN_POSTINGS_BY_DAY_SQL,
     "hard_to_fill_titles": HARD_TO_FILL_TITLES_SQL,
+    "reconcile_skills_extract": RECONCILE_SKILLS_EXTRACT_SQL,
 }

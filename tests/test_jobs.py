@@ -73,3 +73,15 @@ def test_a_job_run_again_replaces_its_output(spark, sf0001, odd):
         result = queries.analyze_postings(spark, tables)
         current = current_run(spark, output_folder(spark, "analyze_postings"))
         assert spark.read.parquet(f"{current}/processed_postings").count() == result.count()
+
+
+def test_reconciliation_counts_links_that_agree_too(spark, sf0001):
+    found = queries.reconcile_skills_extract(spark, sf0001)
+    run = current_run(spark, output_folder(spark, "reconcile_skills_extract"))
+    counts = {r.status: r.links for r in spark.read.parquet(f"{run}/reports/links_per_status").collect()}
+    agreeing = counts.pop("agrees")
+    assert agreeing > 0 and counts == {r.status: r["count"] for r in found.groupBy("status").count().collect()}
+    links = queries.latest_postings(spark, sf0001).select("job_link").union(
+        queries.read_posting_skills(spark, sf0001).select("job_link")
+    )
+    assert agreeing + found.count() == links.distinct().where("job_link IS NOT NULL").count()
