@@ -14,8 +14,8 @@ LINE_END = r"(?<=\n)|(?<=[.!?] )"
 LEADING_TOKENS = 3
 # A whole token with a digit; it can only start where a token starts.
 VARIABLE_TOKEN = r"(?<!\S)[^\s\d]*+\d\S*+"
-# From this many tokens on, half a line is specific enough to recognise it by.
-HALVES_FROM = 16
+# A template needs this many fixed tokens, or all tokens of a shorter line.
+FIXED_TOKENS = 8
 # Words of at least this many characters tell documents apart.
 TELLING_WORD = 8
 SKETCHED_WORDS = 128
@@ -26,29 +26,46 @@ def split_lines(text: Column) -> Column:
     return F.split(text, LINE_END)
 
 
-def templates(line: Column, min_tokens: int) -> Column:
-    """Hashes of the templates a line falls under; none for fewer than ``min_tokens`` tokens.
-
-    The tree has a fixed depth: the number of tokens, then the first tokens, then
-    what the line's variable fields leave. Tokens with digits are always variable.
-    A longer line also falls under the templates in which its last half, or the
-    middle between its first tokens and its last half, is variable.
-    """
+def masked_tokens(line: Column) -> Column:
+    """The line's tokens, with one common mark for every token that has a digit."""
     bare = F.btrim(line, F.lit(" \t\r\n"))
     # Most lines have no digit, and looking for one is far cheaper than replacing.
-    masked = F.when(line.rlike(r"\d"), F.regexp_replace(bare, VARIABLE_TOKEN, "<*>")).otherwise(bare)
-
-    def leaves(t: Column) -> Column:
-        half = F.floor(F.size(t) / 2).cast("int")
-        leading = F.slice(t, 1, LEADING_TOKENS)
-        whole = F.xxhash64(F.size(t), leading, F.lit("whole"), t)
-        first = F.xxhash64(F.size(t), leading, F.lit("first"), F.slice(t, F.lit(1), half))
-        last = F.xxhash64(F.size(t), leading, F.lit("last"), F.slice(t, half + 1, F.size(t)))
-        return F.when(F.size(t) >= HALVES_FROM, F.array(whole, first, last)).when(
-            F.size(t) >= min_tokens, F.array(whole)
-        )
+    return F.split(F.when(line.rlike(r"\d"), F.regexp_replace(bare, VARIABLE_TOKEN, "<*>")).otherwise(bare), " ")
+
 
-    return evaluated_once(F.split(masked, " "), leaves)
+def tree_node(tokens: Column) -> Column:
+    """The node of the template tree that a line falls under: its token count, then its leading tokens."""
+    return F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING_TOKENS))
+
+
+def line_templates(lines: DataFrame, min_documents: int) -> DataFrame:
+    """The ``template`` of each ``line_key``, for ``lines`` with ``node``, ``tokens`` and ``sketch``.
+
+    Within a node, a token is fixed if at least ``min_documents`` different texts have it
+    at its position. All other positions are variable, so "posted by Ann for the team" and
+    "posted by Bob for the team" share a template. At least half of a line's tokens must be
+    fixed, and no fewer than ``FIXED_TOKENS``, or all in a shorter line; other lines have no
+    template. A name that is itself common enough to be fixed gets a template of its own.
+    """
+    # A very common line is counted once here, however many documents hold it.
+    texts = stored(
+        lines.groupBy("line_key", "node", "tokens").agg(F.count_distinct("sketch").alias("texts")), "line-texts"
+    )
+    places = texts.select(
+        "line_key", "node", "texts", F.size("tokens").alias("length"), F.posexplode("tokens").alias("position", "token")
+    ).select("line_key", "node", "texts", "length", F.xxhash64("node", "position", "token").alias("place"))
+    fixed = stored(
+        places.groupBy("place").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= min_documents).select("place"),
+        "line-fixed-tokens",
+    )
+    enough = F.greatest(F.col("length") / 2, F.least(F.col("length"), F.lit(FIXED_TOKENS)))
+    return (
+        places.join(broadcast_if_small(fixed), "place")
+        .groupBy("line_key", "node", "length")
+        .agg(F.count("*").alias("fixed"), F.bit_xor("place").alias("places"))
+        .where(F.col("fixed") >= enough)
+        .select("line_key", F.xxhash64("node", "places").alias("template"))
+    )
 
 
 def word_sketch(text: Column) -> Column:
@@ -88,7 +105,7 @@ def recurring_templates(lines: DataFrame, min_documents: int) -> DataFrame:
     all of them, and leaves out the templates that have none. So a group of near
     copies gives one witness, whatever its size.
     """
-    texts = stored(lines.select("template", "sketch").distinct(), "line-texts")
+    texts = stored(lines.select("template", "sketch").distinct(), "line-template-texts")
     found = stored(texts.groupBy("template").agg(F.array(F.min("sketch")).alias("witnesses")), "line-witnesses")
     for _ in range(min_documents - 1):
         found = stored(
@@ -114,10 +131,11 @@ def drop_recurring_lines(
     A template recurs if it is in at least ``min_documents`` unrelated documents.
     Copies and near copies of one document count as one, however many there are.
     So copies keep their own text for a later document-level step, but lose a
-    passage that enough other documents hold too.
+    passage that enough other documents hold too. Words that vary from document to
+    document don't hide a template (see ``line_templates``).
 
     All rows and columns are returned. Lines of fewer than ``min_tokens`` tokens
-    stay, as common phrases recur by chance. A document made only of recurring
+    stay, as common phrases recur by chance; so does text written without spaces. A document made only of recurring
     lines keeps an empty text. Null and empty texts stay as they are.
     """
     text = F.col(text_column)
@@ -131,17 +149,34 @@ def drop_recurring_lines(
         )
         .select("doc_id", "text_key", "sketch", F.posexplode_outer("lines").alias("line_no", "line"))
         .select(
-            "doc_id", "text_key", "sketch", "line_no", F.explode_outer(templates(F.col("line"), min_tokens)).alias("template")
+            "doc_id",
+            "text_key",
+            "sketch",
+            "line_no",
+            # A generator, as a filter would otherwise parse every line a second time.
+            F.inline_outer(
+                F.transform(
+                    F.array(masked_tokens(F.col("line"))),
+                    lambda t: F.when(F.size(t) >= min_tokens, F.struct(tree_node(t).alias("node"), t.alias("tokens"))),
+                )
+            ),
         )
-        .where(F.col("template").isNotNull()),
-        "line-templates",
+        .where(F.col("node").isNotNull()),
+        "line-nodes",
     )
-    # Most templates are rare: they go before documents are told apart.
+    # Most nodes hold few lines: they go before tokens are compared and documents told apart.
     frequent = stored(
-        lines.groupBy("template").count().where(F.col("count") >= min_documents).select("template"),
-        "line-frequent",
+        lines.groupBy("node").count().where(F.col("count") >= min_documents).select("node"), "line-frequent"
+    )
+    lines = stored(
+        lines.join(broadcast_if_small(frequent), "node").withColumn("line_key", F.xxhash64("node", "tokens")),
+        "line-candidates",
+    )
+    templates = stored(line_templates(lines, min_documents), "line-templates")
+    lines = stored(
+        lines.select("doc_id", "text_key", "sketch", "line_no", "line_key").join(broadcast_if_small(templates), "line_key"),
+        "line-templated",
     )
-    lines = stored(lines.join(broadcast_if_small(frequent), "template"), "line-candidates")
     recurring = recurring_templates(lines, min_documents)
     dropped = stored(
         lines.join(broadcast_if_small(recurring), "template")

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+from collections import Counter, defaultdict
 
-from hirelens.llm.line_dedup import drop_recurring_lines
+from pyspark.sql import functions as F
+
+from hirelens.llm.line_dedup import drop_recurring_lines, line_templates, tree_node
 
 DOCS = "doc_id long, text string, dropped string, host string"
 
@@ -66,3 +69,42 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     after = [r["text"] for r in drop_recurring_lines(docs).collect()]
     assert sorted(after) == sorted(2 * [t.split("\n")[1] for _, t, _, _ in lines])
     assert drop_recurring_lines(docs.limit(0)).collect() == []
+
+
+def test_lines_with_a_varying_name_go(spark):
+    # Made-up adverts; each has a name, a town and text of its own.
+    random.seed(10)
+    own = lambda: " ".join("".join(random.choices("abcdefghij", k=9)) for _ in range(14)).capitalize() + "."
+    texts = [own() for _ in range(12)]
+    adverts = [f"{text}\nThis advert was posted by {own()[:5]} for the careers team in {own()[:7]} today." for text in texts]
+    # These share length and first words only.
+    clean = [f"{own()}\nThis advert was {own()}" for _ in range(12)]
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(adverts + clean)], DOCS)
+    after = {r["doc_id"]: r["text"] for r in drop_recurring_lines(docs).collect()}
+    assert after == dict(enumerate([f"{text}\n" for text in texts] + clean))
+
+
+def test_templates_match_a_plain_version(spark):
+    random.seed(11)
+    lines = []
+    for text in range(300):
+        length = random.choice([5, 9, 12, 20])
+        varying = random.sample(range(3, length), random.randint(0, length // 2))
+        lines.append((text, [f"w{random.randint(0, 30)}" if i in varying else f"t{i}" for i in range(length)]))
+    lines += lines[:50]
+    texts_at = defaultdict(set)
+    for text, tokens in lines:
+        for place in enumerate(tokens):
+            texts_at[len(tokens), *tokens[:3], *place].add(text)
+    expected = defaultdict(set)
+    for _, tokens in lines:
+        kept = [t if len(texts_at[len(tokens), *tokens[:3], i, t]) >= 5 else None for i, t in enumerate(tokens)]
+        if len(kept) - kept.count(None) >= max(len(kept) / 2, min(len(kept), 8)):
+            expected[tuple(kept)].add(" ".join(tokens))
+    frame = spark.createDataFrame(lines, "sketch long, tokens array<string>").withColumn("node", tree_node(F.col("tokens")))
+    keyed = frame.withColumn("line_key", F.xxhash64("node", "tokens"))
+    found = defaultdict(set)
+    for row in keyed.join(line_templates(keyed, 5), "line_key").collect():
+        found[row.template].add(" ".join(row.tokens))
+    assert Counter(map(frozenset, found.values())) == Counter(map(frozenset, expected.values()))
+    assert len(expected) > 5
