@@ -5,14 +5,22 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.llm.common import broadcast_if_small, drawn
 from hirelens.plans.workspace import stored
 
 # Vectors are indexed in parts of about this many, each a tree of its own.
 VECTORS_PER_PART = 8192
+# Vectors near the same one of these centres share parts. Any centres give right results;
+# good ones let more pairs of parts be skipped. They are chosen from a bounded sample.
+MAX_CENTRES = 256
+SAMPLED_VECTORS = 4096
+# Score of a missing result.
+NONE = np.iinfo(np.int64).min
 LEAF_SIZE = 256
 CHILDREN = 8
 
@@ -73,21 +81,22 @@ def exact_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a @ b.T
 
 
-def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_ids: np.ndarray, k: int):
+def search(
+    queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_ids: np.ndarray, k: int, floor: int = NONE
+):
     """Scores and ids of each query's ``k`` best rows of ``data``, best first.
 
     Both sides are walked together. A pair of nodes is left out if no product of
     their vectors can reach the worst k-th score in the query node. Equal scores
     go to the smaller id; a query never finds its own id. Missing results have
-    id -1.
+    the score ``NONE``. Scores below ``floor`` aren't needed and may be missing.
     """
     query_tree, query_order = build_tree(queries)
     data_tree, data_order = build_tree(data)
     queries, query_ids = queries[query_order], query_ids[query_order]
     data, data_ids = data[data_order], data_ids[data_order]
-    none = np.iinfo(np.int64).min
-    scores = np.full((len(queries), k), none)
-    ids = np.full((len(queries), k), -1)
+    scores = np.full((len(queries), k), NONE)
+    ids = np.zeros((len(queries), k), np.int64)
 
     def reach(q: Node, d: Node) -> float:
         most = q.centre @ d.centre + q.norm * d.radius + q.radius * d.norm + q.radius * d.radius
@@ -96,11 +105,11 @@ def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_id
     def compare(q: Node, d: Node) -> None:
         found = exact_products(queries[q.start : q.end], data[d.start : d.end])
         own = query_ids[q.start : q.end, None] == data_ids[None, d.start : d.end]
-        found = np.where(own, none, found)
+        found = np.where(own, NONE, found)
         rows = np.flatnonzero((found >= scores[q.start : q.end, -1:]).any(axis=1))
         all_scores = np.concatenate((scores[q.start + rows], found[rows]), axis=1)
         new_ids = np.broadcast_to(data_ids[d.start : d.end], found[rows].shape)
-        all_ids = np.concatenate((ids[q.start + rows], np.where(own[rows], -1, new_ids)), axis=1)
+        all_ids = np.concatenate((ids[q.start + rows], new_ids), axis=1)
         best = np.lexsort((all_ids, ~all_scores), axis=1)[:, :k]  # ~x falls as x rises, without overflow
         scores[q.start + rows] = np.take_along_axis(all_scores, best, axis=1)
         ids[q.start + rows] = np.take_along_axis(all_ids, best, axis=1)
@@ -108,7 +117,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_id
     pairs = [(reach(query_tree, data_tree), query_tree, data_tree)]
     while pairs:
         most, q, d = pairs.pop()
-        if most < scores[q.start : q.end, -1].min():
+        if most < max(floor, scores[q.start : q.end, -1].min()):
             continue
         if not q.children and not d.children:
             compare(q, d)
@@ -129,10 +138,13 @@ def _search_pair(k: int):
 
         query_ids, queries = side("queries")
         data_ids, data = side("data")
-        query_ids, scores, ids = search(queries, query_ids, data, data_ids, k)
-        found = ids.ravel() >= 0
+        floor = pair["floor"][0].as_py()
+        query_ids, scores, ids = search(queries, query_ids, data, data_ids, k, floor)
+        found = scores.ravel() > NONE
         return pa.table(
             {
+                "queries_part": np.full(found.sum(), pair["queries_part"][0].as_py()),
+                "worst": np.full(found.sum(), scores[:, -1].min()),
                 "query_id": np.repeat(query_ids, k)[found],
                 "vec_id": ids.ravel()[found],
                 "score": scores.ravel()[found],
@@ -142,6 +154,83 @@ def _search_pair(k: int):
     return run
 
 
+def spread_out(vectors: np.ndarray, most: int) -> np.ndarray:
+    """Up to ``most`` of the vectors, each picked as the farthest from those before it."""
+    picked = vectors[:1]
+    distance = ((vectors - picked) ** 2).sum(axis=1)
+    while len(picked) < most and distance.any():
+        farthest = vectors[distance.argmax()]
+        picked = np.vstack((picked, farthest))
+        distance = np.minimum(distance, ((vectors - farthest) ** 2).sum(axis=1))
+    return picked
+
+
+def near_centres(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with the ``cell`` of their nearest centre and the ``distance`` to it, and the centres.
+
+    Centres are the top level of the cover tree over a sample of the rows. A length of
+    which none was drawn has a single cell around zero and no row among the centres.
+    """
+    sample: dict[int, list] = {}
+    for (vector,) in drawn(rows, SAMPLED_VECTORS, "vec_id").select("vector").limit(SAMPLED_VECTORS).collect():
+        sample.setdefault(len(vector), []).append(vector)
+    by_length = {length: spread_out(np.array(same, float), MAX_CENTRES) for length, same in sample.items()}
+
+    @F.pandas_udf("cell int, distance double")
+    def nearest(vectors: pd.Series) -> pd.DataFrame:
+        found = pd.DataFrame({"cell": 0, "distance": 0.0}, index=vectors.index)
+        for length, same in vectors.groupby(vectors.map(len)):
+            points = np.stack(same.to_list()).astype(np.float64)
+            centres = by_length.get(length, np.zeros((1, length)))
+            cell = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+            found.loc[same.index, "cell"] = cell
+            found.loc[same.index, "distance"] = np.sqrt(((points - centres[cell]) ** 2).sum(axis=1))
+        return found
+
+    centres = [(length, cell, c) for length, same in by_length.items() for cell, c in enumerate(same.tolist())]
+    return (
+        rows.withColumn("dimensions", F.size("vector")).withColumn("near", nearest("vector")).select("*", "near.*").drop("near"),
+        rows.sparkSession.createDataFrame(centres, "dimensions int, cell int, centre array<double>"),
+    )
+
+
+def in_parts(side: DataFrame, name: str) -> DataFrame:
+    """The vectors of each cell in parts of about ``VECTORS_PER_PART``; repeated rows count once."""
+    cells = side.groupBy("dimensions", "cell").agg((1 + F.floor(F.count("*") / VECTORS_PER_PART)).alias("slices"))
+    return stored(
+        side.join(broadcast_if_small(stored(cells, "topk-cells")), ["dimensions", "cell"])
+        .groupBy("dimensions", "cell", F.pmod(F.xxhash64("vec_id"), "slices").alias("slice"))
+        .agg(F.collect_set(F.struct("vec_id", "vector")).alias(name), F.max("distance").alias("radius"))
+        .withColumn(f"{name}_part", F.monotonically_increasing_id()),
+        f"topk-{name}",
+    )
+
+
+def pairs_of_parts(queries: DataFrame, data: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each part of queries with each part of data: its ``typical`` product and the highest it can ``reach``."""
+    zero = F.array().cast("array<double>")
+    dot = lambda a, b: F.aggregate(
+        F.zip_with(a, b, lambda x, y: F.coalesce(x * y, F.lit(0.0))), F.lit(0.0), lambda total, x: total + x
+    )
+
+    def balls(parts: DataFrame, name: str) -> DataFrame:
+        around = F.coalesce("centre", zero)
+        ball = F.struct(around.alias("centre"), F.sqrt(dot(around, around)).alias("norm"), "radius")
+        return parts.join(F.broadcast(centres), ["dimensions", "cell"], "left").select(
+            "dimensions", f"{name}_part", ball.alias(f"{name}_ball")
+        )
+
+    q, d = F.col("queries_ball"), F.col("data_ball")
+    most = (
+        F.col("typical") + q["norm"] * d["radius"] + q["radius"] * d["norm"] + q["radius"] * d["radius"]
+    )
+    # Only the balls meet here; vectors follow for the pairs that are searched.
+    pairs = balls(queries, "queries").join(balls(data, "data"), "dimensions")
+    return pairs.withColumn("typical", dot(q["centre"], d["centre"])).select(
+        "queries_part", "data_part", "typical", (most + F.abs(most) * 1e-9 + 1).alias("reach")
+    )
+
+
 def top_k_by_product(
     vectors: DataFrame,
     is_query: Column,
@@ -159,7 +248,10 @@ def top_k_by_product(
 
     Vectors that are null or hold a null or non-finite component take no part,
     nor do rows with a null id. Vectors of different lengths are never compared.
-    Ids are not negative and unique.
+    Repeated rows count once. Otherwise an id belongs to one vector.
+
+    Each part of the queries is first searched against the part of the data with the
+    highest typical product. Its worst k-th score then rules out other parts as a whole.
     """
     x = F.col(vector_column)
     finite = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf")))
@@ -174,20 +266,36 @@ def top_k_by_product(
         "topk-vectors",
     )
 
-    def parts(side: DataFrame, name: str) -> DataFrame:
-        count = 1 + side.count() // VECTORS_PER_PART
+    rows, centres = near_centres(rows)
+    rows = stored(rows, "topk-cells-of-vectors")
+    queries, data = in_parts(rows.where("is_query"), "queries"), in_parts(rows, "data")
+
+    def searched(pairs: DataFrame) -> DataFrame:
         return stored(
-            side.groupBy(
-                F.size("vector").alias("dimensions"), F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias(f"{name}_part")
-            ).agg(F.collect_list(F.struct("vec_id", "vector")).alias(name)),
-            f"topk-{name}",
+            pairs.join(queries.select("queries_part", "queries"), "queries_part")
+            .join(data.select("data_part", "data"), "data_part")
+            .groupBy("queries_part", "data_part")
+            .applyInArrow(_search_pair(k), "queries_part long, worst long, query_id long, vec_id long, score long"),
+            "topk-found",
         )
 
     # A stated set of queries against all vectors, part by part.
-    pairs = parts(rows.where("is_query"), "queries").join(parts(rows, "data"), "dimensions")
-    found = pairs.groupBy("dimensions", "queries_part", "data_part").applyInArrow(
-        _search_pair(k), "query_id long, vec_id long, score long"
+    pairs = stored(pairs_of_parts(queries, data, centres), "topk-pairs")
+    first = stored(
+        pairs.groupBy("queries_part").agg(F.max_by("data_part", F.struct("typical", "data_part")).alias("data_part")),
+        "topk-first-pairs",
+    )
+    none = F.lit(int(NONE))
+    found = searched(first.withColumn("floor", none))
+    floors = found.groupBy("queries_part").agg(F.max("worst").alias("floor"))
+    others = (
+        pairs.join(first, ["queries_part", "data_part"], "left_anti")
+        .join(floors, "queries_part", "left")
+        .withColumn("floor", F.coalesce("floor", none))
+        .where(F.col("reach") >= F.col("floor"))
+        .select("queries_part", "data_part", "floor")
     )
+    found = found.union(searched(others)).select("query_id", "vec_id", "score")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(best_first))

@@ -33,7 +33,9 @@ def test_matches_all_products(spark, monkeypatch):
     rows += [(300 + i, rows[7][1]) for i in range(20)]  # ties
     rows += [(400, None), (401, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (405, [math.nan] * 6), (410, [math.inf] * 6), (415, [1.0, 2.0])]
     rows += [(420, [3.0, -2.0]), (425, []), (430, [1e6] * 6)]
-    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>").withColumn("score", F.lit("extra"))
+    rows += [(-5, [9e5] * 6), (-7, [2e6] * 6), (-1, [1e6] * 6)]
+    repeated = rows + rows[:40] * 3 + rows[-3:]
+    vectors = spark.createDataFrame(repeated, "vec_id long, embedding array<float>").withColumn("score", F.lit("extra"))
     found = top_k_by_product(vectors, F.col("vec_id") % 5 == 0).collect()
     assert sorted((r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in found) == plain_search(rows, 5)
     assert top_k_by_product(vectors.limit(0), F.col("vec_id") % 5 == 0).collect() == []
@@ -62,3 +64,21 @@ def test_trees_cover_their_vectors_and_prune():
     best = np.sort(np.where(np.eye(400, 8000, dtype=bool), -(2**62), vectors[:400] @ vectors.T), axis=1)[:, :-4:-1]
     assert sorted(map(tuple, scores.tolist())) == sorted(map(tuple, best.tolist()))
     assert sum(compared) < 0.5 * 400 * 8000
+
+
+def test_pairs_of_parts_are_skipped_for_clustered_vectors(spark, monkeypatch):
+    monkeypatch.setattr(topk, "VECTORS_PER_PART", 40)
+    searched = []
+    stored = topk.stored
+    monkeypatch.setattr(topk, "stored", lambda df, job: searched.append((job, stored(df, job))) or searched[-1][1])
+    monkeypatch.setattr(topk, "MAX_CENTRES", 12)
+    rng = np.random.default_rng(5)
+    centres = np.eye(8) * 10
+    rows = [(i, (centres[i % 8] + rng.normal(size=8) * 0.05).tolist()) for i in range(800)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_k_by_product(vectors, F.col("vec_id") % 5 == 0).collect()
+    assert sorted((r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in found) == plain_search(rows, 5)
+    pairs = next(table for job, table in searched if job == "topk-pairs")
+    results = sum(table.count() for job, table in searched if job == "topk-found")
+    parts_of_data = pairs.select("data_part").distinct().count()
+    assert results < 0.5 * 160 * parts_of_data * 5  # each query would find five in every part
