@@ -168,13 +168,15 @@ def spread_out(vectors: np.ndarray, most: int) -> np.ndarray:
 def near_centres(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``rows`` with the ``cell`` of their nearest centre and the ``distance`` to it, and the centres.
 
-    Centres are the top level of the cover tree over a sample of the rows. A length of
-    which none was drawn has a single cell around zero and no row among the centres.
+    Centres are the top level of the cover tree over a sample of the rows, one for each
+    ``VECTORS_PER_PART`` rows up to ``MAX_CENTRES``, so that cells fill their parts. A length
+    of which none was drawn has a single cell around zero and no row among the centres.
     """
+    most = min(MAX_CENTRES, 1 + rows.count() // VECTORS_PER_PART)
     sample: dict[int, list] = {}
     for (vector,) in drawn(rows, SAMPLED_VECTORS, "vec_id").select("vector").limit(SAMPLED_VECTORS).collect():
         sample.setdefault(len(vector), []).append(vector)
-    by_length = {length: spread_out(np.array(same, float), MAX_CENTRES) for length, same in sample.items()}
+    by_length = {length: spread_out(np.array(same, float), most) for length, same in sample.items()}
 
     @F.pandas_udf("cell int, distance double")
     def nearest(vectors: pd.Series) -> pd.DataFrame:
@@ -194,38 +196,42 @@ def near_centres(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def dot(a: Column, b: Column) -> Column:
+    """Inner product of two arrays; a shorter one is filled up with zeros."""
+    products = F.zip_with(a, b, lambda x, y: F.coalesce(x * y, F.lit(0.0)))
+    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
+
+
 def in_parts(side: DataFrame, name: str) -> DataFrame:
-    """The vectors of each cell in parts of about ``VECTORS_PER_PART``; repeated rows count once."""
+    """The vectors of each cell in parts of about ``VECTORS_PER_PART``, with the part's ball.
+
+    Repeated rows count once.
+    """
+    placed, centres = near_centres(side)
+    side = stored(placed, "topk-cells-of-vectors")
     cells = side.groupBy("dimensions", "cell").agg((1 + F.floor(F.count("*") / VECTORS_PER_PART)).alias("slices"))
+    around = F.coalesce("centre", F.array().cast("array<double>"))
     return stored(
         side.join(broadcast_if_small(stored(cells, "topk-cells")), ["dimensions", "cell"])
         .groupBy("dimensions", "cell", F.pmod(F.xxhash64("vec_id"), "slices").alias("slice"))
         .agg(F.collect_set(F.struct("vec_id", "vector")).alias(name), F.max("distance").alias("radius"))
-        .withColumn(f"{name}_part", F.monotonically_increasing_id()),
+        .join(F.broadcast(centres), ["dimensions", "cell"], "left")
+        .select(
+            "dimensions",
+            F.monotonically_increasing_id().alias(f"{name}_part"),
+            F.struct(around.alias("centre"), F.sqrt(dot(around, around)).alias("norm"), "radius").alias(f"{name}_ball"),
+            name,
+        ),
         f"topk-{name}",
     )
 
 
-def pairs_of_parts(queries: DataFrame, data: DataFrame, centres: DataFrame) -> DataFrame:
+def pairs_of_parts(queries: DataFrame, data: DataFrame) -> DataFrame:
     """Each part of queries with each part of data: its ``typical`` product and the highest it can ``reach``."""
-    zero = F.array().cast("array<double>")
-    dot = lambda a, b: F.aggregate(
-        F.zip_with(a, b, lambda x, y: F.coalesce(x * y, F.lit(0.0))), F.lit(0.0), lambda total, x: total + x
-    )
-
-    def balls(parts: DataFrame, name: str) -> DataFrame:
-        around = F.coalesce("centre", zero)
-        ball = F.struct(around.alias("centre"), F.sqrt(dot(around, around)).alias("norm"), "radius")
-        return parts.join(F.broadcast(centres), ["dimensions", "cell"], "left").select(
-            "dimensions", f"{name}_part", ball.alias(f"{name}_ball")
-        )
-
     q, d = F.col("queries_ball"), F.col("data_ball")
-    most = (
-        F.col("typical") + q["norm"] * d["radius"] + q["radius"] * d["norm"] + q["radius"] * d["radius"]
-    )
+    most = F.col("typical") + q["norm"] * d["radius"] + q["radius"] * d["norm"] + q["radius"] * d["radius"]
     # Only the balls meet here; vectors follow for the pairs that are searched.
-    pairs = balls(queries, "queries").join(balls(data, "data"), "dimensions")
+    pairs = queries.drop("queries").join(data.drop("data"), "dimensions")
     return pairs.withColumn("typical", dot(q["centre"], d["centre"])).select(
         "queries_part", "data_part", "typical", (most + F.abs(most) * 1e-9 + 1).alias("reach")
     )
@@ -266,8 +272,6 @@ def top_k_by_product(
         "topk-vectors",
     )
 
-    rows, centres = near_centres(rows)
-    rows = stored(rows, "topk-cells-of-vectors")
     queries, data = in_parts(rows.where("is_query"), "queries"), in_parts(rows, "data")
 
     def searched(pairs: DataFrame) -> DataFrame:
@@ -280,7 +284,7 @@ def top_k_by_product(
         )
 
     # A stated set of queries against all vectors, part by part.
-    pairs = stored(pairs_of_parts(queries, data, centres), "topk-pairs")
+    pairs = stored(pairs_of_parts(queries, data), "topk-pairs")
     first = stored(
         pairs.groupBy("queries_part").agg(F.max_by("data_part", F.struct("typical", "data_part")).alias("data_part")),
         "topk-first-pairs",

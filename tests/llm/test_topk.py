@@ -67,11 +67,10 @@ def test_trees_cover_their_vectors_and_prune():
 
 
 def test_pairs_of_parts_are_skipped_for_clustered_vectors(spark, monkeypatch):
-    monkeypatch.setattr(topk, "VECTORS_PER_PART", 40)
+    monkeypatch.setattr(topk, "VECTORS_PER_PART", 16)
     searched = []
     stored = topk.stored
     monkeypatch.setattr(topk, "stored", lambda df, job: searched.append((job, stored(df, job))) or searched[-1][1])
-    monkeypatch.setattr(topk, "MAX_CENTRES", 12)
     rng = np.random.default_rng(5)
     centres = np.eye(8) * 10
     rows = [(i, (centres[i % 8] + rng.normal(size=8) * 0.05).tolist()) for i in range(800)]
