@@ -23,7 +23,7 @@ from hirelens.plans.workspace import stored
 
 VECTORS_PER_PART = 4096
 CODES = 6  # per vector; together they leave about 2% of its length
-ANCHORS_AT_ONCE = 128  # compared with one part in one step, to bound the memory
+ANCHORS_AT_ONCE = 16  # compared with one part in one step, so that the figures stay in the processor's cache
 ANY_SCORE = 2**62
 
 PART_COLUMNS = (
@@ -92,14 +92,17 @@ class Part:
 
 def intervals(anchors: Part, rows: Part, some: slice) -> tuple[np.ndarray, np.ndarray]:
     """Lowest and highest possible inner product of some anchors with all rows."""
-    estimate = np.zeros((len(anchors.ids[some]), len(rows.ids)))
-    width = 64 * anchors.bits.shape[2]
+    words = anchors.bits.shape[2]
+    anchor_bits, row_bits = anchors.bits[some].view(np.uint64), np.ascontiguousarray(rows.bits.transpose(1, 2, 0)).view(np.uint64)
+    row_alignment = np.ascontiguousarray(rows.alignment.T)
+    # Codes with d of w bits differing have the product w - 2d.
+    estimate = 64 * words * np.outer(anchors.alignment[some].sum(axis=1), row_alignment.sum(axis=0))
     for i in range(CODES):
+        differing = np.zeros_like(estimate)
         for j in range(CODES):
-            differing_bits = (anchors.bits[some, None, i] ^ rows.bits[None, :, j]).view(np.uint64)
-            differing = np.bitwise_count(differing_bits).sum(axis=2, dtype=np.int64)
-            weights = anchors.alignment[some, None, i] * rows.alignment[None, :, j]
-            estimate += weights * (width - 2 * differing)
+            for word in range(words):
+                differing += np.bitwise_count(anchor_bits[:, i, word, None] ^ row_bits[j, word]) * row_alignment[j]
+        estimate -= 2 * anchors.alignment[some, i, None] * differing
     # a.b - a'.b' = a'.(b - b') + (a - a').b for the coded vectors a' and b', whose lengths are at most |a| + |a - a'|.
     length, rest = anchors.length[some, None], anchors.rest[some, None]
     error = (length + rest) * rows.rest + rest * rows.length
@@ -152,27 +155,38 @@ def _encoded_part(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
     )
 
 
-def _in_parts(rows: DataFrame, prefix: str) -> tuple[DataFrame, int]:
-    """``rows`` encoded in parts of about ``VECTORS_PER_PART``, one row each, and the number of parts."""
+def _in_parts(rows: DataFrame, prefix: str) -> DataFrame:
+    """``rows`` encoded in parts of about ``VECTORS_PER_PART``, one row each."""
     count = 1 + rows.count() // VECTORS_PER_PART
     grouped = rows.groupBy(F.size("vector").alias("dimensions"), F.pmod(F.xxhash64("id"), F.lit(count)).alias("part"))
     parts = stored(grouped.applyInArrow(_encoded_part, PART_COLUMNS), f"negatives-{prefix}")
     own_names = {name: f"{prefix}_{name}" for name in parts.columns if name != "dimensions"}
-    return parts.withColumnsRenamed(own_names), count
+    return parts.withColumnsRenamed(own_names)
 
 
-def _search(anchors: DataFrame, parts: DataFrame, count: int, k: int, same_label: bool) -> DataFrame:
+def pairs_of_parts(anchors: DataFrame, rows: DataFrame) -> DataFrame:
+    """Every part of the anchors with every part of the rows of the same length, one row each.
+
+    The numbers of the parts are paired first and vectors follow by number. So a side that is
+    small enough to be sent to every task is sent once, not once for each part it meets.
+    """
+    numbers = stored(
+        anchors.select("dimensions", "anchors_part").join(rows.select("dimensions", "rows_part"), "dimensions"),
+        "negatives-pairs",
+    )
+    return numbers.join(rows, ["dimensions", "rows_part"]).join(anchors, ["dimensions", "anchors_part"])
+
+
+def _search(anchors: DataFrame, parts: DataFrame, k: int, same_label: bool) -> DataFrame:
     """The ``k`` best rows per anchor and range: ``anchor_id, range, id, score, rank``."""
 
     def compare(pair: pa.Table) -> pa.Table:
         found = find_in_ranges(Part.read(pair, "anchors"), Part.read(pair, "rows"), k, same_label)
         return pa.table(dict(zip(("anchor_id", "range", "id", "score"), found)))
 
-    # Every part of the rows meets every part of the anchors; each pair is a task's work of bounded size.
-    anchor_parts, _ = _in_parts(anchors, "anchors")
-    everywhere = anchor_parts.withColumn("rows_part", F.explode(F.sequence(F.lit(0), F.lit(count - 1)).cast("array<long>")))
+    # Each pair of parts is a task's work of bounded size.
     found = (
-        everywhere.join(parts, ["dimensions", "rows_part"])
+        pairs_of_parts(_in_parts(anchors, "anchors"), parts)
         .groupBy("dimensions", "rows_part", "anchors_part")
         .applyInArrow(compare, "anchor_id long, range long, id long, score long")
     )
@@ -216,10 +230,10 @@ def mine_hard_negatives(
     by_id = known.select(F.col(id_column).cast("long").alias("id"), row.alias("row")).groupBy("id").agg(F.min("row").alias("row"))
     rows = stored(by_id.select("id", "row.*"), "negatives-rows")
     any_score = {"lowest": F.array(F.lit(-ANY_SCORE)), "highest": F.array(F.lit(ANY_SCORE))}
-    parts, count = _in_parts(rows.withColumns(any_score), "rows")
+    parts = _in_parts(rows.withColumns(any_score), "rows")
 
     anchors = rows.where("is_anchor").drop("is_anchor")
-    near = _search(anchors.withColumns(any_score), parts, count, positives, same_label=True)
+    near = _search(anchors.withColumns(any_score), parts, positives, same_label=True)
     near = stored(
         near.select("anchor_id", F.col("rank").alias("range"), F.col("id").alias("positive_id"), F.col("score").alias("positive_score")),
         "negatives-positives",
@@ -237,7 +251,7 @@ def mine_hard_negatives(
         F.array(*[F.coalesce(f"{n}_lowest", F.lit(1)) for n in range(1, positives + 1)]).alias("lowest"),
         F.array(*[F.coalesce(f"{n}_highest", F.lit(0)) for n in range(1, positives + 1)]).alias("highest"),
     )
-    far = _search(anchors.join(limits, "id"), parts, count, negatives, same_label=False)
+    far = _search(anchors.join(limits, "id"), parts, negatives, same_label=False)
     return far.join(near, ["anchor_id", "range"]).select(
         "anchor_id",
         "positive_id",

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from hirelens.llm import hard_negatives
-from hirelens.llm.hard_negatives import Part, encode, intervals, mine_hard_negatives
+from hirelens.llm.hard_negatives import Part, encode, intervals, mine_hard_negatives, pairs_of_parts
 
 
 def plain_search(rows):
@@ -57,3 +57,15 @@ def test_intervals_hold_the_products_and_leave_most_rows_out():
     assert (low <= products).all() and (products <= high).all()
     tenth = np.sort(low, axis=1)[:, -10:-9]
     assert (high >= tenth).mean() < 0.1
+
+
+def test_a_part_is_sent_to_tasks_once_however_many_parts_it_meets(spark, scratch):
+    def parts(name, count):
+        rows = spark.range(count).select(F.lit(4).alias("dimensions"), F.col("id").alias(f"{name}_part"), F.array(F.rand(1)).alias(name))
+        rows.write.parquet(f"{scratch}/{name}")
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    pairs = pairs_of_parts(parts("anchors", 3), parts("rows", 40))
+    assert pairs.select("anchors_part", "rows_part").distinct().count() == pairs.count() == 120
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan  # which would copy a part's vectors before they are sent
