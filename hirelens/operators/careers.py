@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.skills import SkillNormalizer
@@ -12,8 +12,8 @@ from hirelens.operators.skills import skills_for_title
 from hirelens.operators.titles import named_rows, top_names
 from hirelens.plans.workspace import stored
 
-# Up to this many wishes (a seeker and one skill, under 200 bytes) are sent to every task.
-MAX_BROADCAST_WISHES = 200_000
+# Up to this many different skills that seekers wish for are kept as bits of a posting.
+MAX_SKILL_BITS = 1_000
 
 
 def usual_skills(cleaned: DataFrame, normalizer: SkillNormalizer, k: int = 10) -> DataFrame:
@@ -36,32 +36,74 @@ def match_seekers_to_postings(
     ``seekers`` has ``seeker`` and ``skills`` (distinct normalised skills). ``fit``
     is the number of shared skills divided by that of all skills either side has;
     ties go to the smaller link, and postings that share nothing are left out.
-    ``current`` has one row per link, as ``latest_per_link`` gives it. A posting's
-    skills then lie in one task, which counts those it shares with each seeker
-    and keeps the best postings, so few rows are shuffled. With too many seekers to
-    send to every task, both sides are shuffled by skill first.
+    ``current`` has one row per link, as ``latest_per_link`` gives it.
+
+    Most postings share some skill with most seekers. So the skills that seekers wish for
+    become bits, and a posting is compared with a seeker by counting the bits both have. Fits are
+    first only counted, which tells the least one among a seeker's ``k`` best, and only
+    postings that reach it are sorted. With too many different wishes for that, postings
+    and seekers are brought together by skill.
     """
+    posting = ["job_link", "job_title", "company"]
+    offered = stored(
+        normalizer.with_skill_set(current.select(*posting, "job_skills")).select(
+            *posting, "skill_set", F.size("skill_set").alias("offers")
+        ),
+        "offered-skills",
+    )
+    offers = offered.select("job_link", "offers", F.explode("skill_set").alias("skill"))
     wanted = stored(
         seekers.select("seeker", F.size("skills").alias("wishes"), F.explode("skills").alias("skill")), "seeker-wishes"
     )
-    if wanted.count() <= MAX_BROADCAST_WISHES:
-        wanted = F.broadcast(wanted)
-    offered = normalizer.with_skill_set(current.select("job_link", "job_title", "company", "job_skills"))
-    posting = ["job_link", "job_title", "company", "offers"]
-    fits = (
-        offered.withColumn("offers", F.size("skill_set"))
-        # An inner explode would work out every skill set twice, to leave out empty ones first.
-        .select(*posting, F.explode_outer("skill_set").alias("skill"))
-        .join(wanted, "skill")
-        .groupBy("seeker", "wishes", *posting)
-        .agg(F.count("*").cast("int").alias("shared"))
-        .withColumn("fit", F.col("shared") / (F.col("offers") + F.col("wishes") - F.col("shared")))
-    )
-    return top_k_per_group(fits, ["seeker"], "fit", ["job_link"], k).select(
+    fit = F.col("shared") / (F.col("offers") + F.col("wishes") - F.col("shared"))
+    skills = [row["skill"] for row in wanted.select("skill").distinct().limit(MAX_SKILL_BITS + 1).collect()]
+    if 0 < len(skills) <= MAX_SKILL_BITS:
+        bits = [(skill, i // 63, 1 << i % 63) for i, skill in enumerate(skills)]
+        bits = F.broadcast(wanted.sparkSession.createDataFrame(bits, "skill string, word int, bit long"))
+        words = range(-(-len(skills) // 63))
+
+        def with_bits(rows: DataFrame, side: str, *key: str) -> DataFrame:
+            own = [F.coalesce(F.bit_or(F.when(F.col("word") == w, F.col("bit"))), F.lit(0)).alias(f"{side}{w}") for w in words]
+            return stored(rows.join(bits, "skill").groupBy(*key).agg(*own), f"{side}-bits")
+
+        shared = sum((F.bit_count(F.col(f"offer{w}").bitwiseAND(F.col(f"wish{w}"))) for w in words), F.lit(0))
+        pairs = (
+            with_bits(offers, "offer", "job_link", "offers")
+            .join(F.broadcast(with_bits(wanted, "wish", "seeker", "wishes")))
+            .select("seeker", "wishes", "job_link", "offers", shared.alias("shared"))
+            .where("shared > 0")
+        )
+        counts = pairs.groupBy("seeker", "wishes", "offers", "shared").agg(F.count("*").alias("postings"))
+        least = stored(least_fits(counts.withColumn("fit", fit), k), "least-fits").withColumnRenamed("seeker", "of")
+        fits = pairs.withColumn("fit", fit).join(
+            F.broadcast(least), F.col("seeker").eqNullSafe(F.col("of")) & (F.col("fit") >= F.col("least_fit"))
+        )
+    else:
+        fits = (
+            offers.join(wanted, "skill")
+            .groupBy("seeker", "wishes", "job_link", "offers")
+            .agg(F.count("*").cast("int").alias("shared"))
+            .withColumn("fit", fit)
+        )
+    best = top_k_per_group(fits.select("seeker", "job_link", "shared", "fit"), ["seeker"], "fit", ["job_link"], k)
+    return best.join(offered.select(*posting), "job_link").select(
         "seeker", "rank", "job_link", "job_title", "company", "shared", "fit"
     )
 
 
+def least_fits(counts: DataFrame, k: int) -> DataFrame:
+    """Per seeker, the ``least_fit`` among the ``k`` best, from the number of ``postings`` with each ``fit``."""
+    best_first = Window.partitionBy("seeker").orderBy(F.desc("fit")).rowsBetween(Window.unboundedPreceding, -1)
+    better = F.coalesce(F.sum("postings").over(best_first), F.lit(0))
+    return (
+        counts.groupBy("seeker", "fit").agg(F.sum("postings").alias("postings"))
+        .withColumn("better", better)
+        .where(F.col("better") < k)
+        .groupBy("seeker")
+        .agg(F.min("fit").alias("least_fit"))
+    )
+
+
 def seekers_by_name(cleaned: DataFrame, normalizer: SkillNormalizer, names: int = 100) -> DataFrame:
     """One seeker for each of the most frequent job names, with the name's usual skills."""
     top = top_names(cleaned, names).select("job_name")

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from hirelens.functions.skills import SkillNormalizer
-from hirelens.operators.careers import match_seekers_to_postings
+from hirelens.operators import careers
+from hirelens.operators.careers import least_fits, match_seekers_to_postings
 
 
-def test_best_postings_equal_a_plain_count(spark):
+@pytest.mark.parametrize("bits", [1_000, 5])
+def test_best_postings_equal_a_plain_count(spark, monkeypatch, bits):
+    monkeypatch.setattr(careers, "MAX_SKILL_BITS", bits)
     random.seed(3)
     skills = [f"skill {i}" for i in range(12)]
     # Made-up postings and seekers; repeats, case and empty items don't count.
@@ -39,3 +44,12 @@ def test_best_postings_equal_a_plain_count(spark):
         SkillNormalizer(None),
     )
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_only_fits_among_the_best_are_kept(spark):
+    counts = spark.createDataFrame(
+        [("a", 1.0, 2), ("a", 0.5, 3), ("a", 0.5, 4), ("a", 0.2, 9000), ("b", 0.1, 1), ("c", 0.9, 10), ("c", 0.8, 5)],
+        "seeker string, fit double, postings long",
+    )
+    found = {row["seeker"]: row["least_fit"] for row in least_fits(counts, 9).collect()}
+    assert found == {"a": 0.5, "b": 0.1, "c": 0.9}
