@@ -7,7 +7,7 @@ counting:
 * cleaning appends to a Parquet file sink, which commits each batch exactly
   once through its own metadata log;
 * all others merge each batch into a ``PartedTable``, which readers find complete
-  at any moment. A batch rewrites only the parts it has rows for, and one that comes
+  at any moment. A batch adds its rows to their parts, and one that comes
   again after a failure changes nothing.
 """
 
