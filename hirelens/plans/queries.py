@@ -198,15 +198,21 @@ def latest_postings(spark: SparkSession, root: str) -> DataFrame:
     return history.latest_per_link(read_postings(spark, root))
 
 
+def _comparable(spark: SparkSession, root: str) -> DataFrame:
+    """The current postings with the columns by which reposts are found."""
+    columns = ["job_link", "last_processed_time", "company", "job_title", "job_skills"]
+    return history.latest_per_link(read_postings(spark, root).select(*columns))
+
+
 def near_duplicate_postings(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of current postings of one company with skill-set Jaccard of at least 0.8."""
-    current = history.latest_per_link(read_postings(spark, root))
+    current = _comparable(spark, root)
     return similarity.near_duplicate_postings(current, _normalizer(spark, root))
 
 
 def group_reposts(spark: SparkSession, root: str) -> DataFrame:
     """Per current posting, the opening it belongs to and that opening's postings."""
-    current = history.latest_per_link(read_postings(spark, root))
+    current = _comparable(spark, root)
     return similarity.group_reposts(current, _normalizer(spark, root))
 
 
@@ -218,7 +224,7 @@ def open_postings_by_day(spark: SparkSession, root: str) -> DataFrame:
 def hard_to_fill_titles(spark: SparkSession, root: str) -> DataFrame:
     """Per title, its openings, how many were reposted and their median days open."""
     postings = read_postings(spark, root)
-    current = stored(history.latest_per_link(postings), "current-postings")
+    current = stored(_comparable(spark, root), "current-postings")
     reposts = similarity.group_reposts(current, _normalizer(spark, root))
     return openings.hard_to_fill_titles(postings, current, reposts)
 

@@ -2,6 +2,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 from itertools import combinations
+from random import Random
+
+import pytest
 
 from hirelens.functions.skills import SkillNormalizer
 from hirelens.operators import history, similarity
@@ -46,3 +49,34 @@ def test_near_duplicates_on_planted_sets(spark):
     df = spark.createDataFrame(rows, "job_link string, t string, company string, job_skills string")
     got = {(r.link_a, r.link_b): r.jaccard for r in similarity.near_duplicate_postings(df, SkillNormalizer(None)).collect()}
     assert got == {("a", "b"): 5 / 6, ("a", "c"): 1.0, ("b", "c"): 5 / 6}
+
+
+@pytest.mark.parametrize("percent", [60, 80, 95])
+def test_similar_sets_of_all_sizes(spark, percent):
+    # Made-up sets of 1 to 45 skills, each with variants that lack, add or swap some.
+    draw = Random(percent)
+    sets = set()
+    for size in [*range(1, 25), 30, 45] * 2:
+        base = draw.sample(range(80), size)
+        for changes in range(6):
+            kept = base[min(changes, size - 1) * draw.randint(0, 1) :]
+            sets.add((draw.choice("CD"), frozenset(kept + draw.sample(range(80, 99), changes * draw.randint(0, 1)))))
+    rows = [(i, company, sorted(f"s{k}" for k in skills)) for i, (company, skills) in enumerate(sets)]
+    expected = {
+        (a[0], b[0]): len({*a[2]} & {*b[2]}) / len({*a[2]} | {*b[2]})
+        for a, b in combinations(rows, 2)
+        if a[1] == b[1] and 100 * len({*a[2]} & {*b[2]}) >= percent * len({*a[2]} | {*b[2]})
+    }
+    table = spark.createDataFrame(rows, "set_id long, company string, skill_set array<string>")
+    found = similarity.similar_sets(table, ["company"], percent).collect()
+    assert len(found) == len(expected) > 5
+    assert {(min(r.set_a, r.set_b), max(r.set_a, r.set_b)): r.jaccard for r in found} == pytest.approx(expected)
+
+
+def test_usual_skills_do_not_make_postings_meet(spark):
+    # A made-up company whose 1,500 postings all draw 8 skills from the same 30.
+    draw = Random(1)
+    sets = {frozenset(draw.sample(range(30), 8)) for _ in range(1500)}
+    rows = [(i, "C", sorted(f"s{k}" for k in s)) for i, s in enumerate(sets)]
+    table = spark.createDataFrame(rows, "set_id long, company string, skill_set array<string>")
+    assert similarity._with_common_key(table, ["company"], 80).count() < len(rows) / 10
