@@ -80,3 +80,13 @@ def test_usual_skills_do_not_make_postings_meet(spark):
     rows = [(i, "C", sorted(f"s{k}" for k in s)) for i, s in enumerate(sets)]
     table = spark.createDataFrame(rows, "set_id long, company string, skill_set array<string>")
     assert similarity._with_common_key(table, ["company"], 80).count() < len(rows) / 10
+
+
+def test_links_find_their_sets_without_the_skills(spark):
+    # Made-up names that read alike when company and skills are put together carelessly.
+    rows = [("a", "C", ["s,t", "u"]), ("b", "C", ["s", "t,u"]), ("c", 'C["s', ["t"]), ("d", "C", ["s,t", "u"])]
+    table = spark.createDataFrame(rows, "job_link string, company string, skill_set array<string>")
+    sets, links = similarity._numbered_sets(table, ["company"])
+    assert links.columns == ["job_link", "company", "digest"]
+    found = links.join(sets.select("digest", "first_link", "postings"), "digest").select("job_link", "first_link", "postings")
+    assert sorted(map(tuple, found.collect())) == [("a", "a", 2), ("b", "b", 1), ("c", "c", 1), ("d", "a", 2)]
