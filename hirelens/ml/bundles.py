@@ -21,8 +21,9 @@ def skill_bundles(cleaned: DataFrame, normalizer: SkillNormalizer, percent: int
     part of the groups and no list of candidates is made. Only the frequent skills
     themselves pass through the driver: at most (skills per row) * 100 / ``percent``.
     """
-    sets = normalizer.with_skill_set(cleaned.select("job_skills")).where(F.size("skill_set") > 0)
-    sets = stored(sets.select("skill_set"), "bundle-skill-sets")
+    # Stored before they are filtered, as a filter would work out every set a second time.
+    sets = stored(normalizer.with_skill_set(cleaned.select("job_skills")).select("skill_set"), "bundle-skill-sets")
+    sets = sets.where(F.size("skill_set") > 0)
     rows = sets.count()
     if not rows:
         return sets.select(
