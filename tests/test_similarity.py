@@ -73,6 +73,31 @@ def test_similar_sets_of_all_sizes(spark, percent):
     assert {(min(r.set_a, r.set_b), max(r.set_a, r.set_b)): r.jaccard for r in found} == pytest.approx(expected)
 
 
+def test_small_and_large_groups_give_the_same_pairs(spark):
+    # Made-up sets: company C has many, D few, and E only one.
+    draw = Random(3)
+    sets = {(company, frozenset(draw.sample(range(14), draw.randint(5, 12)))) for company in "CCCD" for _ in range(60)}
+    rows = [(i, company, sorted(f"s{k}" for k in skills)) for i, (company, skills) in enumerate(sets)] + [(-1, "E", ["s1"])]
+    table = spark.createDataFrame(rows, "set_id long, company string, skill_set array<string>")
+    expected = {
+        (a[0], b[0])
+        for a, b in combinations(sorted(rows), 2)
+        if a[1] == b[1] and 5 * len({*a[2]} & {*b[2]}) >= 4 * len({*a[2]} | {*b[2]})
+    }
+    assert len(expected) > 20
+    for small_group in (0, 80, 1000):
+        found = similarity.similar_sets(table, ["company"], small_group=small_group).collect()
+        assert sorted((min(r.set_a, r.set_b), max(r.set_a, r.set_b)) for r in found) == sorted(expected)
+
+
+def test_sets_of_small_groups_are_shuffled_once(spark):
+    # Made-up sets. One row for each way to leave skills out would be many times their number.
+    rows = [(i, f"C{i % 50}", [f"s{k}" for k in range(i % 7, i % 7 + 9)]) for i in range(350)]
+    table = spark.createDataFrame(rows, "set_id long, company string, skill_set array<string>")
+    plan = similarity.similar_sets(table, ["company"])._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan
+
+
 def test_usual_skills_do_not_make_postings_meet(spark):
     # A made-up company whose 1,500 postings all draw 8 skills from the same 30.
     draw = Random(1)
