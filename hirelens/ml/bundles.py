skill_bundles: grow frequent groups in DataFrame steps

Symptom: skill_bundles scanned its stored skill sets five times, and its CPU time grew much faster than its input.
Evidence: At 584,678 rows it read 3,479,333 rows and took 102 CPU seconds. About four fifths of the thread dumps of FP-growth's tasks were in Spark's SizeEstimator, which measures the growing trees over and over.
Fix: Count the sets while they are stored, then grow groups skill by skill, adding up rows that have the same frequent skills left. The bundles are stored, so using them again computes nothing again.
Effect: at 1 GB of input CPU 2246 -> 511 s, shuffle 0.25 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 0.35 GB, longest task 150 -> 22 s, peak JVM execution memory of a task 262 -> 75 MB; at 6 GB of input CPU 14017 -> 1534 s, shuffle 1.01 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 2.02 GB, longest task 849 -> 33 s, peak JVM execution memory of a task 905 -> 268 MB; with hot keys, at 1 GB of input CPU 2204 -> 451 s, shuffle 0.25 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 0.35 GB, longest task 144 -> 14 s, peak JVM execution memory of a task 262 -> 75 MB.

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hirelens.functions.skills import SkillNormalizer
@@ -17,24 +18,62 @@ def skill_bundles(cleaned: DataFrame, normalizer: SkillNormalizer, percent: int
     row of its own, also if a larger one contains it: ``skills`` (in code-point order,
     joined by commas), ``size``, ``postings`` and ``share``.
 
-    FP-growth deals the rows out by their frequent skills, so every task grows its own
-    part of the groups and no list of candidates is made. Only the frequent skills
-    themselves pass through the driver: at most (skills per row) * 100 / ``percent``.
+    Groups grow by one skill at a time, in code-point order, and only from groups that
+    are frequent themselves. Each step keeps, for every frequent group, the later skills
+    of the rows that hold it, and counts rows with the same ones left together. So each
+    step has fewer rows to look at, and no group is searched for that can't be frequent.
     """
-    # Stored before they are filtered, as a filter would work out every set a second time.
-    sets = stored(normalizer.with_skill_set(cleaned.select("job_skills")).select("skill_set"), "bundle-skill-sets")
-    sets = sets.where(F.size("skill_set") > 0)
-    rows = sets.count()
-    if not rows:
-        return sets.select(
-            F.lit("").alias("skills"), F.lit(0).alias("size"), F.lit(0).cast("bigint").alias("postings"), F.lit(0.0).alias("share")
-        )
-    # The least number of rows is a whole one; half a row less keeps rounding from raising it.
+    # The non-empty sets are counted while all are stored, which saves a scan.
+    counted = Observation()
+    sets = normalizer.with_skill_set(cleaned.select("job_skills")).select("skill_set")
+    sets = stored(sets.observe(counted, F.count_if(F.size("skill_set") > 0).alias("rows")), "bundle-skill-sets")
+    rows = counted.get["rows"]
     enough = -(-rows * percent // 100)
-    model = FPGrowth(itemsCol="skill_set", minSupport=(enough - 0.5) / rows).fit(sets)
-    return model.freqItemsets.where(F.size("items") >= min_size).select(
-        F.array_join(F.array_sort("items"), ",").alias("skills"),
-        F.size("items").alias("size"),
-        F.col("freq").alias("postings"),
-        (F.col("freq") / rows).alias("share"),
+
+    holders = sets.select(
+        F.array().cast("array<string>").alias("bundle"),
+        F.col("skill_set").alias("later"),
+        F.lit(1).cast("bigint").alias("postings"),
+    )
+    size, found = 1, []
+    while True:
+        frequent = stored(_frequent_next_skills(holders, enough), "bundles")
+        if size >= min_size:
+            found.append(frequent)
+        if size >= min_size and frequent.isEmpty():
+            break
+        kept = stored(_with_frequent_skills(holders, frequent), "bundle-holders")
+        holders = _one_skill_longer(kept, max(1, min_size - size))
+        size += 1
+    return reduce(DataFrame.unionByName, found).select(
+        F.array_join(F.array_append("bundle", F.col("skill")), ",").alias("skills"),
+        (F.size("bundle") + 1).alias("size"),
+        "postings",
+        (F.col("postings") / rows).alias("share"),
+    )
+
+
+def _frequent_next_skills(holders: DataFrame, enough: int) -> DataFrame:
+    """Each ``bundle`` with every later ``skill`` that at least ``enough`` of its postings list."""
+    following = holders.select("bundle", F.explode("later").alias("skill"), "postings")
+    counts = following.groupBy("bundle", "skill").agg(F.sum("postings").alias("postings"))
+    return counts.where(F.col("postings") >= enough)
+
+
+def _with_frequent_skills(holders: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``holders`` without the later skills that aren't frequent in their bundle; equal rows are added up."""
+    following = frequent.groupBy("bundle").agg(F.sort_array(F.collect_list("skill")).alias("frequent"))
+    kept = holders.join(following, "bundle").select(
+        "bundle", F.array_intersect("frequent", "later").alias("later"), "postings"
+    )
+    return kept.groupBy("bundle", "later").agg(F.sum("postings").alias("postings"))
+
+
+def _one_skill_longer(holders: DataFrame, least: int) -> DataFrame:
+    """Each bundle with each of its later skills added, where at least ``least`` more come after that one."""
+    longer = holders.select("bundle", "later", "postings", F.posexplode("later").alias("place", "skill"))
+    return longer.where(F.size("later") - F.col("place") > least).select(
+        F.array_append("bundle", F.col("skill")).alias("bundle"),
+        F.slice("later", F.col("place") + 2, F.size("later")).alias("later"),
+        "postings",
     )

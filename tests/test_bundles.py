@@ -25,3 +25,13 @@ def test_matches_a_plain_count(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     empty = skill_bundles(cleaned.limit(0), SkillNormalizer(None))
     assert empty.collect() == [] and empty.columns == found.columns
+
+
+def test_using_the_bundles_again_searches_nothing_again(spark):
+    cleaned = spark.createDataFrame([("a,b,c,d",)] * 3 + [("a,b",), (None,)], "job_skills string")
+    found = skill_bundles(cleaned, SkillNormalizer(None), percent=50)
+    files = found.inputFiles()
+    assert files and all("/bundles/" in file for file in files)
+    assert {(r.skills, r.postings) for r in found.collect()} == {
+        ("a,b,c", 3), ("a,b,d", 3), ("a,c,d", 3), ("b,c,d", 3), ("a,b,c,d", 3)
+    }
