@@ -2,7 +2,8 @@ from __future__ import annotations
 
 import pytest
 
-from hirelens.plans import queries
+from hirelens.ml.classify import predict_skills_from_title, predict_title_from_skills
+from hirelens.plans import jobs, queries
 from hirelens.plans.versions import announce, current_run, publish
 from hirelens.plans.workspace import output_folder
 
@@ -23,6 +24,30 @@ def test_refresh_reports_each_table_with_its_job_row_count(spark, sf0001):
     assert report["title_predictions"] == queries.predict_title_from_skills(spark, sf0001).count()
 
 
+def test_later_jobs_do_not_parse_the_csv_again(spark, sf0001, monkeypatch):
+    read = []
+
+    def stop(named):
+        read.extend(named.inputFiles())
+        raise InterruptedError
+
+    monkeypatch.setattr(jobs, "cluster_titles", stop)
+    with pytest.raises(InterruptedError):
+        queries.refresh_job_market_tables(spark, sf0001)
+    assert read and all(file.endswith(".parquet") for file in read)
+
+
+def test_models_choose_their_rows_once(spark):
+    rows = [(f"https://jobs.example/view/{name}-{i}", f"{name},skill {i % 3}", name) for i in range(60) for name in ("nurse", "cook")]
+    rows += [(None, "a", "nurse"), ("https://jobs.example/view/-1", "a", ""), rows[0]]
+    cleaned = spark.createDataFrame(rows, "job_link string, job_skills string, job_name string")
+    titles, skills = predict_title_from_skills(cleaned), predict_skills_from_title(cleaned, fraction=1.0)
+    for run, folder in ((titles, "title-model-rows"), (skills, "skill-model-rows")):
+        files = run.train.inputFiles()
+        assert files and all(f"/{folder}/" in file for file in files)
+        assert run.train.count() + run.test.count() == 121
+
+
 def test_cleaned_csv_round_trip_keeps_values(spark, sf0001):
     written = {(r.job_name, r.job_skills) for r in queries.build_cleaned_job_skills(spark, sf0001).collect()}
     direct = {(r.job_name, r.job_skills) for r in queries._cleaned(spark, sf0001).collect()}
